@@ -28,7 +28,7 @@ class Lakehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.schema)
+        return self.spark.catalog.tableExists(f"{self.schema}.{table}")
 
     def create_if_absent(self, table: str, columns_ddl: str, partitioned_by: str | None = None) -> None:
         """``CREATE TABLE IF NOT EXISTS``: an existing table and its rows are left alone."""
@@ -66,20 +66,24 @@ class Lakehouse:
         return self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}")
 
     def merge_latest(self, updates: DataFrame, table: str, keys: list[str], order: list[str]) -> None:
-        """Upsert: keep, per key, the row that is greatest by ``order`` among the
-        table's current rows and ``updates``; a newer existing row stays.
+        """Upsert: per key, keep the greatest row by ``order`` among the table's
+        current rows and ``updates``; on a tie the existing row stays, so merging
+        the same rows twice changes nothing.
 
         The merged result is materialised with a reliable checkpoint in the shared
         folder before the table is replaced, so the write never reads the files it
         overwrites and a lost executor recomputes from the checkpoint.
         """
+        from pyspark.sql import functions as F
+
         from lakeshape.operators.shaping import latest_per_key
 
+        cols = updates.columns
+        candidates = updates.withColumn("_existing", F.lit(0))
         if self.exists(table):
-            current = self.read(table).select(*updates.columns)
-            merged = latest_per_key(current.unionByName(updates), keys, order)
-        else:
-            merged = latest_per_key(updates, keys, order)
+            current = self.read(table).select(*cols).withColumn("_existing", F.lit(1))
+            candidates = current.unionByName(candidates)
+        merged = latest_per_key(candidates, keys, [*order, "_existing"]).select(*cols)
         merged = merged.checkpoint(eager=True)
         self.replace(merged, table)
 
