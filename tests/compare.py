@@ -47,12 +47,26 @@ def rows_of(df, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.3e}") if isinstance(v, float) else (1, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same(df, base: str, sql: str, digits: int = 6) -> None:
     cols, expected = duck(base, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = rows_of(df, digits)
-    want = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
-    if got != want:
-        missing = list((want - got).items())[:5]
-        extra = list((got - want).items())[:5]
-        raise AssertionError(f"{sum(got.values())} rows vs {sum(want.values())}; missing {missing}; extra {extra}")
+    got = [tuple(_norm(v, 12) for v in r) for r in df.collect()]
+    want = [tuple(_norm(v, 12) for v in r) for r in expected]
+    if Counter(got) == Counter(want):
+        return
+    g, w = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    if len(g) == len(w) and all(len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(g, w)):
+        return
+    missing = list((Counter(want) - Counter(got)).items())[:5]
+    extra = list((Counter(got) - Counter(want)).items())[:5]
+    raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing}; extra {extra}")
