@@ -6,8 +6,8 @@ Labels only ever decrease, stay inside the component, and reach the smallest
 node id of the component; shortcutting halves path lengths each round, so the
 number of rounds grows with the logarithm of the component diameter rather than
 the diameter itself. Each round is a few joins and one aggregate; the labels are
-checkpointed to the shared folder every round to keep the lineage short, and the
-driver only reads one count per round.
+written to a fresh folder below the shared folder every round to keep the
+lineage short, and the driver only reads one count per round.
 """
 
 from __future__ import annotations
@@ -15,15 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshape.session import materialize, run_dir
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id of the
     node's component. ``nodes`` has a ``node`` column, ``edges`` ``src`` and
     ``dst`` (direction ignored; self-loops and repeats are harmless)."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    work = run_dir(nodes.sparkSession, "connected_components")
+    both = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), f"{work}/edges")
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), f"{work}/labels-0")
+    for round_no in range(1, max_rounds + 1):
         # hook: the smallest label among a node and its neighbours
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
@@ -34,7 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = hooked.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label")
         )
-        jumped = jumped.checkpoint(eager=True)
+        jumped = materialize(jumped, f"{work}/labels-{round_no}")
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "node")
             .filter(F.col("label") != F.col("old"))

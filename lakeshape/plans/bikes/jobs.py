@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.functions.json import json_field, parse_json_object
+from lakeshape.functions.sketches import approx_distinct
 from lakeshape.operators.sequence import prefix_max_before, previous_value
 from lakeshape.plans.common import job_lakehouse
 from lakeshape.sources.lakehouse import Lakehouse
@@ -118,12 +119,12 @@ def bike_empty_dock_hours(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def bike_docks_per_street_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct docks per street and hour (HyperLogLog++ sketches)."""
+def bike_docks_per_street_approx(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct docks per street and hour (mergeable HLL sketches)."""
     return (
         readings(spark, base)
         .groupBy("Street", _hour().alias("hour_start"))
-        .agg(F.approx_count_distinct("BikepointID", rsd).cast("bigint").alias("docks"))
+        .agg(approx_distinct("BikepointID", lg_k).cast("bigint").alias("docks"))
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lakeshape.operators.graph import connected_components
 from lakeshape.operators.pairs import pair_counts
-from lakeshape.session import ensure_checkpoint_dir
 from lakeshape.sources.tables import read_table
 
 
@@ -30,7 +29,6 @@ def identity_links(customers: DataFrame) -> DataFrame:
 def customer_identity_groups(spark: SparkSession, base: str) -> DataFrame:
     """One row per customer key with ``group_id``, the smallest key among the keys
     transitively linked to it by a shared name and postal code."""
-    ensure_checkpoint_dir(spark)
     customers = read_table(spark, base, "dim_customer")
     nodes = customers.select(F.col("CustomerKey").alias("node")).filter(F.col("node").isNotNull())
     groups = connected_components(nodes, identity_links(customers))

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshape.functions.sketches import approx_distinct
 from lakeshape.sources.tables import read_table
 
 REVENUE = "decimal(28,0)"
@@ -122,11 +123,12 @@ def sales_region_cumulative_revenue(spark: SparkSession, base: str) -> DataFrame
     )
 
 
-def sales_customers_per_month_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def sales_customers_per_month_approx(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct buying customers per (year, month, region).
 
     Facts are reduced to distinct (customer, month) before the customer join; the
-    count is a HyperLogLog++ sketch merged across tasks (relative error ``rsd``).
+    count is a mergeable HLL sketch (exact for small groups, about 0.8% error for
+    large ones).
     """
     star = Star(spark, base)
     buyers = _dated(star, "Year", "Month", fact_cols=("CustomerKey",)).select("CustomerKey", "Year", "Month").distinct()
@@ -134,7 +136,7 @@ def sales_customers_per_month_approx(spark: SparkSession, base: str, rsd: float
     return (
         buyers.join(cust, "CustomerKey")
         .groupBy("Year", "Month", "SalesRegion")
-        .agg(F.approx_count_distinct("CustomerKey", rsd).cast("bigint").alias("customers"))
+        .agg(approx_distinct("CustomerKey", lg_k).cast("bigint").alias("customers"))
     )
 
 
@@ -335,7 +337,7 @@ def sales_stratified_sample(spark: SparkSession, base: str, fraction: float = 0.
         "_c", F.monotonically_increasing_id()
     )
     joined = fact.join(dates, F.col("SalesOrderDateKey") == F.col("DateKey")).join(custs, "CustomerKey")
-    u = (F.xxhash64(F.lit(seed), "_f", "_d", "_c") & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    u = F.xxhash64(F.lit(seed), "_f", "_d", "_c").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     return joined.filter(u < fraction).select(
         "SalesOrderKey", "ProductKey", "CustomerKey", "Year", "Month", "SalesRegion", "SalesTotal"
     )

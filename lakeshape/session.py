@@ -53,3 +53,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint directory yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
+def materialize(df, folder: str):
+    """Write ``df`` as Parquet to ``folder`` (a fresh folder in the shared storage)
+    and read it back: the lineage of iterative jobs stays one scan long, and a
+    lost executor re-reads files instead of recomputing earlier rounds."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
