@@ -102,3 +102,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .select(*keys, "_latest.row.*")
         .select(*df.columns)
     )
+
+
+def sum_numeric_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Group by ``keys`` and sum every other numeric column, keeping its name;
+    text columns that are not keys drop out."""
+    from pyspark.sql.types import NumericType
+
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in keys]
+    return df.groupBy(*keys).agg(*[F.sum(F.col(f"`{c}`")).alias(c) for c in numeric])
+
+
+def first_row(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first row by ``order`` (ascending, NULL first); no row for empty input."""
+    return df.orderBy(*order).limit(1)

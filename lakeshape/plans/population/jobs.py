@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from lakeshape.operators import shaping
 from lakeshape.plans.common import job_lakehouse
+from lakeshape.sources.files import read_tsv
 from lakeshape.sources.lakehouse import Lakehouse
 from lakeshape.sources.tables import read_table
 
-# Parts of the packed series key, in order.
+# Parts of the packed series key, in order, and the key column's name in the file header.
 KEY_PARTS = ["freq", "projection", "sex", "age", "unit", "geo"]
+FILE_KEY_COLUMN = "freq,projection,sex,age,unit,geo\\TIME_PERIOD"
 
 # Projection codes and their labels.
 PROJECTION_LABELS = {
@@ -61,14 +63,14 @@ def clean_population(raw: DataFrame, key_column: str = "series_key") -> DataFram
     and casts them to int, so that ``": "`` and flagged cells become NULL.
     Age bands and age totals both stay, as in the source.
     """
-    df = shaping.split_to_columns(raw, key_column, KEY_PARTS)
+    df = shaping.strip_column_names(raw)
+    df = shaping.split_to_columns(df, key_column.strip(), KEY_PARTS)
     df = shaping.drop_columns(df, ["freq", "age", "unit"])
     df = shaping.reorder_columns(df, ["projection", "sex", "geo"])
     df = df.withColumn("projection", shaping.recode_values(F.col("projection"), PROJECTION_LABELS))
     df = df.filter(~F.col("geo").isin(AGGREGATE_AREAS))
     df = df.filter(F.col("sex") != SEX_TOTAL)
     df = shaping.rename_columns(df, {c: _year_of(c) for c in df.columns if _year_of(c) and _year_of(c) != c})
-    df = shaping.strip_column_names(df)
     return shaping.cast_year_columns(df, "int")
 
 
@@ -76,17 +78,28 @@ def population_clean(spark: SparkSession, base: str) -> DataFrame:
     return clean_population(raw_projection(spark, base))
 
 
-def population_clean_load(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
-    """Clean the projection file and save it as the new table ``Population``
-    (the write fails if the table already exists)."""
-    lh = lakehouse or job_lakehouse(spark, "population_clean_load")
-    clean = population_clean(spark, base)
+def save_population(clean: DataFrame, lh: Lakehouse) -> DataFrame:
+    """Save the clean table as the new table ``Population``; the write fails if
+    the table already exists."""
     clean.write.mode("errorifexists").format("parquet").option("path", lh.path("Population")).saveAsTable(
         lh.name("Population")
     )
     return lh.read("Population")
 
 
+def population_file_load(spark: SparkSession, path: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Read the tab-separated projection file at ``path`` (header, all text),
+    clean it and save it as table ``Population``."""
+    lh = lakehouse or job_lakehouse(spark, "population_clean_load")
+    return save_population(clean_population(read_tsv(spark, path), key_column=FILE_KEY_COLUMN), lh)
+
+
+def population_clean_load(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Clean the landed projection table and save it as table ``Population``."""
+    lh = lakehouse or job_lakehouse(spark, "population_clean_load")
+    return save_population(population_clean(spark, base), lh)
+
+
 def _sum_years(df: DataFrame, keys: list[str], years: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(F.col(f"`{y}`")).cast("bigint").alias(y) for y in years])
 
@@ -103,10 +116,14 @@ def population_year_sums(spark: SparkSession, base: str) -> DataFrame:
 
 def population_baseline_trend(spark: SparkSession, base: str, geo: str = "BE", projection: str = BASELINE) -> DataFrame:
     """One area's headline-year series under one scenario, summed over sexes and
-    age rows (bands and totals alike, as the source does); empty when no row matches."""
+    age rows (bands and totals alike, as the source does); empty when no row
+    matches. Same chain as the source report: year sums per scenario, sex and
+    area, re-summed over every numeric column per scenario, first row of the
+    sorted result, turned into (year, population) rows."""
     clean = population_clean(spark, base).filter((F.col("geo") == geo) & (F.col("projection") == projection))
-    sums = _sum_years(clean, ["projection"], HEADLINE_YEARS)
-    return _long(sums, ["projection"], HEADLINE_YEARS, "population", "bigint").select("year", "population")
+    by_sex = _sum_years(clean, ["projection", "sex", "geo"], HEADLINE_YEARS)
+    per_projection = shaping.first_row(shaping.sum_numeric_columns(by_sex, ["projection"]), ["projection"])
+    return _long(per_projection, ["projection"], HEADLINE_YEARS, "population", "bigint").select("year", "population")
 
 
 def population_long(spark: SparkSession, base: str) -> DataFrame:
