@@ -177,3 +177,49 @@ class ChangeLog:
             )
             .orderBy(F.col("version").desc())
         )
+
+
+# -- one statement at a time ----------------------------------------------------------
+# For applying a single statement to a table held as a DataFrame. Each returns the
+# next table and the change rows of that statement; the version and commit time are
+# given by the caller, so results are repeatable. Predicates and assignments must be
+# deterministic, since both outputs evaluate them.
+
+
+def _stamp(df: DataFrame, kind: str, version: int, committed_at) -> DataFrame:
+    return df.select(
+        "*",
+        F.lit(kind).alias("_change_type"),
+        F.lit(version).cast("bigint").alias("_commit_version"),
+        F.lit(committed_at).cast("timestamp").alias("_commit_timestamp"),
+    )
+
+
+def apply_insert(table: DataFrame, rows: DataFrame, version: int, committed_at) -> tuple[DataFrame, DataFrame]:
+    """``INSERT``: rows are appended (duplicates allowed), one ``insert`` change each."""
+    rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+    return table.unionByName(rows), _stamp(rows, "insert", version, committed_at)
+
+
+def apply_update(
+    table: DataFrame, predicate, assignments: dict, version: int, committed_at
+) -> tuple[DataFrame, DataFrame]:
+    """``UPDATE ... SET c = v WHERE p``: every assignment reads the old row; a row
+    whose predicate is NULL is left alone. Changes are a pre- and a post-image
+    per matched row."""
+    hit = F.coalesce(predicate, F.lit(False))
+    new_values = {c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()}
+    nxt = table.withColumns(new_values)
+    matched = table.filter(hit)
+    post = matched.withColumns(assignments)
+    changes = _stamp(matched, "update_preimage", version, committed_at).unionByName(
+        _stamp(post, "update_postimage", version, committed_at)
+    )
+    return nxt, changes
+
+
+def apply_delete(table: DataFrame, predicate, version: int, committed_at) -> tuple[DataFrame, DataFrame]:
+    """``DELETE ... WHERE p``: matched rows go, one ``delete`` change each with the
+    old values; a NULL predicate keeps the row."""
+    hit = F.coalesce(predicate, F.lit(False))
+    return table.filter(~hit), _stamp(table.filter(hit), "delete", version, committed_at)

@@ -50,8 +50,13 @@ def parse_readings(messages: DataFrame) -> DataFrame:
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
-    """Each seq once, invalid bodies excluded: the rows of the raw bike table."""
-    return parse_readings(feed(spark, base).dropDuplicates(["seq"]))
+    """Each seq once, invalid bodies excluded: the rows of the raw bike table.
+
+    Bodies are parsed first (a narrow projection) and the typed rows are then
+    deduplicated, so the dedup shuffle carries only the columns a query uses,
+    never the message text; replays are exact copies, so the order does not
+    change the result."""
+    return parse_readings(feed(spark, base)).dropDuplicates(["seq"])
 
 
 def _hour(ts: Column | str = "arrival_time") -> Column:

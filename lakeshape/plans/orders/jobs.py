@@ -85,6 +85,12 @@ def capture_changes(spark: SparkSession, base: str, lh: Lakehouse) -> None:
     log.table_at().write.insertInto(lh.name(ORDERS_TABLE), overwrite=True)
 
 
+def read_recorded_feed(lh: Lakehouse, start: int = 0) -> DataFrame:
+    """Change rows recorded in the change table from version ``start`` on; the
+    version filter prunes the table's version partitions."""
+    return lh.read(CHANGES_TABLE).filter(F.col("_commit_version") >= start).select(*FEED_COLUMNS)
+
+
 def order_change_capture(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """The change feed of the orders table, as recorded in its change table."""
     lh = lakehouse or job_lakehouse(spark, "order_change_capture")
