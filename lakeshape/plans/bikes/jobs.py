@@ -17,7 +17,7 @@ from lakeshape.functions.sketches import approx_distinct
 from lakeshape.operators.sequence import prefix_max_before, previous_value
 from lakeshape.plans.common import job_lakehouse
 from lakeshape.sources.lakehouse import Lakehouse
-from lakeshape.sources.tables import read_table
+from lakeshape.sources.tables import read_table, spread_scan
 
 # Fields of a reading and their JSON kind.
 READING_FIELDS = [
@@ -35,28 +35,47 @@ WINDOW = "5 seconds"
 
 
 def feed(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "bike_feed")
+    """The landed messages, spread over the task slots by ``seq`` when the
+    landed files are too few to parse in parallel."""
+    return spread_scan(read_table(spark, base, "bike_feed"), "seq")
 
 
-def parse_readings(messages: DataFrame) -> DataFrame:
-    """Typed readings of messages whose body is a JSON object; a field that is
-    absent, JSON null or of the wrong kind is NULL. Works on batch and streaming
-    frames alike (no state)."""
-    v = parse_json_object(F.col("body"))
-    parsed = messages.select("seq", "arrival_time", v.alias("_v")).filter(F.col("_v").isNotNull())
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Typed reading fields of every message plus ``_valid`` (the body is a JSON
+    object); a field that is absent, JSON null or of the wrong kind is NULL.
+
+    The body is parsed once in its own projection and each field is read from
+    the parsed value. Keep ``_valid`` as a column until after any deduplication:
+    a filter on it placed directly above the parse would be pushed below the
+    projection and parse every body a second time."""
+    parsed = messages.select("seq", "arrival_time", parse_json_object(F.col("body")).alias("_v"))
     return parsed.select(
-        "seq", "arrival_time", *[json_field(F.col("_v"), name, kind).alias(name) for name, kind in READING_FIELDS]
+        "seq",
+        "arrival_time",
+        F.col("_v").isNotNull().alias("_valid"),
+        *[json_field(F.col("_v"), name, kind).alias(name) for name, kind in READING_FIELDS],
     )
 
 
+def valid_readings(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("_valid")).drop("_valid")
+
+
+def parse_readings(messages: DataFrame) -> DataFrame:
+    """Typed readings of the messages whose body is a JSON object (no dedup);
+    batch or stream."""
+    return valid_readings(parse_messages(messages))
+
+
 def readings(spark: SparkSession, base: str) -> DataFrame:
     """Each seq once, invalid bodies excluded: the rows of the raw bike table.
 
     Bodies are parsed first (a narrow projection) and the typed rows are then
     deduplicated, so the dedup shuffle carries only the columns a query uses,
     never the message text; replays are exact copies, so the order does not
-    change the result."""
-    return parse_readings(feed(spark, base)).dropDuplicates(["seq"])
+    change the result. The validity filter sits above the dedup, so each body is
+    parsed once."""
+    return valid_readings(parse_messages(feed(spark, base)).dropDuplicates(["seq"]))
 
 
 def _hour(ts: Column | str = "arrival_time") -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,9 +26,10 @@ def bike_dock_location_clusters(spark: SparkSession, base: str, zones: int = 8,
     """Group docks into ``zones`` service zones by position with k-means
     (k-means|| initialisation, distributed Lloyd iterations in MLlib). Each dock
     gets its zone and the zone's centre."""
-    docks = dock_locations(spark, base)
+    # One row per dock, read by every k-means pass: keep it in executor memory.
+    docks = dock_locations(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     features = VectorAssembler(inputCols=["Latitude", "Longitude"], outputCol="features").transform(docks)
-    model = KMeans(k=zones, seed=seed, featuresCol="features", predictionCol="zone", maxIter=50).fit(features)
+    model = KMeans(k=zones, seed=seed, featuresCol="features", predictionCol="zone", maxIter=30).fit(features)
     centers = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "zone int, zone_latitude double, zone_longitude double",

@@ -197,37 +197,22 @@ def population_linear_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def population_cell_flags(spark: SparkSession, base: str) -> DataFrame:
     """Per year column of the raw file: cells that are plain counts, missing (``:``),
-    flagged (count, spaces, letters) or anything else. One aggregate pass computes
-    all counts; only the one-row result is unpivoted."""
+    flagged (count, spaces, letters) or anything else. Each row is turned into
+    one (year, cell) row per year column inside its task, and the counts are a
+    79-group aggregate combined map-side."""
     raw = raw_projection(spark, base)
     years = [(c, _year_of(c)) for c in raw.columns if _year_of(c)]
-    aggs = []
-    for c, _ in years:
-        v = F.trim(F.col(f"`{c}`"))
-        plain = v.rlike(r"^[0-9]+$")
-        missing = v == ":"
-        flagged = v.rlike(r"^[0-9]+ +[A-Za-z]+$")
-        aggs += [
-            F.count_if(plain).alias(f"{c}_plain"),
-            F.count_if(missing).alias(f"{c}_missing"),
-            F.count_if(flagged).alias(f"{c}_flagged"),
-            F.count(F.lit(1)).alias(f"{c}_rows"),
-        ]
-    counts = raw.agg(*aggs)
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(int(y)).alias("year"),
-                    F.col(f"{c}_plain").alias("plain"),
-                    F.col(f"{c}_missing").alias("missing"),
-                    F.col(f"{c}_flagged").alias("flagged"),
-                    (F.col(f"{c}_rows") - F.col(f"{c}_plain") - F.col(f"{c}_missing") - F.col(f"{c}_flagged")).alias(
-                        "other"
-                    ),
-                )
-                for c, y in years
-            ]
-        )
+    cells = raw.select(
+        F.inline(F.array(*[F.struct(F.lit(int(y)).alias("year"), F.trim(F.col(f"`{c}`")).alias("v")) for c, y in years]))
     )
-    return counts.select(rows)
+    plain = F.col("v").rlike(r"^[0-9]+$")
+    missing = F.col("v") == ":"
+    flagged = F.col("v").rlike(r"^[0-9]+ +[A-Za-z]+$")
+    counts = cells.groupBy("year").agg(
+        F.count_if(plain).alias("plain"),
+        F.count_if(missing).alias("missing"),
+        F.count_if(flagged).alias("flagged"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    other = F.col("rows") - F.col("plain") - F.col("missing") - F.col("flagged")
+    return counts.select("year", "plain", "missing", "flagged", other.alias("other"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,9 @@ def store_size_classifier(spark: SparkSession, base: str, seed: int = 42, holdou
     missing or outside all bands, from a decision tree trained on the stores that
     have a band. ``holdout_accuracy`` is measured on a held-out share of the
     labelled stores before the final model is fitted on all of them."""
-    stores = _features(latest_stores(parse_store_lines(store_lines(spark, base))))
+    # One row per store, scanned by every fitting pass of the tree: keep it in
+    # executor memory (spilling to disk) instead of re-parsing the file each pass.
+    stores = _features(latest_stores(parse_store_lines(store_lines(spark, base)))).persist(StorageLevel.MEMORY_AND_DISK)
     labelled = stores.filter(F.col("StoreSize").isNotNull())
     train, test = labelled.randomSplit([1 - holdout, holdout], seed)
     trial = _pipeline(seed).fit(train)
@@ -48,9 +51,10 @@ def store_size_classifier(spark: SparkSession, base: str, seed: int = 42, holdou
     predicted = IndexToString(inputCol="prediction", outputCol="predicted_size", labels=labels).transform(
         model.transform(unknown.withColumn("StoreSize", F.lit(labels[0])))
     )
-    return predicted.select(
+    out = predicted.select(
         "BusinessEntityID",
         "SquareFeet",
         "predicted_size",
         F.lit(accuracy).cast("double").alias("holdout_accuracy"),
     )
+    return out

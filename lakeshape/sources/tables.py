@@ -30,3 +30,15 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path + "*")
+
+
+def spread_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a batch scan by ``key`` when it yields fewer splits than the
+    cluster has task slots (a small table stored as one row group), so that
+    costly per-row parsing runs in parallel; a later aggregate or dedup on
+    ``key`` reuses this partitioning. Scans over many files pass through as they
+    are."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key)

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshape.operators.shaping import latest_per_key
-from lakeshape.plans.bikes.jobs import READING_COLUMNS, neighbourhood_sums, parse_readings, window_sums
+from lakeshape.plans.bikes.jobs import (
+    READING_COLUMNS,
+    neighbourhood_sums,
+    parse_messages,
+    parse_readings,
+    valid_readings,
+    window_sums,
+)
 from lakeshape.sources.lakehouse import Lakehouse
 from lakeshape.streaming.sinks import LatestRowsSink, with_trigger
 
@@ -41,9 +48,10 @@ class StreamSettings:
 
 
 def deduplicated_readings(messages: DataFrame, lateness: str) -> DataFrame:
-    """Typed readings, each offset once, from a stream of broker messages."""
-    deduped = messages.withWatermark("arrival_time", lateness).dropDuplicates(["seq", "arrival_time"])
-    return parse_readings(deduped)
+    """Typed readings, each offset once, from a stream of broker messages. Bodies
+    are parsed before the dedup, so its state holds typed fields, not text."""
+    parsed = parse_messages(messages).withWatermark("arrival_time", lateness)
+    return valid_readings(parsed.dropDuplicates(["seq", "arrival_time"]))
 
 
 def start_raw_ingest(readings: DataFrame, lh: Lakehouse, s: StreamSettings, name: str = "bike_raw_ingest") -> StreamingQuery:

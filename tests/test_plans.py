@@ -12,6 +12,7 @@ from lakeshape.plans.population import jobs as population
 from lakeshape.plans.sales import analytics, star
 from lakeshape.plans.stores import jobs as stores
 from lakeshape.plans.warehouse import jobs as warehouse
+from lakeshape.sources.tables import read_table
 from tests.test_sql_queries import CASES
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
@@ -61,10 +62,25 @@ def test_flagship_prunes_columns_and_aggregates_before_customer_join(spark, sf00
     assert "PushedFilters: [IsNotNull(SalesOrderDateKey), IsNotNull(CustomerKey)]" in text
 
 
-def test_store_and_population_loads_do_not_shuffle(spark, sf0001):
-    assert "Exchange" not in plan_of(stores.store_survey_parse(spark, sf0001))
+def test_parsing_does_not_shuffle(spark, sf0001):
+    lines = read_table(spark, sf0001, "store_lines")
+    assert "Exchange" not in plan_of(stores.parse_store_lines(lines))
     assert "Exchange" not in plan_of(population.population_clean(spark, sf0001))
-    assert "Exchange" not in plan_of(bikes.parse_readings(bikes.feed(spark, sf0001)))
+    assert "Exchange" not in plan_of(bikes.parse_readings(read_table(spark, sf0001, "bike_feed")))
+
+
+def test_each_document_is_parsed_once(spark, sf0001):
+    store_plan = stores.parse_store_lines(read_table(spark, sf0001, "store_lines"))._jdf.queryExecution().optimizedPlan().toString()
+    assert store_plan.count("from_xml") == 1
+    assert store_plan.count("split(") == 1
+    bike_plan = bikes.readings(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert bike_plan.count("parseJson") == 1
+
+
+def test_coarse_scans_are_spread_by_their_key(spark, sf0001):
+    text = plan_of(bikes.readings(spark, sf0001))
+    # one exchange: the spread by seq, which the dedup on seq then reuses
+    assert text.count("Exchange hashpartitioning(seq") == 1
 
 
 def test_top_products_limit_before_shuffle(spark, sf0001):

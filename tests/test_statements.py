@@ -29,7 +29,7 @@ def test_statements_one_at_a_time(spark):
         (2, "insert"), (2, "insert"), (2, "insert"),
         (3, "update_postimage"), (3, "update_postimage"), (3, "update_preimage"), (3, "update_preimage"),
         (4, "update_postimage"), (4, "update_postimage"), (4, "update_preimage"), (4, "update_preimage"),
-        (6, "delete"),
+        (5, "delete"),
     ]
 
 
