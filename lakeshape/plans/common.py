@@ -22,5 +22,5 @@ def job_lakehouse(spark: SparkSession, job: str, schema: str = "dbo") -> Lakehou
 
 
 def read_sql(package_file: str, name: str) -> str:
-    """Text of the reference SQL ``<name>.sql`` stored beside a query module."""
+    """Text of ``<name>.sql``, the plain-SQL statement of a query, stored beside its module."""
     return (Path(package_file).parent / f"{name}.sql").read_text()

@@ -61,7 +61,8 @@ def clean_population(raw: DataFrame, key_column: str = "series_key") -> DataFram
     labels; unknown codes pass through), drops aggregate areas and sex totals
     (a NULL area or sex is dropped too), names year columns by their four digits
     and casts them to int, so that ``": "`` and flagged cells become NULL.
-    Age bands and age totals both stay, as in the source.
+    Age bands and age totals both stay: the file holds both, and the reports
+    add them together by design.
     """
     df = shaping.strip_column_names(raw)
     df = shaping.split_to_columns(df, key_column.strip(), KEY_PARTS)
@@ -116,10 +117,9 @@ def population_year_sums(spark: SparkSession, base: str) -> DataFrame:
 
 def population_baseline_trend(spark: SparkSession, base: str, geo: str = "BE", projection: str = BASELINE) -> DataFrame:
     """One area's headline-year series under one scenario, summed over sexes and
-    age rows (bands and totals alike, as the source does); empty when no row
-    matches. Same chain as the source report: year sums per scenario, sex and
-    area, re-summed over every numeric column per scenario, first row of the
-    sorted result, turned into (year, population) rows."""
+    age rows (bands and totals alike); empty when no row matches. The chain:
+    year sums per scenario, sex and area; re-summed over every numeric column per
+    scenario; first row of the sorted result; turned into (year, population) rows."""
     clean = population_clean(spark, base).filter((F.col("geo") == geo) & (F.col("projection") == projection))
     by_sex = _sum_years(clean, ["projection", "sex", "geo"], HEADLINE_YEARS)
     per_projection = shaping.first_row(shaping.sum_numeric_columns(by_sex, ["projection"]), ["projection"])

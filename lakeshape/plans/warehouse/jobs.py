@@ -35,18 +35,22 @@ def conform(spark: SparkSession, base: str, table: str, lakehouse: Lakehouse | N
 
 
 def dim_customer_conform(spark: SparkSession, base: str) -> DataFrame:
+    """Conforming dim_customer rows in declared types; the rest go to dim_customer_quarantine."""
     return conform(spark, base, "dim_customer")
 
 
 def dim_product_conform(spark: SparkSession, base: str) -> DataFrame:
+    """Conforming dim_product rows in declared types; the rest go to dim_product_quarantine."""
     return conform(spark, base, "dim_product")
 
 
 def dim_date_conform(spark: SparkSession, base: str) -> DataFrame:
+    """Conforming dim_date rows in declared types; the rest go to dim_date_quarantine."""
     return conform(spark, base, "dim_date")
 
 
 def fact_sales_conform(spark: SparkSession, base: str) -> DataFrame:
+    """Conforming fact rows in declared types; the rest go to fact_sales_order_quarantine."""
     return conform(spark, base, "fact_sales_order")
 
 
@@ -55,18 +59,22 @@ def model_view(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 
 def fact_sales_model_view(spark: SparkSession, base: str) -> DataFrame:
+    """fact_sales_order with every column as a 64-bit integer, as the reporting model exposes it."""
     return model_view(spark, base, "fact_sales_order")
 
 
 def dim_customer_model_view(spark: SparkSession, base: str) -> DataFrame:
+    """dim_customer with a 64-bit key and text unchanged, as the reporting model exposes it."""
     return model_view(spark, base, "dim_customer")
 
 
 def dim_date_model_view(spark: SparkSession, base: str) -> DataFrame:
+    """dim_date with 64-bit numbers and the date as a local date-time, as the reporting model exposes it."""
     return model_view(spark, base, "dim_date")
 
 
 def dim_product_model_view(spark: SparkSession, base: str) -> DataFrame:
+    """dim_product with 64-bit key and list price, as the reporting model exposes it."""
     return model_view(spark, base, "dim_product")
 
 
@@ -75,18 +83,22 @@ def summary(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 
 def fact_sales_default_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row summing every fact column (the model sums them all)."""
     return summary(spark, base, "fact_sales_order")
 
 
 def dim_date_default_summary(spark: SparkSession, base: str) -> DataFrame:
+    """dim_date grouped by its text and date columns, numbers summed."""
     return summary(spark, base, "dim_date")
 
 
 def dim_customer_default_summary(spark: SparkSession, base: str) -> DataFrame:
+    """dim_customer grouped by its text columns, the key summed."""
     return summary(spark, base, "dim_customer")
 
 
 def dim_product_default_summary(spark: SparkSession, base: str) -> DataFrame:
+    """dim_product grouped by its text columns, key and list price summed."""
     return summary(spark, base, "dim_product")
 
 

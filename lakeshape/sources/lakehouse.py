@@ -77,7 +77,9 @@ class Lakehouse:
         from pyspark.sql import functions as F
 
         from lakeshape.operators.shaping import latest_per_key
+        from lakeshape.session import ensure_checkpoint_dir
 
+        ensure_checkpoint_dir(self.spark)
         cols = updates.columns
         candidates = updates.withColumn("_existing", F.lit(0))
         if self.exists(table):

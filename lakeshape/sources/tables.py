@@ -32,13 +32,17 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.parquet(path + "*")
 
 
+def too_few_splits(df: DataFrame) -> bool:
+    """True when a batch scan yields fewer splits than the cluster has task slots
+    (a small table stored as one row group)."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread_scan(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a batch scan by ``key`` when it yields fewer splits than the
-    cluster has task slots (a small table stored as one row group), so that
+    """Hash-partition a batch scan by ``key`` when it has too few splits, so that
     costly per-row parsing runs in parallel; a later aggregate or dedup on
     ``key`` reuses this partitioning. Scans over many files pass through as they
     are."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    if not too_few_splits(df):
         return df
-    return df.repartition(slots, key)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)

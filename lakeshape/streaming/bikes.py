@@ -45,13 +45,22 @@ class StreamSettings:
     lateness: str = "15 minutes"
     available_now: bool = True
     interval: str | None = None
+    # Hash-partition messages by seq before parsing: for sources with fewer
+    # partitions than the cluster has task slots. The dedup on seq reuses it.
+    spread: bool = False
 
 
-def deduplicated_readings(messages: DataFrame, lateness: str) -> DataFrame:
-    """Typed readings, each offset once, from a stream of broker messages. Bodies
-    are parsed before the dedup, so its state holds typed fields, not text."""
+def deduplicated_readings(messages: DataFrame, lateness: str, spread: bool = False) -> DataFrame:
+    """Typed readings, each offset once, from a stream of broker messages.
+
+    Bodies are parsed before the dedup, so its state holds typed fields, not
+    text. Replays are exact copies with the same arrival time, so dedup on seq
+    within the watermark drops them all; the state for an offset is evicted once
+    the watermark passes it."""
+    if spread:
+        messages = messages.repartition("seq")
     parsed = parse_messages(messages).withWatermark("arrival_time", lateness)
-    return valid_readings(parsed.dropDuplicates(["seq", "arrival_time"]))
+    return valid_readings(parsed.dropDuplicatesWithinWatermark(["seq"]))
 
 
 def start_raw_ingest(readings: DataFrame, lh: Lakehouse, s: StreamSettings, name: str = "bike_raw_ingest") -> StreamingQuery:
@@ -88,7 +97,7 @@ def start_bike_fanout(
 ) -> list[StreamingQuery]:
     """One message stream, two branches: the raw readings table and the per-street
     window sums (table ``bikes_by_street``)."""
-    readings = deduplicated_readings(messages, s.lateness)
+    readings = deduplicated_readings(messages, s.lateness, s.spread)
     raw = start_raw_ingest(readings, lh, s)
     sums = window_sums(readings, "Street", window)
     win = start_window_sink(sums, street_window_sink(spark, lh), s, "bike_street_window_sums")
@@ -105,7 +114,7 @@ def start_windowed(
     result_of,
 ) -> tuple[StreamingQuery, LatestRowsSink]:
     """A windowed aggregate of the readings kept in table ``table``."""
-    readings = deduplicated_readings(messages, s.lateness)
+    readings = deduplicated_readings(messages, s.lateness, s.spread)
     sink = LatestRowsSink(spark, lh.path(table), keys)
     return start_window_sink(result_of(readings), sink, s, table), sink
 

@@ -12,7 +12,7 @@ from lakeshape.plans.bikes.jobs import READING_COLUMNS
 from lakeshape.plans.common import job_lakehouse
 from lakeshape.plans.orders import jobs as orders
 from lakeshape.sources.lakehouse import Lakehouse
-from lakeshape.sources.tables import stream_table
+from lakeshape.sources.tables import read_table, stream_table, too_few_splits
 from lakeshape.streaming import bikes
 from lakeshape.streaming import orders as order_streams
 from lakeshape.streaming.relay import start_relay
@@ -23,14 +23,17 @@ def _bike_messages(spark: SparkSession, base: str) -> DataFrame:
     return stream_table(spark, base, "bike_feed")
 
 
-def _settings(lh: Lakehouse) -> bikes.StreamSettings:
-    return bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints")
+def _settings(spark: SparkSession, base: str, lh: Lakehouse) -> bikes.StreamSettings:
+    """Checkpoints below the job's folder; spread the messages before parsing when
+    the landed feed has too few splits to parse in parallel."""
+    spread = too_few_splits(read_table(spark, base, "bike_feed"))
+    return bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints", spread=spread)
 
 
 def bike_stream_fanout(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> Lakehouse:
     """Run the bike fan-out (raw table and street windows) until caught up."""
     lh = lakehouse or job_lakehouse(spark, "bike_stream")
-    await_all(bikes.start_bike_fanout(spark, _bike_messages(spark, base), lh, _settings(lh)))
+    await_all(bikes.start_bike_fanout(spark, _bike_messages(spark, base), lh, _settings(spark, base, lh)))
     return lh
 
 
@@ -48,12 +51,13 @@ def bike_street_window_sums(spark: SparkSession, base: str) -> DataFrame:
 
 def _windowed(spark: SparkSession, base: str, table: str, keys: list[str], result_of, columns: list[str]) -> DataFrame:
     lh = job_lakehouse(spark, table)
-    query, sink = bikes.start_windowed(spark, _bike_messages(spark, base), lh, _settings(lh), table, keys, result_of)
+    query, sink = bikes.start_windowed(spark, _bike_messages(spark, base), lh, _settings(spark, base, lh), table, keys, result_of)
     await_all([query])
     return sink.read(columns)
 
 
 def bike_neighbourhood_window_sums(spark: SparkSession, base: str) -> DataFrame:
+    """Bikes, empty docks and readings per neighbourhood in 5-second windows, from the stream."""
     return _windowed(
         spark,
         base,
@@ -65,6 +69,7 @@ def bike_neighbourhood_window_sums(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bike_street_hourly_offset(spark: SparkSession, base: str) -> DataFrame:
+    """Bikes per street in one-hour windows starting a quarter past, from the stream."""
     return _windowed(
         spark,
         base,
@@ -76,6 +81,7 @@ def bike_street_hourly_offset(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bike_street_sliding_sums(spark: SparkSession, base: str) -> DataFrame:
+    """Bikes per street in one-minute windows sliding every five seconds, from the stream."""
     return _windowed(
         spark,
         base,
@@ -89,7 +95,7 @@ def bike_street_sliding_sums(spark: SparkSession, base: str) -> DataFrame:
 def bike_dock_latest(spark: SparkSession, base: str) -> DataFrame:
     """Latest reading per dock, from the dock-state table the stream keeps current."""
     lh = job_lakehouse(spark, "bike_dock_latest")
-    await_all([bikes.start_dock_state(_bike_messages(spark, base), lh, _settings(lh))])
+    await_all([bikes.start_dock_state(_bike_messages(spark, base), lh, _settings(spark, base, lh))])
     return lh.read(bikes.DOCK_STATE_TABLE).select(*bikes.DOCK_STATE_COLUMNS)
 
 

@@ -1,5 +1,5 @@
 """Brute-force replay of an order statement log, one statement at a time, in
-plain Python: the reference the Spark change-feed jobs are tested against."""
+plain Python: the baseline the Spark change-feed jobs are tested against."""
 
 from __future__ import annotations
 

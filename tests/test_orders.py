@@ -111,7 +111,7 @@ def test_table_properties_job_is_repeatable(spark, sf0001):
     assert lh.read("orders").count() == 1
 
 
-# The reference notebook's own rows: three inserts, one update, one delete.
+# A small script, made up for the test: three inserts, one update, one delete.
 SCRIPT = [
     (1, 0, "CREATE", None, None, None, None),
     (2, 1, "SET_PROPERTIES", None, None, None, None),
@@ -131,7 +131,7 @@ def _script_frame(spark):
     )
 
 
-def test_reference_script_feed_and_payload(spark):
+def test_small_script_feed_and_payload(spark):
     from lakeshape.operators.changefeed import ChangeLog
 
     log = ChangeLog(_script_frame(spark), orders.ORDERS)
