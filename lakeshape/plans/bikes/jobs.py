@@ -78,8 +78,10 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
     return valid_readings(parse_messages(feed(spark, base)).dropDuplicates(["seq"]))
 
 
-def _hour(ts: Column | str = "arrival_time") -> Column:
-    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
+def utc_hour(ts: Column | str = "arrival_time") -> Column:
+    """Start of the UTC clock hour of an instant, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)
 
 
 def bike_replayed_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -130,7 +132,7 @@ def bike_availability_by_hour(spark: SparkSession, base: str) -> DataFrame:
     r = readings(spark, base)
     total = F.col("No_Bikes") + F.col("No_Empty_Docks")
     usable = r.filter(F.col("No_Bikes").isNotNull() & F.col("No_Empty_Docks").isNotNull() & (total > 0))
-    return usable.groupBy("Street", _hour().alias("hour_start")).agg(
+    return usable.groupBy("Street", utc_hour().alias("hour_start")).agg(
         F.avg(F.col("No_Bikes") / total).alias("availability"), F.count(F.lit(1)).alias("readings")
     )
 
@@ -138,7 +140,7 @@ def bike_availability_by_hour(spark: SparkSession, base: str) -> DataFrame:
 def bike_empty_dock_hours(spark: SparkSession, base: str) -> DataFrame:
     """Per street and hour: readings with no bikes and the docks that ran empty."""
     r = readings(spark, base).filter(F.col("No_Bikes") == 0)
-    return r.groupBy("Street", _hour().alias("hour_start")).agg(
+    return r.groupBy("Street", utc_hour().alias("hour_start")).agg(
         F.count(F.lit(1)).alias("empty_readings"), F.count_distinct("BikepointID").alias("empty_docks")
     )
 
@@ -147,7 +149,7 @@ def bike_docks_per_street_approx(spark: SparkSession, base: str, lg_k: int = 14)
     """Approximate distinct docks per street and hour (mergeable HLL sketches)."""
     return (
         readings(spark, base)
-        .groupBy("Street", _hour().alias("hour_start"))
+        .groupBy("Street", utc_hour().alias("hour_start"))
         .agg(approx_distinct("BikepointID", lg_k).cast("bigint").alias("docks"))
     )
 
@@ -194,7 +196,7 @@ def bike_dock_changes(spark: SparkSession, base: str, bucket: str = "hour") -> D
         ["BikepointID"],
         ["arrival_time", "seq"],
         "No_Bikes",
-        F.date_trunc(bucket, "arrival_time"),
+        F.date_trunc(bucket, "arrival_time"),  # any bucket that follows arrival order
         name="prev_no_bikes",
     )
     return with_prev.filter(F.col("prev_no_bikes") != F.col("No_Bikes")).select(

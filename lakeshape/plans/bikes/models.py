@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshape.plans.bikes.jobs import readings
+from lakeshape.plans.bikes.jobs import readings, utc_hour
 
 
 def dock_locations(spark: SparkSession, base: str) -> DataFrame:
@@ -46,7 +46,7 @@ def street_hourly_bikes(spark: SparkSession, base: str) -> DataFrame:
     r = readings(spark, base).filter(
         F.col("Street").isNotNull() & F.col("BikepointID").isNotNull() & F.col("No_Bikes").isNotNull()
     )
-    per_dock = r.groupBy("Street", F.date_trunc("hour", "arrival_time").alias("hour"), "BikepointID").agg(
+    per_dock = r.groupBy("Street", utc_hour("arrival_time").alias("hour"), "BikepointID").agg(
         F.avg("No_Bikes").alias("bikes")
     )
     return per_dock.groupBy("Street", "hour").agg(F.sum("bikes").alias("bikes"))

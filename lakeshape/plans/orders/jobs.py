@@ -81,8 +81,10 @@ def capture_changes(spark: SparkSession, base: str, lh: Lakehouse) -> None:
     recorded = lh.read(CHANGES_TABLE).agg(F.max("_commit_version")).first()[0]
     if recorded is not None:
         changes = changes.filter(F.col("_commit_version") > recorded)
-    changes.select(*STORED_FEED_COLUMNS).write.insertInto(lh.name(CHANGES_TABLE))
-    log.table_at().write.insertInto(lh.name(ORDERS_TABLE), overwrite=True)
+    # REBALANCE lets AQE write each version's rows as few, evenly sized files and
+    # still split a version that is very large.
+    changes.select(*STORED_FEED_COLUMNS).hint("rebalance", "_commit_version").write.insertInto(lh.name(CHANGES_TABLE))
+    log.table_at().hint("rebalance").write.insertInto(lh.name(ORDERS_TABLE), overwrite=True)
 
 
 def read_recorded_feed(lh: Lakehouse, start: int = 0) -> DataFrame:
