@@ -2,6 +2,7 @@
 
 from lakeshape.functions.bands import bucket_ranges
 from lakeshape.functions.json import json_field, parse_json_object
+from lakeshape.functions.sketches import approx_distinct
 from lakeshape.functions.text import (
     drop_last_char,
     field,
@@ -14,6 +15,7 @@ from lakeshape.functions.text import (
 from lakeshape.functions.xml import parse_xml_fields
 
 __all__ = [
+    "approx_distinct",
     "bucket_ranges",
     "drop_last_char",
     "field",

@@ -10,6 +10,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakeshape.operators.shaping import latest_per_key
+from lakeshape.session import ensure_checkpoint_dir
 
 
 class Lakehouse:
@@ -74,11 +78,6 @@ class Lakehouse:
         folder before the table is replaced, so the write never reads the files it
         overwrites and a lost executor recomputes from the checkpoint.
         """
-        from pyspark.sql import functions as F
-
-        from lakeshape.operators.shaping import latest_per_key
-        from lakeshape.session import ensure_checkpoint_dir
-
         ensure_checkpoint_dir(self.spark)
         cols = updates.columns
         candidates = updates.withColumn("_existing", F.lit(0))
@@ -90,4 +89,5 @@ class Lakehouse:
         self.replace(merged, table)
 
     def scratch(self, label: str) -> str:
+        """A fresh folder name below the schema's folder for files a job lands."""
         return f"{self.root}/_work/{label}-{uuid.uuid4().hex}"
