@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeshape.operators.shaping import latest_per_key
 
 BATCH_COLUMN = "batch_id"
+UPTO_COLUMN = "upto_batch"
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str | None = None) -> DataStreamWriter:
@@ -37,6 +40,11 @@ class LatestRowsSink:
     folder with overwrite, so a batch replayed after a restart replaces its own
     earlier attempt instead of adding rows. Readers keep, per key, the row of the
     latest batch: the current value of every window or key.
+
+    :meth:`compact` writes the current rows as a snapshot tagged with the last
+    batch it covers; readers then take the newest snapshot plus only the batch
+    folders after it (a partition filter, so older folders are not listed or
+    read), which keeps reads flat however long the stream runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -44,9 +52,43 @@ class LatestRowsSink:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
+    @property
+    def batches_path(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.batches_path}/{BATCH_COLUMN}={batch_id}")
+
+    def _latest_snapshot(self) -> tuple[int, DataFrame] | None:
+        try:
+            snaps = self.spark.read.parquet(self.snapshots_path)
+        except AnalysisException:
+            return None
+        upto = snaps.agg(F.max(UPTO_COLUMN)).first()[0]
+        if upto is None:
+            return None
+        return upto, snaps.filter(F.col(UPTO_COLUMN) == upto).drop(UPTO_COLUMN)
 
     def read(self, columns: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.parquet(self.path)
-        return latest_per_key(rows, self.keys, [BATCH_COLUMN]).select(*columns)
+        batches = self.spark.read.parquet(self.batches_path)
+        snapshot = self._latest_snapshot()
+        if snapshot is not None:
+            upto, rows = snapshot
+            batches = batches.filter(F.col(BATCH_COLUMN) > upto)
+            batches = rows.withColumn(BATCH_COLUMN, F.lit(upto).cast(batches.schema[BATCH_COLUMN].dataType)).unionByName(
+                batches, allowMissingColumns=True
+            )
+        return latest_per_key(batches, self.keys, [BATCH_COLUMN]).select(*columns)
+
+    def compact(self) -> None:
+        """Write the current rows as a new snapshot covering every batch so far."""
+        batches = self.spark.read.parquet(self.batches_path)
+        upto = batches.agg(F.max(BATCH_COLUMN)).first()[0]
+        if upto is None:
+            return
+        current = self.read([c for c in batches.columns if c != BATCH_COLUMN])
+        current.write.mode("overwrite").parquet(f"{self.snapshots_path}/{UPTO_COLUMN}={upto}")

@@ -109,3 +109,21 @@ def test_windowed_sinks_offset_and_sliding(spark, landing):
     assert by_end[T0.replace(tzinfo=None) + dt.timedelta(seconds=5)] == 107.0
     assert by_end[T0.replace(tzinfo=None) + dt.timedelta(seconds=60)] == 126.0  # every reading in [0, 60)
     assert len(by_end) == 23  # window ends every 5 s from second 5 to second 115
+
+
+def test_window_sink_compaction_keeps_results(spark, landing):
+    lh, folder, land = landing
+    settings = bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints")
+    land(RUN1, "run1")
+    await_all(bikes.start_bike_fanout(spark, _source(spark, folder), lh, settings))
+    sink = bikes.street_window_sink(spark, lh)
+    before = sorted(tuple(r) for r in sink.read(bikes.WINDOW_COLUMNS).collect())
+    sink.compact()
+    assert sorted(tuple(r) for r in sink.read(bikes.WINDOW_COLUMNS).collect()) == before
+    land(RUN2, "run2")
+    await_all(bikes.start_bike_fanout(spark, _source(spark, folder), lh, settings))
+    after = {(r.Street, r.Window_End_Time): r.SUM_No_Bikes for r in sink.read(bikes.WINDOW_COLUMNS).collect()}
+    batch = window_sums(parse_readings(spark.createDataFrame(RUN1 + RUN2, SCHEMA).dropDuplicates(["seq"])), "Street", "5 seconds")
+    assert after == {(r.Street, r.Window_End_Time): r.SUM_No_Bikes for r in batch.collect()}
+    sink.compact()
+    assert {(r.Street, r.Window_End_Time): r.SUM_No_Bikes for r in sink.read(bikes.WINDOW_COLUMNS).collect()} == after
