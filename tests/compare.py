@@ -43,10 +43,6 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of(df, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
-
-
 def _sort_key(row):
     return tuple((0, "") if v is None else (1, f"{v:.3e}") if isinstance(v, float) else (1, str(v)) for v in row)
 
@@ -57,7 +53,7 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same(df, base: str, sql: str, digits: int = 6) -> None:
+def assert_same(df, base: str, sql: str) -> None:
     cols, expected = duck(base, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = [tuple(_norm(v, 12) for v in r) for r in df.collect()]
