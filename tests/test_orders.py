@@ -179,3 +179,15 @@ def test_late_start_stream(spark, case):
     first = [(*r, "insert", v, when) for r in table_at(tables, v)]
     want = bag(_norm(c) for c in first) + bag(_norm(c) for c in changes if c[5] > v)
     assert got == want
+
+
+def test_recorded_feed_read_prunes_versions(spark, sf0001):
+    lh = job_lakehouse(spark, "test_pruning")
+    orders.capture_changes(spark, sf0001, lh)
+    v = orders.middle_version(spark, sf0001)
+    df = orders.read_recorded_feed(lh, v)
+    mode = df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    assert "PartitionFilters: [isnotnull(_commit_version" in text and f">= {v})" in text
+    want = orders.change_feed(spark, sf0001).filter(F.col("_commit_version") >= v)
+    assert bag(_norm(r) for r in df.collect()) == bag(_norm(r) for r in want.collect())
