@@ -191,3 +191,28 @@ def test_recorded_feed_read_prunes_versions(spark, sf0001):
     assert "PartitionFilters: [isnotnull(_commit_version" in text and f">= {v})" in text
     want = orders.change_feed(spark, sf0001).filter(F.col("_commit_version") >= v)
     assert bag(_norm(r) for r in df.collect()) == bag(_norm(r) for r in want.collect())
+
+
+def test_event_stream_restart_emits_only_new_changes(spark, sf0001):
+    from lakeshape.streaming.orders import read_events, start_change_events
+    from lakeshape.streaming.sinks import await_all
+
+    lh = job_lakehouse(spark, "test_event_restart")
+    orders.capture_changes(spark, sf0001, lh)
+    sink, ck = lh.path("events"), f"{lh.root}/_checkpoints/events"
+    await_all([start_change_events(spark, lh, sink, ck)])
+    first = read_events(spark, sink).count()
+    # a later commit, made up for the test: one insert and one delete at a new version
+    last = orders.last_version(spark, sf0001)
+    t = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    extra = spark.createDataFrame(
+        [(424242, "Test Customer", 12.5, "Open", "insert", t, last + 1), (424242, "Test Customer", 12.5, "Open", "delete", t, last + 2)],
+        "order_id int, customer string, amount double, status string, _change_type string, _commit_timestamp timestamp, _commit_version long",
+    )
+    extra.write.insertInto(lh.name(orders.CHANGES_TABLE))
+    await_all([start_change_events(spark, lh, sink, ck)])
+    await_all([start_change_events(spark, lh, sink, ck)])
+    events = [json.loads(r.payload) for r in read_events(spark, sink).collect()]
+    assert len(events) == first + 2
+    new = sorted(e["operation"] for e in events if e["order_id"] == 424242)
+    assert new == ["delete", "insert"]
