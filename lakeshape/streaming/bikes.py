@@ -5,11 +5,12 @@ Every query has its own checkpoint in the shared folder, so a restarted job
 resumes after the last committed micro-batch: the raw table's file sink and the
 batch-keyed window sinks make replayed batches add nothing twice.
 
-Replays of an offset are exact copies, so deduplication keys on ``(seq,
-arrival_time)`` and its state is dropped once the watermark passes. The
-watermark allows ``lateness`` of out-of-order arrival; a reading later than
-that is still kept by the raw table's ingest only if it is within the dedup
-watermark, and window results are updated in place while their window is open.
+Replays of an offset are exact copies, so deduplication keys on ``seq`` within
+the watermark and its state is dropped once the watermark passes. The watermark
+trails the newest arrival by ``lateness`` (15 minutes by default, above the
+10 minutes of disorder the feed is known to have): readings up to that late are
+counted and update their windows; a reading older than the watermark is
+dropped by the stateful steps of both branches.
 """
 
 from __future__ import annotations
