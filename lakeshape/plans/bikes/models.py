@@ -35,6 +35,7 @@ def bike_dock_location_clusters(spark: SparkSession, base: str, zones: int = 8,
         "zone int, zone_latitude double, zone_longitude double",
     )
     assigned = model.transform(features).select("BikepointID", "Latitude", "Longitude", "readings", "zone")
+    # one row per zone: the broadcast side is bounded by `zones`
     return assigned.join(F.broadcast(centers), "zone").select(
         "BikepointID", "Latitude", "Longitude", "readings", "zone", "zone_latitude", "zone_longitude"
     )

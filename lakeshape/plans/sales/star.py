@@ -6,8 +6,8 @@ joins twice, and repeated fact rows each count.
 
 Plan shape, chosen for very large fact tables:
 
-* the date dimension is a calendar (one row per day), so it is broadcast and the
-  date join costs no shuffle;
+* the date dimension is a calendar (one row per day): it is broadcast, behind a
+  check of its estimated size, so the date join costs no shuffle;
 * facts are summed per (customer or product, month) *before* the customer or
   product join. The partial aggregate runs map-side, so a customer holding a
   large share of all lines arrives at the join as one row per month instead of
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.functions.sketches import approx_distinct
-from lakeshape.sources.tables import read_table
+from lakeshape.sources.tables import broadcast_if_small, read_table
 
 REVENUE = "decimal(28,0)"
 FLAGSHIP_VIEW = "SalesRevenueByPeriodAndRegion"
@@ -39,9 +39,10 @@ class Star:
         self.product = read_table(spark, base, "dim_product")
 
     def calendar(self, *cols: str) -> DataFrame:
-        """Date dimension columns for the broadcast date join (a calendar has one
-        row per day, a few thousand rows for any realistic span)."""
-        return F.broadcast(self.date.select("DateKey", *cols))
+        """Date dimension columns for the date join, broadcast when the plan's size
+        estimate is within the broadcast bound (a calendar has one row per day, a
+        few thousand rows for any realistic span)."""
+        return broadcast_if_small(self.date.select("DateKey", *cols))
 
 
 def _dated(star: Star, *date_cols: str, fact_cols: tuple[str, ...] = ("SalesTotal",)) -> DataFrame:
@@ -243,7 +244,7 @@ def facts_with_matches(star: Star, fact_cols: list[str]) -> DataFrame:
     """Fact rows with the number of date rows and customer rows each one matches
     (0 when none). The dimensions are first reduced to one row per key, so the
     fact side never multiplies."""
-    dates = F.broadcast(_key_counts(star.date, "DateKey", "date_rows"))
+    dates = broadcast_if_small(_key_counts(star.date, "DateKey", "date_rows"))
     custs = _key_counts(star.customer, "CustomerKey", "customer_rows")
     return (
         star.fact.select(*fact_cols)
@@ -302,7 +303,7 @@ def sales_revenue_conformed(spark: SparkSession, base: str) -> DataFrame:
     customer row per key (region trimmed; disagreeing rows resolve to the smallest
     non-NULL value), so duplicates no longer multiply revenue."""
     star = Star(spark, base)
-    dates = F.broadcast(
+    dates = broadcast_if_small(
         star.date.groupBy("DateKey").agg(F.max("Year").alias("Year"), F.max("Month").alias("Month"), F.max("MonthName").alias("MonthName"))
     )
     custs = star.customer.groupBy("CustomerKey").agg(F.min(F.trim("CountryRegion")).alias("SalesRegion"))

@@ -95,3 +95,11 @@ def test_rule_report_is_one_pass_per_table(spark, sf0001):
 def test_pair_counts_prune_to_frequent_items(spark, sf0001):
     text = formatted(analytics.product_pair_counts(spark, sf0001))
     assert "LeftSemi" in text
+
+
+def test_calendar_broadcast_is_size_checked(spark, sf0001):
+    from lakeshape.sources.tables import broadcast_if_small
+
+    dates = read_table(spark, sf0001, "dim_date").select("DateKey", "Year")
+    assert "ResolvedHint" in broadcast_if_small(dates)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in broadcast_if_small(dates, max_bytes=10)._jdf.queryExecution().analyzed().toString()
