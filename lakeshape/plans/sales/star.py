@@ -276,18 +276,28 @@ def sales_orphan_facts(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Per fact year: all revenue, revenue of orphan facts, and star-joined revenue
-    (where duplicated dimension keys count repeatedly)."""
+    (where duplicated dimension keys count repeatedly).
+
+    Facts are summed per (date key, customer key) map-side first, so the joins
+    with the dimension key counts see one row per pair instead of every line."""
     star = Star(spark, base)
-    m = facts_with_matches(star, ["SalesOrderDateKey", "CustomerKey", "SalesTotal"])
+    pairs = star.fact.groupBy("SalesOrderDateKey", "CustomerKey").agg(F.sum("SalesTotal").alias("total"))
+    dates = broadcast_if_small(_key_counts(star.date, "DateKey", "date_rows"))
+    custs = _key_counts(star.customer, "CustomerKey", "customer_rows")
+    m = (
+        pairs.join(dates, F.col("SalesOrderDateKey") == F.col("DateKey"), "left")
+        .join(custs, "CustomerKey", "left")
+        .withColumns({"date_rows": F.coalesce("date_rows", F.lit(0)), "customer_rows": F.coalesce("customer_rows", F.lit(0))})
+    )
     year = F.floor(F.col("SalesOrderDateKey") / 10000).cast("int")
     orphan = (F.col("date_rows") == 0) | (F.col("customer_rows") == 0)
     zero = F.lit(0).cast(REVENUE)
     return (
         m.groupBy(year.alias("year"))
         .agg(
-            F.sum("SalesTotal").alias("fact"),
-            F.sum(F.when(orphan, F.col("SalesTotal"))).alias("orphan"),
-            F.sum(F.col("SalesTotal") * F.col("date_rows") * F.col("customer_rows")).alias("joined"),
+            F.sum("total").alias("fact"),
+            F.sum(F.when(orphan, F.col("total"))).alias("orphan"),
+            F.sum(F.col("total") * F.col("date_rows") * F.col("customer_rows")).alias("joined"),
         )
         .select(
             "year",
