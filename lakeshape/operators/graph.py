@@ -18,33 +18,30 @@ from pyspark.sql import functions as F
 from lakeshape.session import materialize, run_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id of the
     node's component. ``nodes`` has a ``node`` column, ``edges`` ``src`` and
     ``dst`` (direction ignored; self-loops and repeats are harmless)."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     work = run_dir(nodes.sparkSession, "connected_components")
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), f"{work}/edges")
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), f"{work}/labels-0")
-    for round_no in range(1, max_rounds + 1):
+    # the first labels: the smallest of a node and its neighbours
+    own = nodes.select("node", F.col("node").alias("label"))
+    near = both.select(F.col("dst").alias("node"), F.col("src").alias("label"))
+    labels = materialize(own.unionByName(near).groupBy("node").agg(F.min("label").alias("label")), f"{work}/labels-0")
+    round_no = 0
+    while True:
+        round_no += 1
         # hook: the smallest label among a node and its neighbours
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        held = labels.select("node", "label", F.col("label").alias("old"))
+        hooked = held.unionByName(offered.withColumn("old", F.lit(None).cast(held.schema["old"].dataType)))
+        hooked = hooked.groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
         # shortcut: jump to the label's own label
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        parent = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label")
-        )
-        jumped = materialize(jumped, f"{work}/labels-{round_no}")
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+            "node", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label"), "old"
         )
-        labels = jumped
-        if changed == 0:
+        labels = materialize(jumped, f"{work}/labels-{round_no}")
+        if labels.filter("label != old").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

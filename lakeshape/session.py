@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,11 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-        # A single-machine session: its own machine is the whole cluster.
-        path = tempfile.mkdtemp(prefix="lakeshape-")
-        spark.sparkContext.setCheckpointDir(f"{path}/rdd-checkpoints")
+        raise RuntimeError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     return path.rstrip("/")
 
 
