@@ -26,8 +26,9 @@ from lakeshape.llm.words import Numbered, texts, words
 BUCKETS, SIZE = 2**15, 12
 WIDTHS, FILTERS = (1, 2, 3), 8
 PER_CLASS = 2_000
-EPOCHS = 12
+EPOCHS, STEPS = 12, 2_500  # over the sample as often as the first says, and longer if that gives fewer steps
 DECAY = 2e-4  # vectors that nothing pushes shrink by this share a step
+MIN_TEXTS = 3  # hashed vectors learn from words that occur in this many texts of the sample
 CHUNK = 400_000  # tokens convolved at once
 
 # Common function words, by which a text's language is guessed.
@@ -60,7 +61,7 @@ class ConvolutionalClassifier:
 
     def __init__(self, seed: int = 5):
         random = np.random.default_rng(seed)
-        self.vectors = random.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
+        self.vectors = random.normal(0, 0.01, (BUCKETS + 1, SIZE)).astype(np.float32)
         self.filters = [random.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.weights = np.full(len(WIDTHS) * FILTERS, 0.1, np.float32)
         self.bias = -1.0
@@ -95,19 +96,20 @@ class ConvolutionalClassifier:
             out[filled] += np.maximum(best, 0) @ self.weights
         return out
 
-    def fit(self, documents: list[list[bytes]], labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.1) -> None:
+    def fit(self, documents: list[list[bytes]], labels: np.ndarray, rate: float = 0.1) -> None:
         """AdaGrad steps over small groups of documents; only the strongest place of a filter learns."""
         number = Numbered()
         ids = [number(found) for found in documents]
         pieces = np.array([_pieces(w) for w in number.ids] or np.zeros((0, 3)), np.int64)
+        uses = np.bincount(np.concatenate([np.unique(pieces[np.unique(x)]) for x in ids if len(x)] or [[0]]).astype(int), minlength=BUCKETS + 1)
+        pieces[uses[pieces] < MIN_TEXTS] = BUCKETS  # a row that never learns
         random = np.random.default_rng(3)
         past = [np.full_like(x, 0.01) for x in (self.vectors, *self.filters, self.weights)]
         past_bias = 0.01
         usable = [i for i, x in enumerate(ids) if len(x)]
-        for _ in range(epochs):
-            for batch in np.array_split(random.permutation(usable), max(1, len(usable) // 16)):
-                if not len(batch):
-                    continue
+        groups = max(1, len(usable) // 16)
+        for _ in range(max(EPOCHS, STEPS // groups) if usable else 0):
+            for batch in np.array_split(random.permutation(usable), groups):
                 own, tokens = np.unique(np.concatenate([ids[i] for i in batch]), return_inverse=True)
                 starts = np.concatenate([[0], np.cumsum([len(ids[i]) for i in batch])[:-1]])
                 ends = np.append(starts[1:], len(tokens))
@@ -140,6 +142,7 @@ class ConvolutionalClassifier:
                     np.add.at(past[0], rows, vector_steps[touched] ** 2)
                     np.subtract.at(self.vectors, rows, rate * vector_steps[touched] / np.sqrt(past[0][rows]))
                 self.vectors *= 1 - DECAY
+                self.vectors[BUCKETS] = 0
 
     def calibrate(self, documents: list[list[bytes]], labels: np.ndarray) -> None:
         """Shift each language so that 0.5 splits its labelled documents with the fewest errors per class.
