@@ -22,13 +22,14 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-CACHE_RUNS = 700_000
+CACHE_RUNS = 900_000
 CACHE_PAIRS = 1_000_000
 # Latin letters. Where no piece joins one of them to another kind of character, a run can end there.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -191,10 +192,10 @@ class SubwordModel:
         text = self._surface(ids)
         return text[1:] if self.prefix and text.startswith(" ") else text
 
-    def digest(self, text: str | None) -> tuple[int, str, str]:
-        """How many ids ``text`` has, and the SHA-256 of the ids as decimals and of the decoded text.
+    def write(self, text: str | None) -> tuple[str, str]:
+        """The ids of ``text`` as decimals joined by spaces, and the text decoded from them.
 
-        Same as hashing ``encode`` and ``decode(encode)``, run by run.
+        Same as ``encode`` and ``decode(encode)``, put together from remembered runs.
         """
         if len(self.run_digits) > CACHE_RUNS:
             self.run_digits.clear()
@@ -206,13 +207,7 @@ class SubwordModel:
         if self.rewritten:
             runs = [self.rewritten.get(run, run) for run in runs]
         back = "".join(runs).replace(SPACE, " ")
-        if self.prefix and back.startswith(" "):
-            back = back[1:]
-        return (
-            digits.count(" ") + 1,
-            hashlib.sha256(digits.encode()).hexdigest(),
-            hashlib.sha256(back.encode("utf-8", "replace")).hexdigest(),
-        )
+        return digits, back[1:] if self.prefix and back.startswith(" ") else back
 
 
 def _decode_bytes(data: bytes) -> str:
@@ -259,18 +254,24 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, keep_ids: b
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     if keep_ids:
         schema += ", token_ids array<int>, decoded string"
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(path)
         for batch in batches:
-            texts = [None if t is None else t.decode("utf-8", "replace") for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            counts, ids, back = zip(*map(model.digest, texts), strict=True) if texts else ((), (), ())
-            columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(back, pa.string())]
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+            rows, ids, decoded = [], [], []
+            for text in batch.column("text").cast(pa.binary()).to_pylist():
+                digits, back = model.write(None if text is None else text.decode("utf-8", "replace"))
+                hashes = [hashlib.sha256(x.encode("utf-8", "replace")).hexdigest() for x in (digits, back)]
+                rows.append((digits.count(" ") + 1, *hashes))
+                if keep_ids:
+                    ids.append(np.fromstring(digits, np.int32, sep=" "))
+                    decoded.append(back)
+            kinds = (pa.int64(), pa.string(), pa.string())
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
             if keep_ids:
-                encoded = [model.encode(t) for t in texts]
-                columns += [pa.array(encoded, pa.list_(pa.int32())), pa.array([model.decode(x) for x in encoded], pa.string())]
-                names += ["token_ids", "decoded"]
-            yield pa.RecordBatch.from_arrays(columns, names)
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                columns += [pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids])), pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(encode, schema)
