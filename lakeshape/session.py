@@ -13,10 +13,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Broadcast only what the planner has measured below 32 MB; bigger sides fall back
-    # to a shuffled join, and AQE re-checks the real size at run time.
+    # Broadcast only what is known to stay below 32 MB; bigger sides fall back to a
+    # shuffled join. AQE holds the real sizes to the same limit at run time.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
 }
 
 
