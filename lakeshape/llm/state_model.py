@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lakeshape.llm.words import texts, words
 from lakeshape.session import materialize, run_dir
 
-HEAD = 200_000
+HEAD = 120_000
 OWN = 6_000
 SHARED = 2_000
 STATES = 8
