@@ -32,15 +32,15 @@ def sample_documents(docs: DataFrame, labels: DataFrame, label: str, per_class:
     return found.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label")).orderBy("doc_id").drop("doc_id")
 
 
-def best_cut(raw: np.ndarray, labels: np.ndarray) -> float:
-    """Middle of the widest gap among the cuts with the smallest sum of both error rates."""
+def best_cut(raw: np.ndarray, labels: np.ndarray, false_weight: float = 1.0) -> float:
+    """Middle of the widest gap among the cuts with the smallest sum of both error rates, where wrongly marking a 0 weighs ``false_weight``."""
     if len(set(labels.tolist())) < 2:
         return 0.0
     order = np.argsort(raw, kind="stable")
     values, marks = raw[order], labels[order]
     missed = np.cumsum(marks) / marks.sum()
     false = 1 - np.cumsum(1 - marks) / (1 - marks).sum()
-    errors = (missed + false)[:-1] + (np.diff(values) <= 0)
+    errors = (missed + false_weight * false)[:-1] + (np.diff(values) <= 0)
     cuts = np.flatnonzero(errors <= errors.min() + 1e-12)
     k = cuts[np.argmax(values[cuts + 1] - values[cuts])]
     return float((values[k] + values[k + 1]) / 2)

@@ -28,6 +28,7 @@ WIDTHS, FILTERS = (1, 2, 3), 8
 PER_CLASS = 2_000
 EPOCHS, STEPS = 12, 2_500  # over the sample as often as the first says, and longer if that gives fewer steps
 DECAY = 2e-4  # vectors that nothing pushes shrink by this share a step
+FALSE_WEIGHT = 5.0  # losing a clean text costs this much more than keeping a toxic one
 MIN_TEXTS = 3  # hashed vectors learn from words that occur in this many texts of the sample
 CHUNK = 400_000  # tokens convolved at once
 
@@ -145,17 +146,17 @@ class ConvolutionalClassifier:
                 self.vectors[BUCKETS] = 0
 
     def calibrate(self, documents: list[list[bytes]], labels: np.ndarray) -> None:
-        """Shift each language so that 0.5 splits its labelled documents with the fewest errors per class.
+        """Shift each language so that 0.5 splits its labelled documents with the smallest weighted error rates.
 
         Languages with under 20 documents of either label take the threshold of all.
         """
         raw = self.raw_scores(documents)
         language = np.array([language_of(found) for found in documents])
-        self.shift[:] = -best_cut(raw, labels)
+        self.shift[:] = -best_cut(raw, labels, FALSE_WEIGHT)
         for i in range(len(LANGUAGES)):
             own = language == i
             if min((labels[own] == 1).sum(), (labels[own] == 0).sum()) >= 20:
-                self.shift[i] = -best_cut(raw[own], labels[own])
+                self.shift[i] = -best_cut(raw[own], labels[own], FALSE_WEIGHT)
 
     def scores(self, documents: list[list[bytes]]) -> np.ndarray:
         raw = self.raw_scores(documents) + self.shift[[language_of(found) for found in documents]]
