@@ -10,15 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_AFTER = "end of body"
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_json_object(body: Column | str) -> Column:
-    """A variant for text that is a valid JSON object, else NULL (invalid JSON,
-    arrays and scalars included)."""
+    """A variant for text that is one valid JSON object and nothing else, else NULL
+    (arrays, scalars and text after the object included; an object that repeats a
+    field name is invalid, as its value would be ambiguous).
+
+    The parser stops at the end of the first value, so the text is parsed as the
+    first element of an array whose second element must be the one put there."""
     body = F.col(body) if isinstance(body, str) else body
-    parsed = F.try_parse_json(body)
-    return F.when(body.rlike(r"^\s*\{"), parsed)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_AFTER}"]')))
+    # as a lambda's variable the pair is parsed once, though it is looked into twice
+    alone = F.transform(
+        F.array(pair),
+        lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _AFTER, F.try_variant_get(v, "$[0]", "variant")),
+    )
+    return F.when(body.rlike(r"^\s*\{"), F.get(alone, 0))
 
 
 def json_kind(v: Column, name: str) -> Column:

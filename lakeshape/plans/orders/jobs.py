@@ -61,10 +61,12 @@ def create_orders_table(lh: Lakehouse) -> None:
 
 
 def order_table_properties(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
-    """Create the orders table if absent, enable its change feed and list the
-    properties this job set."""
+    """Create the orders table if absent, enable its change feed if the statement log
+    says so, and list the properties this job set."""
     lh = lakehouse or job_lakehouse(spark, "order_table_properties")
-    create_orders_table(lh)
+    lh.create_if_absent(ORDERS_TABLE, ORDERS_DDL)
+    if not statements(spark, base).filter("kind = 'SET_PROPERTIES'").isEmpty():
+        lh.set_properties(ORDERS_TABLE, CHANGE_FEED_PROPERTIES)
     props = lh.properties(ORDERS_TABLE)
     return props.filter(F.col("key").isin(list(CHANGE_FEED_PROPERTIES))).select("key", "value")
 

@@ -59,9 +59,9 @@ SEGMENTS = [
 def rfm_table(spark: SparkSession, base: str) -> DataFrame:
     """Per customer key of the fact: days since the last order (against the
     latest order date in the data, one scalar read back), distinct orders and
-    revenue."""
+    revenue. A key that is no date counts as no date."""
     fact = read_table(spark, base, "fact_sales_order")
-    day = F.to_date(F.col("SalesOrderDateKey").cast("string"), "yyyyMMdd")
+    day = F.try_to_timestamp(F.col("SalesOrderDateKey").cast("string"), F.lit("yyyyMMdd")).cast("date")
     per_customer = fact.groupBy("CustomerKey").agg(
         F.max(day).alias("last_day"),
         F.count_distinct("SalesOrderKey").alias("frequency"),

@@ -15,7 +15,7 @@ from lakeshape.sources.lakehouse import Lakehouse
 from lakeshape.sources.tables import read_table, stream_table, too_few_splits
 from lakeshape.streaming import bikes
 from lakeshape.streaming import orders as order_streams
-from lakeshape.streaming.relay import start_relay
+from lakeshape.streaming.relay import read_relayed, start_relay
 from lakeshape.streaming.sinks import await_all
 
 
@@ -104,7 +104,7 @@ def event_relay(spark: SparkSession, base: str) -> DataFrame:
     lh = job_lakehouse(spark, "event_relay")
     sink = lh.path("relay_out")
     await_all([start_relay(_bike_messages(spark, base), sink, f"{lh.root}/_checkpoints/relay")])
-    return spark.read.text(sink)
+    return read_relayed(spark, sink)
 
 
 def order_change_events(spark: SparkSession, base: str) -> DataFrame:

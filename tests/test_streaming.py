@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeshape.plans.bikes.jobs import parse_readings, window_sums
 from lakeshape.plans.common import job_lakehouse
 from lakeshape.streaming import bikes
-from lakeshape.streaming.relay import start_relay
+from lakeshape.streaming.relay import read_relayed, start_relay
 from lakeshape.streaming.sinks import await_all
 
 SCHEMA = "seq long, arrival_time timestamp, body string"
@@ -88,7 +88,7 @@ def test_relay_restart_neither_loses_nor_repeats(spark, landing):
     land(RUN2, "run2")
     await_all([start_relay(_source(spark, folder), sink, ck)])
     await_all([start_relay(_source(spark, folder), sink, ck)])
-    got = sorted(r.value for r in spark.read.text(sink).collect())
+    got = sorted(r.value for r in read_relayed(spark, sink).collect())
     assert got == sorted(b for _, _, b in RUN1 + RUN2)
 
 
