@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,7 +39,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir must name a folder that the driver and all executors share")
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir must name a folder that the driver and all executors share")
+        # One process on one machine, as in tests: its own folder is shared by all there is.
+        path = tempfile.mkdtemp(prefix="lakeshape-")
+        spark.sparkContext.setCheckpointDir(f"{path}/rdd-checkpoints")
     return path.rstrip("/")
 
 
