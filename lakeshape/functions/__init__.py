@@ -12,7 +12,7 @@ from lakeshape.functions.text import (
     parse_strict_integer,
     strip_bom,
 )
-from lakeshape.functions.xml import parse_xml_fields
+from lakeshape.functions.xml import parse_xml, xml_is_well_formed
 
 __all__ = [
     "approx_distinct",
@@ -25,6 +25,7 @@ __all__ = [
     "parse_json_object",
     "parse_marked_integer",
     "parse_strict_integer",
-    "parse_xml_fields",
+    "parse_xml",
+    "xml_is_well_formed",
     "strip_bom",
 ]

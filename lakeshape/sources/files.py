@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# A separator that never occurs in text, so the CSV reader hands each line over whole.
+# A separator that never occurs in text, so the CSV reader writes each line whole.
 _NO_SEPARATOR = "\u0001"
-# U+0000 switches quoting and escaping off in the CSV reader and writer.
+# U+0000 switches quoting off in the CSV writer.
 _NO_QUOTE = "\u0000"
 
 
@@ -29,23 +30,14 @@ def read_delimited_lines(
     """Read a text file in ``encoding`` as one ``line`` column, one row per line.
 
     The fields are split later with Spark expressions, so quoting, escapes and
-    field counts never reach the file parser. An explicit line separator keeps
-    the file splittable across tasks; a byte-order mark at the start is dropped
-    by the decoder.
+    field counts never reach the file parser. Empty and blank lines are rows too.
+    An explicit line separator keeps the file splittable across tasks; a byte-order
+    mark is dropped. Bytes that are no text in ``encoding`` fail the job.
     """
-    return (
-        spark.read.schema("line string")
-        .option("encoding", encoding)
-        .option("lineSep", line_sep)
-        .option("sep", _NO_SEPARATOR)
-        .option("quote", _NO_QUOTE)
-        .option("escape", _NO_QUOTE)
-        .option("nullValue", _NO_QUOTE)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    # The text reader finds the separator in the encoding but hands the line's bytes over as they are.
+    lines = spark.read.option("encoding", encoding).option("lineSep", line_sep).text(path)
+    text = F.decode(F.col("value").cast("binary"), encoding)
+    return lines.select(F.regexp_replace(text, "^\ufeff", "").alias("line"))
 
 
 def write_delimited_lines(df: DataFrame, path: str, encoding: str = "UTF-16LE", line_sep: str = "\r\n") -> None:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.operators.shaping import latest_per_key
-from lakeshape.session import ensure_checkpoint_dir
 
 
 class Lakehouse:
@@ -43,18 +42,25 @@ class Lakehouse:
         )
 
     def read(self, table: str) -> DataFrame:
+        """The table as it is now, with what other sessions (streams have their own) wrote to it."""
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
-    def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Full refresh: the table afterwards holds exactly ``df``.
+    def replace(self, df: DataFrame, table: str) -> None:
+        """Full refresh: the table afterwards holds exactly ``df``, which may read the table.
 
-        ``df`` must not read the table itself; merges cut that lineage first
-        (see :meth:`merge_latest`).
+        The rows go to a folder of their own, and the table is pointed at it once
+        they are all written: a write that fails leaves the table as it was. Earlier
+        folders stay for readers still at work on them; remove them on a schedule.
         """
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(table))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
+        folder = f"{self.path(table)}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
+        if self.exists(table):
+            if self.read(table).schema == self.spark.read.parquet(folder).schema:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+                return
+            self.spark.sql(f"DROP TABLE {self.name(table)}")  # an external table: its files stay
+        self.spark.catalog.createTable(f"{self.schema}.{table}", path=folder, source="parquet")
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append").format("parquet").option("path", self.path(table))
@@ -73,20 +79,13 @@ class Lakehouse:
         """Upsert: per key, keep the greatest row by ``order`` among the table's
         current rows and ``updates``; on a tie the existing row stays, so merging
         the same rows twice changes nothing.
-
-        The merged result is materialised with a reliable checkpoint in the shared
-        folder before the table is replaced, so the write never reads the files it
-        overwrites and a lost executor recomputes from the checkpoint.
         """
-        ensure_checkpoint_dir(self.spark)
         cols = updates.columns
         candidates = updates.withColumn("_existing", F.lit(0))
         if self.exists(table):
             current = self.read(table).select(*cols).withColumn("_existing", F.lit(1))
             candidates = current.unionByName(candidates)
-        merged = latest_per_key(candidates, keys, [*order, "_existing"]).select(*cols)
-        merged = merged.checkpoint(eager=True)
-        self.replace(merged, table)
+        self.replace(latest_per_key(candidates, keys, [*order, "_existing"]).select(*cols), table)
 
     def scratch(self, label: str) -> str:
         """A fresh folder name below the schema's folder for files a job lands."""

@@ -33,20 +33,13 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.parquet(path + "*")
 
 
-def too_few_splits(df: DataFrame) -> bool:
-    """True when a batch scan yields fewer splits than the cluster has task slots
-    (a small table stored as one row group)."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
 def spread_scan(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a batch scan by ``key`` when it has too few splits, so that
-    costly per-row parsing runs in parallel; a later aggregate or dedup on
-    ``key`` reuses this partitioning. Scans over many files pass through as they
-    are."""
-    if not too_few_splits(df):
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+    """Hash-partition a batch scan by ``key`` into as many parts as the session setting
+    ``spark.lakeshape.parsePartitions`` says, so that costly per-row parsing of a table
+    landed as few row groups runs in parallel; a later aggregate or dedup on ``key``
+    reuses this partitioning. Without the setting the scan stays as it is."""
+    parts = df.sparkSession.conf.get("spark.lakeshape.parsePartitions", None)
+    return df.repartition(int(parts), key) if parts else df
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -1,41 +1,39 @@
-"""The bike stream: one source fanned out to the raw readings table and to
-windowed sums, plus a dock-state table kept current.
-
-Every query has its own checkpoint in the shared folder, so a restarted job
-resumes after the last committed micro-batch: the raw table's file sink and the
-batch-keyed window sinks make replayed batches add nothing twice.
-
-Replays of an offset are exact copies, so deduplication keys on ``seq`` within
-the watermark and its state is dropped once the watermark passes. The watermark
-trails the newest arrival by ``lateness`` (15 minutes by default, above the
-10 minutes of disorder the feed is known to have): readings up to that late are
-counted and update their windows; a reading older than the watermark is
-dropped by the stateful steps of both branches.
+"""The bike stream: one source fanned out to the raw readings table and to results
+kept current beside it (windowed sums, the state of each dock).
+
+A micro-batch is parsed once. Readings whose offset table ``bikes`` already has are
+replays and go; the rest are appended to ``bikes``, and each result adds up what they
+alone contribute. No watermark is involved: a reading counts in its window however late
+it arrives. All that a batch writes stands under its batch id, so a batch that runs
+again after a stop replaces its own rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshape.operators.shaping import latest_per_key
 from lakeshape.plans.bikes.jobs import (
-    READING_COLUMNS,
+    PARTITION_SPAN,
     neighbourhood_sums,
     parse_messages,
-    parse_readings,
     valid_readings,
     window_sums,
 )
 from lakeshape.sources.lakehouse import Lakehouse
-from lakeshape.streaming.sinks import LatestRowsSink, with_trigger
+from lakeshape.streaming.sinks import BATCH_COLUMN, MergedTable, with_trigger, write_batch
 
 RAW_TABLE = "bikes"
-STREET_WINDOWS_TABLE = "bikes_by_street"
-DOCK_STATE_TABLE = "bike_docks"
+RAW_DDL = (
+    "seq bigint, arrival_time timestamp, BikepointID string, Street string, Neighbourhood string, "
+    "Latitude double, Longitude double, No_Bikes bigint, No_Empty_Docks bigint, batch_id bigint"
+)
 DOCK_STATE_COLUMNS = ["BikepointID", "seq", "arrival_time", "Street", "Neighbourhood", "No_Bikes", "No_Empty_Docks"]
 WINDOW_COLUMNS = ["Street", "SUM_No_Bikes", "Window_End_Time"]
 
@@ -43,112 +41,115 @@ WINDOW_COLUMNS = ["Street", "SUM_No_Bikes", "Window_End_Time"]
 @dataclass
 class StreamSettings:
     checkpoints: str  # folder in the shared storage for this job's checkpoints
-    lateness: str = "15 minutes"
     available_now: bool = True
     interval: str | None = None
-    # Hash-partition messages by seq before parsing: for sources with fewer
-    # partitions than the cluster has task slots. The dedup on seq reuses it.
-    spread: bool = False
-
-
-def deduplicated_readings(messages: DataFrame, lateness: str, spread: bool = False) -> DataFrame:
-    """Typed readings, each offset once, from a stream of broker messages.
-
-    Bodies are parsed before the dedup, so its state holds typed fields, not
-    text. Replays are exact copies with the same arrival time, so dedup on seq
-    within the watermark drops them all; the state for an offset is evicted once
-    the watermark passes it."""
-    if spread:
-        messages = messages.repartition("seq")
-    parsed = parse_messages(messages).withWatermark("arrival_time", lateness)
-    return valid_readings(parsed.dropDuplicatesWithinWatermark(["seq"]))
-
-
-def start_raw_ingest(readings: DataFrame, lh: Lakehouse, s: StreamSettings, name: str = "bike_raw_ingest") -> StreamingQuery:
-    """Append typed readings to table ``bikes`` (file sink: exactly once)."""
-    writer = (
-        readings.select(*READING_COLUMNS)
-        .writeStream.queryName(name)
-        .format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{s.checkpoints}/{name}")
-        .option("path", lh.path(RAW_TABLE))
+
+
+@dataclass
+class Result:
+    """A table kept beside the raw readings: ``part`` gives what one batch of readings adds to it."""
+
+    table: MergedTable
+    part: Callable[[DataFrame], DataFrame]
+
+
+def _street_sums(lh: Lakehouse, table: str, duration: str, start: str | None = None) -> Result:
+    merged = MergedTable(
+        lh,
+        table,
+        "Street string, SUM_No_Bikes double, Window_End_Time timestamp",
+        ["Street", "Window_End_Time"],
+        "Street, sum(SUM_No_Bikes) AS SUM_No_Bikes, Window_End_Time",
     )
-    return with_trigger(writer, s.available_now, s.interval).toTable(lh.name(RAW_TABLE))
+    return Result(merged, lambda readings: window_sums(readings, "Street", duration, None, start))
 
 
-def start_window_sink(
-    result: DataFrame, sink: LatestRowsSink, s: StreamSettings, name: str
-) -> StreamingQuery:
-    writer = (
-        result.writeStream.queryName(name)
-        .outputMode("update")
-        .option("checkpointLocation", f"{s.checkpoints}/{name}")
-        .foreachBatch(sink.write_batch)
+def street_windows(lh: Lakehouse) -> Result:
+    """Bikes per street in 5-second windows."""
+    return _street_sums(lh, "bikes_by_street", "5 seconds")
+
+
+def street_hours(lh: Lakehouse) -> Result:
+    """Bikes per street in hours that start at a quarter past."""
+    return _street_sums(lh, "bikes_by_street_hour", "1 hour", "15 minutes")
+
+
+def sliding_minutes(windows: DataFrame) -> DataFrame:
+    """Bikes per street in one-minute windows sliding by five seconds, added up from the
+    5-second windows of :func:`street_windows` instead of from every reading twelve times."""
+    start = F.col("Window_End_Time") - F.expr("INTERVAL 5 SECONDS")
+    sums = windows.withColumn("start", start).groupBy("Street", F.window("start", "60 seconds", "5 seconds").alias("w"))
+    return sums.agg(F.sum("SUM_No_Bikes").alias("SUM_No_Bikes")).select(
+        "Street", F.col("w.end").alias("Window_End_Time"), "SUM_No_Bikes"
     )
-    return with_trigger(writer, s.available_now, s.interval).start()
 
 
-def street_window_sink(spark: SparkSession, lh: Lakehouse, table: str = STREET_WINDOWS_TABLE) -> LatestRowsSink:
-    return LatestRowsSink(spark, lh.path(table), ["Street", "Window_End_Time"])
+def neighbourhood_windows(lh: Lakehouse) -> Result:
+    """Bikes, empty docks and readings per neighbourhood in 5-second windows."""
+    merged = MergedTable(
+        lh,
+        "bikes_by_neighbourhood",
+        "Neighbourhood string, Window_End_Time timestamp, bikes bigint, empty_docks bigint, readings bigint",
+        ["Neighbourhood", "Window_End_Time"],
+        "Neighbourhood, Window_End_Time, sum(bikes) AS bikes, sum(empty_docks) AS empty_docks, sum(readings) AS readings",
+    )
+    return Result(merged, neighbourhood_sums)
+
+
+def dock_state(lh: Lakehouse) -> Result:
+    """Each dock's latest reading by (arrival_time, seq); a late reading never replaces a later one."""
+    row = ", ".join(DOCK_STATE_COLUMNS[1:])
+    merged = MergedTable(
+        lh,
+        "bike_docks",
+        "BikepointID string, seq bigint, arrival_time timestamp, Street string, Neighbourhood string, "
+        "No_Bikes bigint, No_Empty_Docks bigint",
+        ["BikepointID"],
+        "BikepointID, "
+        + ", ".join(f"max_by(struct({row}), struct(arrival_time, seq)).{c} AS {c}" for c in DOCK_STATE_COLUMNS[1:]),
+    )
+
+    def latest(readings: DataFrame) -> DataFrame:
+        docks = readings.filter(F.col("BikepointID").isNotNull()).select(*DOCK_STATE_COLUMNS)
+        return latest_per_key(docks, ["BikepointID"], ["arrival_time", "seq"])
+
+    return Result(merged, latest)
+
+
+def _offsets_of(messages: DataFrame) -> Column:
+    """A filter for the span of offsets that ``messages`` has in each broker partition."""
+    spans = messages.groupBy(F.expr(f"seq div {PARTITION_SPAN}")).agg(F.min("seq"), F.max("seq")).collect()
+    return reduce(Column.__or__, [F.col("seq").between(low, high) for _, low, high in spans], F.lit(False))
+
+
+def append_readings(messages: DataFrame, batch_id: int, lh: Lakehouse) -> DataFrame:
+    """Append the readings of a micro-batch that table ``bikes`` does not have yet, and return them.
+
+    Messages are dealt by ranges of ``seq``, which the dedup reuses. Files then hold
+    neighbouring offsets, so the search for replays reads only the files (by their
+    statistics) that reach into the batch's own offsets."""
+    table = lh.name(RAW_TABLE)
+    session = messages.sparkSession
+    if batch_id > 0:
+        known = session.table(table).filter((F.col(BATCH_COLUMN) < batch_id) & _offsets_of(messages))
+        messages = messages.join(known.select("seq"), "seq", "left_anti")
+    parsed = parse_messages(messages.repartitionByRange("seq")).dropDuplicates(["seq"])
+    write_batch(valid_readings(parsed), lh, RAW_TABLE, batch_id)
+    return session.table(table).filter(F.col(BATCH_COLUMN) == batch_id)
 
 
 def start_bike_fanout(
-    spark: SparkSession, messages: DataFrame, lh: Lakehouse, s: StreamSettings, window: str = "5 seconds"
-) -> list[StreamingQuery]:
-    """One message stream, two branches: the raw readings table and the per-street
-    window sums (table ``bikes_by_street``)."""
-    readings = deduplicated_readings(messages, s.lateness, s.spread)
-    raw = start_raw_ingest(readings, lh, s)
-    sums = window_sums(readings, "Street", window)
-    win = start_window_sink(sums, street_window_sink(spark, lh), s, "bike_street_window_sums")
-    return [raw, win]
-
-
-def start_windowed(
-    spark: SparkSession,
-    messages: DataFrame,
-    lh: Lakehouse,
-    s: StreamSettings,
-    table: str,
-    keys: list[str],
-    result_of,
-) -> tuple[StreamingQuery, LatestRowsSink]:
-    """A windowed aggregate of the readings kept in table ``table``."""
-    readings = deduplicated_readings(messages, s.lateness, s.spread)
-    sink = LatestRowsSink(spark, lh.path(table), keys)
-    return start_window_sink(result_of(readings), sink, s, table), sink
-
-
-def neighbourhood_windows(readings: DataFrame) -> DataFrame:
-    return neighbourhood_sums(readings, "5 seconds")
-
-
-def hourly_offset_windows(readings: DataFrame) -> DataFrame:
-    return window_sums(readings, "Street", "1 hour", None, "15 minutes")
-
-
-def sliding_windows(readings: DataFrame) -> DataFrame:
-    return window_sums(readings, "Street", "60 seconds", "5 seconds").select("Street", "Window_End_Time", "SUM_No_Bikes")
-
-
-def start_dock_state(messages: DataFrame, lh: Lakehouse, s: StreamSettings, name: str = "bike_dock_latest") -> StreamingQuery:
-    """Keep table ``bike_docks`` holding each dock's latest reading.
-
-    Each micro-batch is reduced to its latest reading per dock and merged into
-    the table, where a reading replaces the stored one only if it is later by
-    (arrival_time, seq); a late reading never replaces a newer one, and a
-    replayed batch merges to the same table.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        docks = parse_readings(batch).filter(F.col("BikepointID").isNotNull()).select(*DOCK_STATE_COLUMNS)
-        latest = latest_per_key(docks, ["BikepointID"], ["arrival_time", "seq"])
-        lh.merge_latest(latest, DOCK_STATE_TABLE, keys=["BikepointID"], order=["arrival_time", "seq"])
-
-    writer = (
-        messages.writeStream.queryName(name)
-        .option("checkpointLocation", f"{s.checkpoints}/{name}")
-        .foreachBatch(merge)
-    )
+    messages: DataFrame, lh: Lakehouse, s: StreamSettings, results: Sequence[Result] = (), name: str = "bike_stream"
+) -> StreamingQuery:
+    """Append the readings of ``messages`` to table ``bikes`` and keep ``results`` current.
+
+    The results belong to the stream's checkpoint: one that joins later counts from there on."""
+    lh.create_if_absent(RAW_TABLE, RAW_DDL, partitioned_by=BATCH_COLUMN)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        readings = append_readings(batch, batch_id, lh)
+        for result in results:
+            result.table.write(result.part(readings), batch_id)
+
+    writer = messages.writeStream.queryName(name).option("checkpointLocation", f"{s.checkpoints}/{name}").foreachBatch(write)
     return with_trigger(writer, s.available_now, s.interval).start()

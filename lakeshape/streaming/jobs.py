@@ -5,6 +5,8 @@ queries run continuously."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from lakeshape.plans.bikes.jobs import READING_COLUMNS
 from lakeshape.plans.common import job_lakehouse
 from lakeshape.plans.orders import jobs as orders
 from lakeshape.sources.lakehouse import Lakehouse
-from lakeshape.sources.tables import read_table, stream_table, too_few_splits
+from lakeshape.sources.tables import stream_table
 from lakeshape.streaming import bikes
 from lakeshape.streaming import orders as order_streams
 from lakeshape.streaming.relay import read_relayed, start_relay
@@ -23,80 +25,43 @@ def _bike_messages(spark: SparkSession, base: str) -> DataFrame:
     return stream_table(spark, base, "bike_feed")
 
 
-def _settings(spark: SparkSession, base: str, lh: Lakehouse) -> bikes.StreamSettings:
-    """Checkpoints below the job's folder; spread the messages before parsing when
-    the landed feed has too few splits to parse in parallel."""
-    spread = too_few_splits(read_table(spark, base, "bike_feed"))
-    return bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints", spread=spread)
-
-
-def bike_stream_fanout(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> Lakehouse:
-    """Run the bike fan-out (raw table and street windows) until caught up."""
-    lh = lakehouse or job_lakehouse(spark, "bike_stream")
-    await_all(bikes.start_bike_fanout(spark, _bike_messages(spark, base), lh, _settings(spark, base, lh)))
-    return lh
+def _run_fanout(spark: SparkSession, base: str, job: str, *results: Callable[[Lakehouse], bikes.Result]) -> list[DataFrame]:
+    """Run the bike stream until caught up: the raw readings, then each of ``results``."""
+    lh = job_lakehouse(spark, job)
+    kept = [result(lh) for result in results]
+    settings = bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints")
+    await_all([bikes.start_bike_fanout(_bike_messages(spark, base), lh, settings, kept)])
+    return [lh.read(bikes.RAW_TABLE).select(*READING_COLUMNS), *(k.table.read() for k in kept)]
 
 
 def bike_raw_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Typed readings appended to table ``bikes`` by the streaming ingest."""
-    lh = bike_stream_fanout(spark, base)
-    return lh.read(bikes.RAW_TABLE).select(*READING_COLUMNS)
+    """Typed readings appended to table ``bikes`` by the stream, with the street windows beside them."""
+    return _run_fanout(spark, base, "bike_raw_ingest", bikes.street_windows)[0]
 
 
 def bike_street_window_sums(spark: SparkSession, base: str) -> DataFrame:
-    """Per-street 5-second window sums written by the fan-out's second branch."""
-    lh = bike_stream_fanout(spark, base)
-    return bikes.street_window_sink(spark, lh).read(bikes.WINDOW_COLUMNS)
-
-
-def _windowed(spark: SparkSession, base: str, table: str, keys: list[str], result_of, columns: list[str]) -> DataFrame:
-    lh = job_lakehouse(spark, table)
-    query, sink = bikes.start_windowed(spark, _bike_messages(spark, base), lh, _settings(spark, base, lh), table, keys, result_of)
-    await_all([query])
-    return sink.read(columns)
+    """Per-street 5-second window sums: ``bikes_by_street``, the fan-out's second branch."""
+    return _run_fanout(spark, base, "bike_street_window_sums", bikes.street_windows)[1]
 
 
 def bike_neighbourhood_window_sums(spark: SparkSession, base: str) -> DataFrame:
     """Bikes, empty docks and readings per neighbourhood in 5-second windows, from the stream."""
-    return _windowed(
-        spark,
-        base,
-        "bike_neighbourhood_window_sums",
-        ["Neighbourhood", "Window_End_Time"],
-        bikes.neighbourhood_windows,
-        ["Neighbourhood", "Window_End_Time", "bikes", "empty_docks", "readings"],
-    )
+    return _run_fanout(spark, base, "bike_neighbourhood_window_sums", bikes.neighbourhood_windows)[1]
 
 
 def bike_street_hourly_offset(spark: SparkSession, base: str) -> DataFrame:
     """Bikes per street in one-hour windows starting a quarter past, from the stream."""
-    return _windowed(
-        spark,
-        base,
-        "bike_street_hourly_offset",
-        ["Street", "Window_End_Time"],
-        bikes.hourly_offset_windows,
-        ["Street", "SUM_No_Bikes", "Window_End_Time"],
-    )
+    return _run_fanout(spark, base, "bike_street_hourly_offset", bikes.street_hours)[1]
 
 
 def bike_street_sliding_sums(spark: SparkSession, base: str) -> DataFrame:
     """Bikes per street in one-minute windows sliding every five seconds, from the stream."""
-    return _windowed(
-        spark,
-        base,
-        "bike_street_sliding_sums",
-        ["Street", "Window_End_Time"],
-        bikes.sliding_windows,
-        ["Street", "Window_End_Time", "SUM_No_Bikes"],
-    )
+    return bikes.sliding_minutes(_run_fanout(spark, base, "bike_street_sliding_sums", bikes.street_windows)[1])
 
 
 def bike_dock_latest(spark: SparkSession, base: str) -> DataFrame:
     """Latest reading per dock, from the dock-state table the stream keeps current."""
-    lh = job_lakehouse(spark, "bike_dock_latest")
-    await_all([bikes.start_dock_state(_bike_messages(spark, base), lh, _settings(spark, base, lh))])
-    return lh.read(bikes.DOCK_STATE_TABLE).select(*bikes.DOCK_STATE_COLUMNS)
+    return _run_fanout(spark, base, "bike_dock_latest", bikes.dock_state)[1]
 
 
 def event_relay(spark: SparkSession, base: str) -> DataFrame:

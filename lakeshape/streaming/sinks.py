@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakeshape.operators.shaping import latest_per_key
+from lakeshape.sources.lakehouse import Lakehouse
 
 BATCH_COLUMN = "batch_id"
-UPTO_COLUMN = "upto_batch"
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str | None = None) -> DataStreamWriter:
@@ -33,62 +31,54 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {exc}")
 
 
-class LatestRowsSink:
-    """A keyed result table fed by update-mode micro-batches.
+def write_batch(rows: DataFrame, lh: Lakehouse, table: str, batch_id: int) -> None:
+    """Make ``rows`` the partition ``batch_id`` of ``table``. A batch that runs again after a
+    failure replaces what its earlier attempt left, so it adds nothing twice."""
+    writer = rows.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(lh.path(table))
+    session = rows.sparkSession
+    session.sql(f"ALTER TABLE {lh.name(table)} ADD IF NOT EXISTS PARTITION ({BATCH_COLUMN} = {batch_id})")
+    session.catalog.refreshTable(lh.name(table))
 
-    Each micro-batch's updated rows are written to their own ``batch_id=<n>``
-    folder with overwrite, so a batch replayed after a restart replaces its own
-    earlier attempt instead of adding rows. Readers keep, per key, the row of the
-    latest batch: the current value of every window or key.
 
-    :meth:`compact` writes the current rows as a snapshot tagged with the last
-    batch it covers; readers then take the newest snapshot plus only the batch
-    folders after it (a partition filter, so older folders are not listed or
-    read), which keeps reads flat however long the stream runs.
+class MergedTable:
+    """A keyed result that micro-batches add to, however late their rows are.
+
+    Each micro-batch writes what it alone gives (partial sums, its latest row per key) to
+    table ``<name>_parts``. The view ``<name>`` merges the parts into one row per key, so
+    SQL and DataFrame readers always see the current result, and no state has to be
+    held back or dropped in between.
+
+    ``merge`` is the select list and ``keys`` the grouping columns of that view. Merged
+    rows have the columns of partial rows, so :meth:`compact` can write them back as one part.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-
-    @property
-    def batches_path(self) -> str:
-        return f"{self.path}/batches"
-
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.path}/snapshots"
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.batches_path}/{BATCH_COLUMN}={batch_id}")
-
-    def _latest_snapshot(self) -> tuple[int, DataFrame] | None:
-        try:
-            snaps = self.spark.read.parquet(self.snapshots_path)
-        except AnalysisException:
-            return None
-        upto = snaps.agg(F.max(UPTO_COLUMN)).first()[0]
-        if upto is None:
-            return None
-        return upto, snaps.filter(F.col(UPTO_COLUMN) == upto).drop(UPTO_COLUMN)
-
-    def read(self, columns: Sequence[str]) -> DataFrame:
-        batches = self.spark.read.parquet(self.batches_path)
-        snapshot = self._latest_snapshot()
-        if snapshot is not None:
-            upto, rows = snapshot
-            batches = batches.filter(F.col(BATCH_COLUMN) > upto)
-            batches = rows.withColumn(BATCH_COLUMN, F.lit(upto).cast(batches.schema[BATCH_COLUMN].dataType)).unionByName(
-                batches, allowMissingColumns=True
-            )
-        return latest_per_key(batches, self.keys, [BATCH_COLUMN]).select(*columns)
+    def __init__(self, lh: Lakehouse, name: str, columns: str, keys: Sequence[str], merge: str) -> None:
+        self.lh, self.name, self.keys, self.merge = lh, name, keys, merge
+        self.parts = f"{name}_parts"
+        lh.create_if_absent(self.parts, f"{columns}, {BATCH_COLUMN} bigint", partitioned_by=BATCH_COLUMN)
+        if not lh.exists(name):
+            self._show(-1)
+
+    def _show(self, compacted: int) -> None:
+        """Let the view read the compacted part up to batch ``compacted``, and all batches after it."""
+        self.lh.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.lh.name(self.name)} AS SELECT {self.merge} FROM {self.lh.name(self.parts)} "
+            f"WHERE {BATCH_COLUMN} = {-1 - compacted} AND {compacted} >= 0 OR {BATCH_COLUMN} > {compacted} "
+            f"GROUP BY {', '.join(self.keys)}"
+        )
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, self.lh, self.parts, batch_id)
+
+    def read(self) -> DataFrame:
+        self.lh.spark.catalog.refreshTable(self.lh.name(self.parts))
+        return self.lh.read(self.name)
 
     def compact(self) -> None:
-        """Write the current rows as a new snapshot covering every batch so far."""
-        batches = self.spark.read.parquet(self.batches_path)
-        upto = batches.agg(F.max(BATCH_COLUMN)).first()[0]
-        if upto is None:
-            return
-        current = self.read([c for c in batches.columns if c != BATCH_COLUMN])
-        current.write.mode("overwrite").parquet(f"{self.snapshots_path}/{UPTO_COLUMN}={upto}")
+        """Merge all batches so far into one part, so that reads stay short however long the
+        stream runs. Earlier parts are read no more and can be dropped on a schedule."""
+        last = self.lh.read(self.parts).agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is not None and last >= 0:
+            write_batch(self.read(), self.lh, self.parts, -1 - last)
+            self._show(last)

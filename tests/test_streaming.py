@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshape.plans.bikes.jobs import parse_readings, window_sums
 from lakeshape.plans.common import job_lakehouse
@@ -46,38 +45,80 @@ def _source(spark, folder):
     return spark.readStream.schema(SCHEMA).parquet(os.path.join(folder, "*"))
 
 
+def _run(spark, lh, folder, *results):
+    settings = bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints")
+    await_all([bikes.start_bike_fanout(_source(spark, folder), lh, settings, results)])
+
+
+def _sums(df):
+    return {(r.Street, r.Window_End_Time): r.SUM_No_Bikes for r in df.collect()}
+
+
 def test_fanout_counts_late_rows_once_across_restart(spark, landing):
     lh, folder, land = landing
-    settings = bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints")
+    windows = bikes.street_windows(lh)
     land(RUN1, "run1")
-    await_all(bikes.start_bike_fanout(spark, _source(spark, folder), lh, settings))
+    _run(spark, lh, folder, windows)
     land(RUN2, "run2")
-    await_all(bikes.start_bike_fanout(spark, _source(spark, folder), lh, settings))
-    raw = lh.read(bikes.RAW_TABLE)
-    assert sorted(r.seq for r in raw.collect()) == [1, 2, 3, 4, 6, 7, 8]
-    got = {(r.Street, r.Window_End_Time.second, r.Window_End_Time.minute): r.SUM_No_Bikes
-           for r in bikes.street_window_sink(spark, lh).read(bikes.WINDOW_COLUMNS).collect()}
-    batch = window_sums(parse_readings(spark.createDataFrame(RUN1 + RUN2, SCHEMA).dropDuplicates(["seq"])), "Street", "5 seconds")
-    want = {(r.Street, r.Window_End_Time.second, r.Window_End_Time.minute): r.SUM_No_Bikes for r in batch.collect()}
-    assert got == want
-    assert got[("Test Street", 5, 0)] == 107.0  # seconds 1, 4 and the late second 2
-    assert got[("Test Street", 10, 0)] == 10.0  # the replayed seq 3 counts once
+    _run(spark, lh, folder, windows)
+    assert sorted(r.seq for r in lh.read(bikes.RAW_TABLE).collect()) == [1, 2, 3, 4, 6, 7, 8]
+    got = _sums(windows.table.read())
+    once = parse_readings(spark.createDataFrame(RUN1 + RUN2, SCHEMA).dropDuplicates(["seq"]))
+    assert got == _sums(window_sums(once, "Street", "5 seconds"))
+    start = T0.replace(tzinfo=None)
+    assert got[("Test Street", start + dt.timedelta(seconds=5))] == 107.0  # seconds 1, 4 and the late second 2
+    assert got[("Test Street", start + dt.timedelta(seconds=10))] == 10.0  # the replayed seq 3 counts once
     # a third start with no new input changes nothing
-    await_all(bikes.start_bike_fanout(spark, _source(spark, folder), lh, settings))
+    _run(spark, lh, folder, windows)
     assert lh.read(bikes.RAW_TABLE).count() == 7
+    # SQL users see one row per street and window by the table's name
+    assert _sums(spark.sql(f"SELECT * FROM {lh.name('bikes_by_street')}")) == got
+
+
+def test_reading_hours_late_counts_in_every_result(spark, landing):
+    lh, folder, land = landing
+    results = [bikes.street_windows(lh), bikes.street_hours(lh), bikes.neighbourhood_windows(lh), bikes.dock_state(lh)]
+    land([message(1, 6 * 3600, 5)], "run1")
+    _run(spark, lh, folder, *results)
+    land([message(2, 2, 7), message(3, 3, None, street=None)], "run2")
+    _run(spark, lh, folder, *results)
+    streets, hours, areas, docks = (r.table.read() for r in results)
+    start = T0.replace(tzinfo=None)
+    assert lh.read(bikes.RAW_TABLE).count() == 3
+    assert _sums(streets) == {
+        ("Test Street", start + dt.timedelta(seconds=5)): 7.0,
+        (None, start + dt.timedelta(seconds=5)): None,
+        ("Test Street", start + dt.timedelta(hours=6, seconds=5)): 5.0,
+    }
+    assert _sums(hours)[("Test Street", start + dt.timedelta(minutes=15))] == 7.0
+    assert sorted((r.bikes, r.readings) for r in areas.collect()) == [(5, 1), (7, 2)]
+    assert _sums(bikes.sliding_minutes(streets))[("Test Street", start + dt.timedelta(seconds=60))] == 7.0
+    assert [(r.seq, r.No_Bikes) for r in docks.collect()] == [(1, 5)]
+
+
+def test_batch_that_runs_again_replaces_its_rows(spark, landing):
+    lh, _, _ = landing
+    windows = bikes.street_windows(lh)
+    lh.create_if_absent(bikes.RAW_TABLE, bikes.RAW_DDL, partitioned_by="batch_id")
+    for batch_id, rows in [(0, RUN1), (1, RUN2), (1, RUN2)]:
+        readings = bikes.append_readings(spark.createDataFrame(rows, SCHEMA), batch_id, lh)
+        windows.table.write(windows.part(readings), batch_id)
+    assert sorted(r.seq for r in lh.read(bikes.RAW_TABLE).collect()) == [1, 2, 3, 4, 6, 7, 8]
+    assert sum(_sums(windows.table.read()).values()) == 126.0
 
 
 def test_dock_state_ignores_older_reading(spark, landing):
     lh, folder, land = landing
-    settings = bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints")
+    docks = bikes.dock_state(lh)
     land(RUN1, "run1")
-    await_all([bikes.start_dock_state(_source(spark, folder), lh, settings)])
-    first = {r.BikepointID: (r.seq, r.No_Bikes) for r in lh.read(bikes.DOCK_STATE_TABLE).collect()}
-    assert first == {"BP-1": (4, 1)}
+    _run(spark, lh, folder, docks)
+    assert {r.BikepointID: (r.seq, r.No_Bikes) for r in docks.table.read().collect()} == {"BP-1": (4, 1)}
     land(RUN2, "run2")
-    await_all([bikes.start_dock_state(_source(spark, folder), lh, settings)])
-    state = {r.BikepointID: (r.seq, r.No_Bikes) for r in lh.read(bikes.DOCK_STATE_TABLE).collect()}
-    assert state == {"BP-1": (7, 1), "BP-2": (8, 7)}
+    _run(spark, lh, folder, docks)
+    want = {"BP-1": (7, 1), "BP-2": (8, 7)}
+    assert {r.BikepointID: (r.seq, r.No_Bikes) for r in docks.table.read().collect()} == want
+    docks.table.compact()
+    assert {r.BikepointID: (r.seq, r.No_Bikes) for r in docks.table.read().collect()} == want
 
 
 def test_relay_restart_neither_loses_nor_repeats(spark, landing):
@@ -92,38 +133,32 @@ def test_relay_restart_neither_loses_nor_repeats(spark, landing):
     assert got == sorted(b for _, _, b in RUN1 + RUN2)
 
 
-def test_windowed_sinks_offset_and_sliding(spark, landing):
+def test_offset_and_sliding_windows(spark, landing):
     lh, folder, land = landing
-    settings = bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints")
+    hours, windows = bikes.street_hours(lh), bikes.street_windows(lh)
     land(RUN1 + RUN2, "all")
-    q, sink = bikes.start_windowed(spark, _source(spark, folder), lh, settings, "hourly", ["Street", "Window_End_Time"], bikes.hourly_offset_windows)
-    await_all([q])
-    rows = sink.read(["Street", "SUM_No_Bikes", "Window_End_Time"]).collect()
-    assert [(r.SUM_No_Bikes, r.Window_End_Time) for r in rows if r.Street == "Test Street"] == [
-        (126.0, dt.datetime(2026, 3, 2, 8, 15))
-    ]
-    q, sink = bikes.start_windowed(spark, _source(spark, folder), lh, settings, "sliding", ["Street", "Window_End_Time"], bikes.sliding_windows)
-    await_all([q])
-    rows = sink.read(["Street", "Window_End_Time", "SUM_No_Bikes"]).filter(F.col("Street") == "Test Street").collect()
-    by_end = {r.Window_End_Time: r.SUM_No_Bikes for r in rows}
+    _run(spark, lh, folder, hours, windows)
+    assert _sums(hours.table.read()) == {("Test Street", dt.datetime(2026, 3, 2, 8, 15)): 126.0}
+    sliding = _sums(bikes.sliding_minutes(windows.table.read()))
+    by_end = {end: total for (_, end), total in sliding.items()}
     assert by_end[T0.replace(tzinfo=None) + dt.timedelta(seconds=5)] == 107.0
     assert by_end[T0.replace(tzinfo=None) + dt.timedelta(seconds=60)] == 126.0  # every reading in [0, 60)
     assert len(by_end) == 23  # window ends every 5 s from second 5 to second 115
 
 
-def test_window_sink_compaction_keeps_results(spark, landing):
+def test_compaction_keeps_results(spark, landing):
     lh, folder, land = landing
-    settings = bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints")
+    windows = bikes.street_windows(lh)
     land(RUN1, "run1")
-    await_all(bikes.start_bike_fanout(spark, _source(spark, folder), lh, settings))
-    sink = bikes.street_window_sink(spark, lh)
-    before = sorted(tuple(r) for r in sink.read(bikes.WINDOW_COLUMNS).collect())
-    sink.compact()
-    assert sorted(tuple(r) for r in sink.read(bikes.WINDOW_COLUMNS).collect()) == before
+    _run(spark, lh, folder, windows)
+    before = _sums(windows.table.read())
+    windows.table.compact()
+    assert _sums(windows.table.read()) == before
     land(RUN2, "run2")
-    await_all(bikes.start_bike_fanout(spark, _source(spark, folder), lh, settings))
-    after = {(r.Street, r.Window_End_Time): r.SUM_No_Bikes for r in sink.read(bikes.WINDOW_COLUMNS).collect()}
-    batch = window_sums(parse_readings(spark.createDataFrame(RUN1 + RUN2, SCHEMA).dropDuplicates(["seq"])), "Street", "5 seconds")
-    assert after == {(r.Street, r.Window_End_Time): r.SUM_No_Bikes for r in batch.collect()}
-    sink.compact()
-    assert {(r.Street, r.Window_End_Time): r.SUM_No_Bikes for r in sink.read(bikes.WINDOW_COLUMNS).collect()} == after
+    _run(spark, lh, folder, windows)
+    once = parse_readings(spark.createDataFrame(RUN1 + RUN2, SCHEMA).dropDuplicates(["seq"]))
+    want = _sums(window_sums(once, "Street", "5 seconds"))
+    assert _sums(windows.table.read()) == want
+    for _ in range(2):
+        windows.table.compact()
+        assert _sums(windows.table.read()) == want
