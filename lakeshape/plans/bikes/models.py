@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.plans.bikes.jobs import readings, utc_hour
+from lakeshape.session import materialize, run_dir
 
 
 def dock_locations(spark: SparkSession, base: str) -> DataFrame:
@@ -26,8 +26,8 @@ def bike_dock_location_clusters(spark: SparkSession, base: str, zones: int = 8,
     """Group docks into ``zones`` service zones by position with k-means
     (k-means|| initialisation, distributed Lloyd iterations in MLlib). Each dock
     gets its zone and the zone's centre."""
-    # One row per dock, read by every k-means pass: keep it in executor memory.
-    docks = dock_locations(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per dock, read by every k-means pass.
+    docks = materialize(dock_locations(spark, base), run_dir(spark, "bike_dock_location_clusters"))
     features = VectorAssembler(inputCols=["Latitude", "Longitude"], outputCol="features").transform(docks)
     model = KMeans(k=zones, seed=seed, featuresCol="features", predictionCol="zone", maxIter=30).fit(features)
     centers = spark.createDataFrame(

@@ -6,8 +6,8 @@ joins twice, and repeated fact rows each count.
 
 Plan shape, chosen for very large fact tables:
 
-* the date dimension is a calendar (one row per day): it is broadcast, behind a
-  check of its estimated size, so the date join costs no shuffle;
+* the date dimension is a calendar (one row per day), which the planner broadcasts
+  within the session's limit, so the date join costs no shuffle;
 * facts are summed per (customer or product, month) *before* the customer or
   product join. The partial aggregate runs map-side, so a customer holding a
   large share of all lines arrives at the join as one row per month instead of
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.functions.sketches import approx_distinct
-from lakeshape.sources.tables import broadcast_if_small, read_table
+from lakeshape.sources.tables import read_table
 
 REVENUE = "decimal(28,0)"
 FLAGSHIP_VIEW = "SalesRevenueByPeriodAndRegion"
@@ -39,10 +39,8 @@ class Star:
         self.product = read_table(spark, base, "dim_product")
 
     def calendar(self, *cols: str) -> DataFrame:
-        """Date dimension columns for the date join, broadcast when the plan's size
-        estimate is within the broadcast bound (a calendar has one row per day, a
-        few thousand rows for any realistic span)."""
-        return broadcast_if_small(self.date.select("DateKey", *cols))
+        """Date dimension columns for the date join."""
+        return self.date.select("DateKey", *cols)
 
 
 def _dated(star: Star, *date_cols: str, fact_cols: tuple[str, ...] = ("SalesTotal",)) -> DataFrame:
@@ -240,37 +238,25 @@ def _key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def facts_with_matches(star: Star, fact_cols: list[str]) -> DataFrame:
-    """Fact rows with the number of date rows and customer rows each one matches
-    (0 when none). The dimensions are first reduced to one row per key, so the
-    fact side never multiplies."""
-    dates = broadcast_if_small(_key_counts(star.date, "DateKey", "date_rows"))
-    custs = _key_counts(star.customer, "CustomerKey", "customer_rows")
-    return (
-        star.fact.select(*fact_cols)
-        .join(dates, F.col("SalesOrderDateKey") == F.col("DateKey"), "left")
-        .drop("DateKey")
-        .join(custs, "CustomerKey", "left")
-        .withColumns(
-            {
-                "date_rows": F.coalesce("date_rows", F.lit(0)),
-                "customer_rows": F.coalesce("customer_rows", F.lit(0)),
-            }
-        )
-    )
-
-
 FACT_COLUMNS = ["SalesOrderKey", "SalesOrderDateKey", "ProductKey", "CustomerKey", "Quantity", "SalesTotal"]
 
 
 def sales_orphan_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Fact rows the star join drops, flagged by the dimension they miss."""
+    """Fact rows the star join drops, flagged by the dimension they miss.
+
+    Anti joins against the dimensions as they stand let Spark split a customer that
+    holds a large share of all facts."""
     star = Star(spark, base)
-    m = facts_with_matches(star, FACT_COLUMNS)
-    return (
-        m.withColumns({"missing_date": F.col("date_rows") == 0, "missing_customer": F.col("customer_rows") == 0})
-        .filter(F.col("missing_date") | F.col("missing_customer"))
-        .select(*FACT_COLUMNS, "missing_date", "missing_customer")
+    fact = star.fact.select(*FACT_COLUMNS)
+    dates = star.date.select(F.col("DateKey").alias("SalesOrderDateKey"))
+    customers = star.customer.select("CustomerKey")
+    known_dates = dates.distinct().withColumn("dated", F.lit(True))
+    no_customer = fact.join(customers, "CustomerKey", "left_anti").join(known_dates, "SalesOrderDateKey", "left")
+    only_no_date = fact.join(dates, "SalesOrderDateKey", "left_anti").join(customers, "CustomerKey", "left_semi")
+    return no_customer.select(
+        *FACT_COLUMNS, F.col("dated").isNull().alias("missing_date"), F.lit(True).alias("missing_customer")
+    ).unionByName(
+        only_no_date.select(*FACT_COLUMNS, F.lit(True).alias("missing_date"), F.lit(False).alias("missing_customer"))
     )
 
 
@@ -282,7 +268,7 @@ def sales_revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     with the dimension key counts see one row per pair instead of every line."""
     star = Star(spark, base)
     pairs = star.fact.groupBy("SalesOrderDateKey", "CustomerKey").agg(F.sum("SalesTotal").alias("total"))
-    dates = broadcast_if_small(_key_counts(star.date, "DateKey", "date_rows"))
+    dates = _key_counts(star.date, "DateKey", "date_rows")
     custs = _key_counts(star.customer, "CustomerKey", "customer_rows")
     m = (
         pairs.join(dates, F.col("SalesOrderDateKey") == F.col("DateKey"), "left")
@@ -313,9 +299,7 @@ def sales_revenue_conformed(spark: SparkSession, base: str) -> DataFrame:
     customer row per key (region trimmed; disagreeing rows resolve to the smallest
     non-NULL value), so duplicates no longer multiply revenue."""
     star = Star(spark, base)
-    dates = broadcast_if_small(
-        star.date.groupBy("DateKey").agg(F.max("Year").alias("Year"), F.max("Month").alias("Month"), F.max("MonthName").alias("MonthName"))
-    )
+    dates = star.date.groupBy("DateKey").agg(F.max("Year").alias("Year"), F.max("Month").alias("Month"), F.max("MonthName").alias("MonthName"))
     custs = star.customer.groupBy("CustomerKey").agg(F.min(F.trim("CountryRegion")).alias("SalesRegion"))
     per_customer = (
         star.fact.select("SalesOrderDateKey", "CustomerKey", "SalesTotal")
@@ -335,23 +319,18 @@ def sales_stratified_sample(spark: SparkSession, base: str, fraction: float = 0.
     independently with probability ``fraction``, which samples each region at the
     same rate however large or small it is.
 
-    The draw is a hash of the seed and the identity of the joined row (fact row,
-    date row, customer row), so the same input gives the same sample whatever the
-    partitioning after the joins. No group is collected and no row cap is applied.
+    The draw is a hash of the seed, the row's values and, for rows that are equal, their
+    running number, so the same rows give the same sample however they are stored.
     """
     star = Star(spark, base)
-    fact = star.fact.select(
-        "SalesOrderKey", "SalesOrderDateKey", "ProductKey", "CustomerKey", "SalesTotal"
-    ).withColumn("_f", F.monotonically_increasing_id())
-    dates = star.calendar("Year", "Month").withColumn("_d", F.monotonically_increasing_id())
-    custs = star.customer.select("CustomerKey", F.col("CountryRegion").alias("SalesRegion")).withColumn(
-        "_c", F.monotonically_increasing_id()
-    )
-    joined = fact.join(dates, F.col("SalesOrderDateKey") == F.col("DateKey")).join(custs, "CustomerKey")
-    u = F.xxhash64(F.lit(seed), "_f", "_d", "_c").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-    return joined.filter(u < fraction).select(
-        "SalesOrderKey", "ProductKey", "CustomerKey", "Year", "Month", "SalesRegion", "SalesTotal"
-    )
+    columns = ["SalesOrderKey", "ProductKey", "CustomerKey", "Year", "Month", "SalesRegion", "SalesTotal"]
+    fact = star.fact.select("SalesOrderKey", "SalesOrderDateKey", "ProductKey", "CustomerKey", "SalesTotal")
+    custs = star.customer.select("CustomerKey", F.col("CountryRegion").alias("SalesRegion"))
+    joined = fact.join(star.calendar("Year", "Month"), F.col("SalesOrderDateKey") == F.col("DateKey")).join(custs, "CustomerKey")
+    equal = joined.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = equal.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), "n")).alias("number"))
+    u = F.xxhash64(F.lit(seed), *columns, "number").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    return rows.filter(u < fraction).select(*columns)
 
 
 def customer_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark import StorageLevel
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.plans.stores.jobs import latest_stores, parse_store_lines, store_lines
+from lakeshape.session import materialize, run_dir
 
 NUMERIC = ["AnnualSales", "AnnualRevenue", "NumberEmployees", "YearOpenedNum"]
 CATEGORICAL = ["BusinessType", "Specialty", "Internet", "Brands"]
+TEXT_WIDTH = 256
 
 
 def _features(stores: DataFrame) -> DataFrame:
@@ -22,39 +23,38 @@ def _features(stores: DataFrame) -> DataFrame:
 
 
 def _pipeline(seed: int) -> Pipeline:
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    label = StringIndexer(inputCol="StoreSize", outputCol="label")
-    stages += [
-        label,
-        VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features"),
-        DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=6, maxBins=64, seed=seed),
-    ]
-    return Pipeline(stages=stages)
-
-
-def store_size_classifier(spark: SparkSession, base: str, seed: int = 42, holdout: float = 0.2) -> DataFrame:
-    """Size band predicted for every current store whose square footage is
-    missing or outside all bands, from a decision tree trained on the stores that
-    have a band. ``holdout_accuracy`` is measured on a held-out share of the
-    labelled stores before the final model is fitted on all of them."""
-    # One row per store, scanned by every fitting pass of the tree: keep it in
-    # executor memory (spilling to disk) instead of re-parsing the file each pass.
-    stores = _features(latest_stores(parse_store_lines(store_lines(spark, base)))).persist(StorageLevel.MEMORY_AND_DISK)
+    """Text fields are hashed to a fixed width, so they may take any number of values."""
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="StoreSize", outputCol="label"),
+            FeatureHasher(inputCols=CATEGORICAL, outputCol="text", numFeatures=TEXT_WIDTH),
+            VectorAssembler(inputCols=[*NUMERIC, "text"], outputCol="features"),
+            DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=6, seed=seed),
+        ]
+    )
+
+
+def predict_sizes(stores: DataFrame, seed: int = 42, holdout: float = 0.2) -> DataFrame:
+    """Size band for every store without one, from a decision tree trained on the stores that
+    have one. ``holdout_accuracy`` is measured on a held-out share of those before the final
+    tree is fitted on all of them."""
+    stores = _features(stores)
     labelled = stores.filter(F.col("StoreSize").isNotNull())
     train, test = labelled.randomSplit([1 - holdout, holdout], seed)
-    trial = _pipeline(seed).fit(train)
-    scored = trial.transform(test)
+    scored = _pipeline(seed).fit(train).transform(test)
     accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     model = _pipeline(seed).fit(labelled)
-    labels = model.stages[len(CATEGORICAL)].labelsArray[0]
-    unknown = stores.filter(F.col("StoreSize").isNull())
-    predicted = IndexToString(inputCol="prediction", outputCol="predicted_size", labels=labels).transform(
-        model.transform(unknown.withColumn("StoreSize", F.lit(labels[0])))
+    labels = model.stages[0].labelsArray[0]
+    unknown = stores.filter(F.col("StoreSize").isNull()).withColumn("StoreSize", F.lit(labels[0]))
+    named = IndexToString(inputCol="prediction", outputCol="predicted_size", labels=labels)
+    return named.transform(model.transform(unknown)).select(
+        "BusinessEntityID", "SquareFeet", "predicted_size", F.lit(accuracy).cast("double").alias("holdout_accuracy")
     )
-    out = predicted.select(
-        "BusinessEntityID",
-        "SquareFeet",
-        "predicted_size",
-        F.lit(accuracy).cast("double").alias("holdout_accuracy"),
-    )
-    return out
+
+
+def store_size_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Size band predicted for every current store whose square footage is missing or
+    outside all bands."""
+    # Every pass of the fit reads the stores again: write them once instead of parsing the file each time.
+    stores = latest_stores(parse_store_lines(store_lines(spark, base)))
+    return predict_sizes(materialize(stores, run_dir(spark, "store_size_classifier")))

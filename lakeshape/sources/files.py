@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A separator that never occurs in text, so the CSV reader writes each line whole.
-_NO_SEPARATOR = "\u0001"
-# U+0000 switches quoting off in the CSV writer.
-_NO_QUOTE = "\u0000"
-
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated file with a header; every column is text, names and values keep
@@ -43,14 +38,6 @@ def read_delimited_lines(
 def write_delimited_lines(df: DataFrame, path: str, encoding: str = "UTF-16LE", line_sep: str = "\r\n") -> None:
     """Write the ``line`` column of ``df`` as text in ``encoding``, one line per row,
     with no quoting: the inverse of :func:`read_delimited_lines`."""
-    (
-        df.select("line")
-        .write.mode("overwrite")
-        .option("encoding", encoding)
-        .option("lineSep", line_sep)
-        .option("sep", _NO_SEPARATOR)
-        .option("quote", _NO_QUOTE)
-        .option("escapeQuotes", "false")
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    # The text writer encodes the separator but writes the line's bytes as they are.
+    encoded = df.select(F.encode("line", encoding).cast("string").alias("value"))
+    encoded.write.mode("overwrite").option("encoding", encoding).option("lineSep", line_sep).text(path)

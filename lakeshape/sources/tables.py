@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(base: str, name: str) -> str:
@@ -40,17 +39,3 @@ def spread_scan(df: DataFrame, key: str) -> DataFrame:
     reuses this partitioning. Without the setting the scan stays as it is."""
     parts = df.sparkSession.conf.get("spark.lakeshape.parsePartitions", None)
     return df.repartition(int(parts), key) if parts else df
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes and column widths;
-    no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
-    """Mark ``df`` for broadcast when its estimated size is at most ``max_bytes``;
-    otherwise leave the join strategy to the planner (a shuffled join, with
-    AQE re-deciding from the real size at run time)."""
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

@@ -60,6 +60,18 @@ def test_stratified_sample_is_sub_bag_within_bounds_and_repeatable(spark, sf001)
         assert abs(kept[region] - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1e-9, region
 
 
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    def draw(split):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        return Counter(map(tuple, star.sales_stratified_sample(spark, sf001).collect()))
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        assert draw("100k") == draw("10m")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_heavy_streets_and_docks(spark, odd):
     readings = bikes.readings(spark, odd)
     exact = Counter({r.Street: r.n for r in readings.filter(F.col("Street").isNotNull()).groupBy("Street").agg(F.count(F.lit(1)).alias("n")).collect()})

@@ -78,7 +78,21 @@ def test_store_classifier_labels_and_holdout(spark, odd):
     rows = store_models.store_size_classifier(spark, odd).collect()
     assert rows and {r.predicted_size for r in rows} <= {"Small", "Medium", "Large"}
     assert all(r.SquareFeet is None or not (0 <= r.SquareFeet <= 80000) for r in rows)
-    assert 0.0 <= rows[0].holdout_accuracy <= 1.0
+
+
+def test_store_classifier_learns_with_a_thousand_specialties(spark):
+    # Made-up stores: the staff tells the size, and every specialty is rare.
+    rows = [
+        (i, None if i % 10 == 0 else 5000, 100, 10, i % 3 * 20 + 5, "1990", "BM", f"specialty {i % 1000}", "DSL", "2",
+         None if i % 10 == 0 else ("Small", "Medium", "Large")[i % 3])
+        for i in range(3000)
+    ]
+    stores = spark.createDataFrame(
+        rows, "BusinessEntityID long, SquareFeet long, AnnualSales long, AnnualRevenue long, NumberEmployees long, "
+        "YearOpened string, BusinessType string, Specialty string, Internet string, Brands string, StoreSize string")
+    found = store_models.predict_sizes(stores).collect()
+    assert len(found) == 300 and found[0].holdout_accuracy > 0.95
+    assert all(r.predicted_size == ("Small", "Medium", "Large")[r.BusinessEntityID % 3] for r in found)
 
 
 def test_value_segments_scores_are_quintiles(spark, odd):

@@ -80,7 +80,7 @@ def test_rejects_reasons(spark, monkeypatch):
 def test_utf16_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="store-file-"), "stores")
     write_delimited_lines(_lines(spark), path)
-    raw = b"".join(open(os.path.join(path, f), "rb").read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+    raw = b"".join(open(os.path.join(path, f), "rb").read() for f in sorted(os.listdir(path)) if f.endswith(".txt"))
     assert raw.decode("utf-16-le").count("\r\n") == len(LINES)
     back = sorted(r.line for r in read_delimited_lines(spark, path).collect())
     assert back == sorted(line for _, line in LINES)
@@ -122,3 +122,43 @@ def test_loader_replaces_table_from_file(spark, sf0001):
     rows = loaded.count()
     assert rows == stores.store_lines(spark, sf0001).count()
     assert stores.store_file_load(spark, path, lakehouse=lh).count() == rows
+
+
+def test_blank_lines_and_line_breaks_survive(spark):
+    path = os.path.join(tempfile.mkdtemp(), "lines")
+    lines = ["a|b", "", "   ", "one\ntwo", " \t", "é€", ""]
+    write_delimited_lines(spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1), path)
+    assert sorted(r.line for r in read_delimited_lines(spark, path).collect()) == sorted(lines)
+
+
+def test_survey_must_be_one_whole_document(spark):
+    from lakeshape.functions.xml import parse_xml, xml_is_well_formed
+
+    # Made-up documents, some deliberately broken.
+    documents = {
+        "<S><A>1</A></S>": "1",
+        "<?xml version='1.0'?>\n<S><A>1 &amp; 2</A></S> <!-- end -->\n": "1 & 2",
+        "<s:S xmlns:s='urn:x'><s:A>1</s:A></s:S>": "1",
+        "<S><A>1</A></S>junk": None,
+        "<S><A>1</A></S><T/>": None,
+        "junk<S><A>1</A></S>": None,
+        "<S><A>1</A>": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(d,) for d in [*documents, None]], "d string").select("d", parse_xml("d", ["A"]).alias("p"))
+    got = {r.d: r.a for r in df.select("d", F.when(xml_is_well_formed("p"), F.col("p.fields.A")).alias("a")).collect()}
+    assert got == documents | {None: None}
+
+
+def test_failed_replacement_leaves_the_table(spark):
+    import pytest
+
+    lh = job_lakehouse(spark, "test_replace")
+    lh.replace(spark.range(3), "numbers")
+    with pytest.raises(Exception, match="stop here"):
+        lh.replace(spark.range(9).filter(F.when(F.col("id") == 8, F.raise_error(F.lit("stop here"))).otherwise(True)), "numbers")
+    assert lh.read("numbers").count() == 3
+    lh.replace(lh.read("numbers").filter("id > 0"), "numbers")
+    assert sorted(r.id for r in lh.read("numbers").collect()) == [1, 2]
+    lh.replace(spark.range(1).withColumn("name", F.lit("x")), "numbers")
+    assert [tuple(r) for r in lh.read("numbers").collect()] == [(0, "x")]
