@@ -137,6 +137,26 @@ def test_page_text_drops_the_template(spark):
     assert found[9] == found[10] == ""
 
 
+def texts_of(spark, bodies: list[str]) -> list[str]:
+    rows = [(i, f"https://a.example/{i}", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_copied_articles_are_no_template(spark):
+    own = [" ".join(prose(100 + i, 30)) for i in range(40)]
+    copied = [" ".join(prose(200 + i, 30)) for i in range(4)]
+    paragraphs = "".join(f"<p>{p}</p>" for p in copied)
+    shared = "<div>On some pages</div>"
+    bodies = [f"<article><div>{paragraphs}</div></article>"] * 8  # whole copies
+    bodies += [f"{shared}<div>{paragraphs}<p>Read {i} times until today</p></div>" for i in range(8)]  # nearly whole ones
+    bodies += [f"{shared if i < 6 else ''}<div><p>{text}</p></div>" for i, text in enumerate(own)]
+    found = texts_of(spark, bodies)
+    assert found[:8] == [" ".join(copied)] * 8
+    assert found[8:16] == [" ".join([*copied, f"Read {i} times until today"]) for i in range(8)]
+    assert found[16:] == own  # 14 of 56 pages are enough for a template
+
+
 def test_curve_visits_neighbours_and_cuts_even_shards(spark):
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(curve_shards.hilbert_index(cells, 3))]
