@@ -25,17 +25,18 @@ OWN_SHARE = 0.2  # a page with less text of its own than this is a copy of other
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|<[a-zA-Z/][^>]*\Z""", re.S)
 NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
-PARTS = re.compile(r"[a-z]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style title textarea noscript template iframe xmp".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 DROPPED = set("head nav footer aside form button select menu dialog svg canvas object audio video map datalist".split()) | RAW
-# Words in a class, id or role that mark what is not the article.
+# A class, id or role that is one of these marks what is not the article. Names with a second meaning, such as
+# "menu" or "related", aren't among them: there the other pages of the host decide.
 MARKS = set(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice notices popup modal"
-    " nav navbar navigation menu breadcrumb breadcrumbs sidebar aside footer comment comments disqus respond replies reply"
-    " share sharing social related recommended newsletter subscribe login signup search pagination pager toolbar contentinfo complementary".split()
+    "ad ads advert adverts advertisement advertisements sponsored cookie-banner cookie-consent cookie-notice gdpr nav navbar navigation"
+    " breadcrumb breadcrumbs sidebar footer site-footer comments comments-area comment-list comment-respond disqus disqus_thread"
+    " share-buttons social-share newsletter-signup pagination contentinfo complementary".split()
 )
+ROLES = MARKS | {"banner", "search", "menu", "menubar", "toolbar", "dialog", "alertdialog"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 WHOLE = {"html", "body", "main", "article"}  # never a template
 # Single items and short paragraphs recur by chance, as "1 cup of sugar" does in recipes. They need this many
@@ -64,7 +65,9 @@ def _unwanted(tag: str, attributes: str, inside: bool) -> bool:
         if name == "style":
             if "display:none" in value.replace(" ", ""):
                 return True
-        elif name != "hidden" and not MARKS.isdisjoint(PARTS.findall(value)):
+        elif name == "id" and (inside or tag in HEADINGS):
+            continue  # an anchor named after the section's title
+        elif not (ROLES if name == "role" else MARKS).isdisjoint(value.split()):
             return True
     return False
 

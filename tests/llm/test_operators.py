@@ -157,6 +157,16 @@ def test_copied_articles_are_no_template(spark):
     assert found[16:] == own  # 14 of 56 pages are enough for a template
 
 
+def test_names_of_elements_do_not_cost_the_article(spark):
+    bodies = [
+        '<div class="layout with-sidebar"><article><h2 id="related-work">Related work</h2><section id="search">On search</section></article></div>',
+        '<div class="sidebar"><main>Main text<div class="ads">Buy</div></main></div>',
+        '<div class="layout with-sidebar"><h2 id="comments">Comments</h2><p>Text</p></div><div class="comments">Hi</div>',
+        '<main>Main text<aside><article>Teaser</article></aside></main>',
+    ]
+    assert texts_of(spark, bodies) == ["Related work On search", "Main text", "Comments Text", "Main text"]
+
+
 def test_curve_visits_neighbours_and_cuts_even_shards(spark):
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(curve_shards.hilbert_index(cells, 3))]
