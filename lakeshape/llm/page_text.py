@@ -1,7 +1,7 @@
 """Main text of web pages, without what the pages of a site have in common.
 
 Each block's subtree is hashed by its tags and text. A subtree on ``MIN_PAGES`` pages of a host that
-otherwise differ is the site's template and is deleted. Copies of a page count
+otherwise differ is the site's template and is deleted, inside articles as well. Copies of a page count
 once, also if small parts of them differ, so that an article published many times is no template.
 What a page marks as navigation, form, advert, comments and the like is left out in any case. If the page
 has an article, text outside it is left out as well.
@@ -119,7 +119,7 @@ def _read(page: str) -> tuple[str, list[tuple[int, int, int, int]]]:
             if not block.content or block.barred:
                 continue
             digest = xxhash.xxh64_intdigest(f"{tag} {' '.join(block.content)}") - 2**63
-            if tag not in WHOLE and not (inside and tag in LEAST_WORDS) and block.words >= LEAST_WORDS.get(tag, 1):
+            if tag not in WHOLE and block.words >= LEAST_WORDS.get(tag, 1):
                 found.append((digest, block.first, len(runs), block.size))
                 block.size = 0
             if not outer.barred:

@@ -167,6 +167,14 @@ def test_names_of_elements_do_not_cost_the_article(spark):
     assert texts_of(spark, bodies) == ["Related work On search", "Main text", "Comments Text", "Main text"]
 
 
+def test_template_blocks_go_as_a_whole(spark):
+    own = [" ".join(prose(300 + i, 30)) for i in range(8)]
+    site = "<div>Site of the year <ul><li>A</li></ul></div>"
+    notice = "<p>All texts are free to share</p>"
+    assert texts_of(spark, [f"{site}<div><p>{text}</p></div>" for text in own]) == own
+    assert texts_of(spark, [f"<article><p>{text}</p>{notice}<ul><li>salt</li><li>{text}</li></ul></article>" for text in own]) == [f"{t} salt {t}" for t in own]
+
+
 def test_curve_visits_neighbours_and_cuts_even_shards(spark):
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = cells[np.argsort(curve_shards.hilbert_index(cells, 3))]
