@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.plans.bikes.jobs import readings, utc_hour
@@ -53,46 +55,57 @@ def street_hourly_bikes(spark: SparkSession, base: str) -> DataFrame:
     return per_dock.groupBy("Street", "hour").agg(F.sum("bikes").alias("bikes"))
 
 
-def _trend_forecast(hourly: DataFrame, lookback: int, holdout: int) -> DataFrame:
-    """Per street: least-squares line over the ``lookback`` hours that end
-    ``holdout`` hours before the street's last hour, evaluated one hour later."""
-    x = (F.unix_seconds("hour") / 3600).cast("double")
-    last = Window.partitionBy("Street")
-    h = hourly.withColumn("_x", x).withColumn("_last", F.max("_x").over(last))
-    end = F.col("_last") - holdout
-    fit = (
-        h.filter((F.col("_x") <= end) & (F.col("_x") > end - lookback))
-        .groupBy("Street")
-        .agg(
-            F.max("_last").alias("_last"),
-            F.regr_slope("bikes", "_x").alias("slope"),
-            F.regr_intercept("bikes", "_x").alias("intercept"),
-            F.max_by("bikes", "_x").alias("latest"),
-        )
+DAY = ("day", "east", "north")  # days since the forecast hour; the hour's place on the clock
+
+
+def _determinant(m: list[list[Column]]) -> Column:
+    (a, b, c), (d, e, f), (g, h, i) = m
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+
+
+def _forecast(hourly: DataFrame, target: str) -> DataFrame:
+    """Per street: a trend and a daily wave fitted by least squares to all hours before
+    the column ``target``, evaluated there. Slope and wave are held towards zero with the weight
+    of one reading, so that a street with few hours gets about its mean."""
+    angle = F.col("_x") * (math.pi / 12)
+    past = hourly.filter(F.col("_x") < F.col(target)).select(
+        "Street", "bikes", target, ((F.col("_x") - F.col(target)) / 24).alias("day"), F.sin(angle).alias("east"), F.cos(angle).alias("north")
     )
-    target = F.col("_last") - holdout + 1
-    value = F.coalesce(F.col("intercept") + F.col("slope") * target, F.col("latest"))
-    return fit.select("Street", target.alias("_target"), F.greatest(value, F.lit(0.0)).alias("forecast"))
-
-
-def bike_demand_forecast(spark: SparkSession, base: str, lookback: int = 6) -> DataFrame:
-    """Next hour's available bikes per street from a linear trend over the last
-    ``lookback`` hours (the latest value when fewer than two hours exist, never
-    below zero), with a backtest: the same method forecasting the street's last
-    observed hour from the hours before it, beside the actual value."""
-    hourly = street_hourly_bikes(spark, base)
-    ahead = _trend_forecast(hourly, lookback, holdout=0)
-    back = _trend_forecast(hourly, lookback, holdout=1)
-    actual = hourly.select("Street", (F.unix_seconds("hour") / 3600).cast("double").alias("_target"), F.col("bikes").alias("actual"))
-    back = back.join(actual, ["Street", "_target"], "left")
-    def to_ts(c: str) -> F.Column:
+    sums = past.groupBy("Street", target).agg(
+        F.avg("bikes").alias("mean"),
+        *[F.avg(a).alias(f"mean_{a}") for a in DAY],
+        *[F.covar_pop(a, "bikes").alias(f"{a}_bikes") for a in DAY],
+        *[(F.covar_pop(a, b) + (1 / F.count("*") if a == b else 0)).alias(f"{a}_{b}") for i, a in enumerate(DAY) for b in DAY[i:]],
+    )
+    matrix = [[F.col("_".join(sorted((a, b), key=DAY.index))) for b in DAY] for a in DAY]
+    at = (F.lit(0.0), F.sin(F.col(target) * (math.pi / 12)), F.cos(F.col(target) * (math.pi / 12)))
+    value = F.col("mean")
+    for i, name in enumerate(DAY):  # Cramer's rule
+        replaced = [[F.col(f"{a}_bikes") if j == i else m for j, m in enumerate(row)] for a, row in zip(DAY, matrix, strict=True)]
+        value += (at[i] - F.col(f"mean_{name}")) * _determinant(replaced) / _determinant(matrix)
+    return sums.select("Street", F.greatest(value, F.lit(0.0)).alias("forecast"))
+
+
+def bike_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Available bikes per street in the hour after the feed's last one, the same for all
+    streets, from a trend and a daily wave over all past hours (never below zero), with a
+    backtest: the same method forecasting the feed's last hour from the hours before
+    it, beside the actual value where the street has one."""
+    hourly = street_hourly_bikes(spark, base).withColumn("_x", (F.unix_seconds("hour") / 3600).cast("double"))
+    hourly = materialize(hourly.filter("hour is not null"), run_dir(spark, "bike_demand_forecast"))
+    ends = hourly.agg(F.max("_x").alias("_last")).withColumn("_next", F.col("_last") + 1)
+    hourly = hourly.crossJoin(F.broadcast(ends))  # one row
+    actual = hourly.filter("_x = _last").select("Street", F.col("bikes").alias("actual"))
+    back = _forecast(hourly, "_last").withColumnRenamed("forecast", "_bf")
+
+    def to_ts(c: str) -> Column:
         return F.timestamp_seconds((F.col(c) * 3600).cast("bigint"))
 
-    return ahead.join(back.withColumnsRenamed({"_target": "_bt", "forecast": "_bf"}), "Street", "left").select(
+    return _forecast(hourly, "_next").join(back, "Street", "left").join(actual, "Street", "left").crossJoin(F.broadcast(ends)).select(
         "Street",
-        to_ts("_target").alias("forecast_hour"),
+        to_ts("_next").alias("forecast_hour"),
         F.col("forecast").alias("forecast_bikes"),
-        to_ts("_bt").alias("backtest_hour"),
+        to_ts("_last").alias("backtest_hour"),
         F.col("_bf").alias("backtest_forecast"),
         F.col("actual").alias("backtest_actual"),
         F.abs(F.col("_bf") - F.col("actual")).alias("backtest_abs_error"),

@@ -60,18 +60,28 @@ def test_dock_zones_are_nearest_centres(spark, odd):
 def test_forecast_matches_numpy_fit(spark, odd):
     hourly = defaultdict(dict)
     for r in bike_models.street_hourly_bikes(spark, odd).collect():
-        hourly[r.Street][r.hour.timestamp() / 3600] = r.bikes
-    got = {r.Street: r for r in bike_models.bike_demand_forecast(spark, odd, lookback=6).collect()}
+        if r.hour is not None:
+            hourly[r.Street][r.hour.timestamp() / 3600] = r.bikes
+    got = {r.Street: r for r in bike_models.bike_demand_forecast(spark, odd).collect()}
     assert got.keys() == hourly.keys()
+    last = max(max(series) for series in hourly.values())
+
+    def fit(series: dict, target: float) -> float | None:
+        past = [x for x in series if x < target]  # all of them
+        if not past:
+            return None
+        terms = np.array([[(x - target) / 24, math.sin(x * math.pi / 12), math.cos(x * math.pi / 12)] for x in [*past, target]])
+        bikes, centre = np.array([series[x] for x in past]), terms[:-1].mean(0)
+        inner = terms[:-1] - centre
+        slopes = np.linalg.solve(inner.T @ inner + np.eye(3), inner.T @ (bikes - bikes.mean()))
+        return max(bikes.mean() + (terms[-1] - centre) @ slopes, 0.0)
+
     for street, series in hourly.items():
-        last = max(series)
-        xs = [x for x in series if last - 6 < x <= last]
-        if len(xs) >= 2 and len(set(series[x] for x in xs)) >= 1 and len(set(xs)) >= 2:
-            slope, intercept = np.polyfit(xs, [series[x] for x in xs], 1)
-            want = max(intercept + slope * (last + 1), 0.0)
-        else:
-            want = max(series[last], 0.0)
-        assert math.isclose(got[street].forecast_bikes, want, rel_tol=1e-6, abs_tol=1e-6), street
+        row = got[street]
+        assert row.forecast_hour.timestamp() / 3600 == last + 1 and row.backtest_actual == series.get(last)
+        assert math.isclose(row.forecast_bikes, fit(series, last + 1), rel_tol=1e-6, abs_tol=1e-6), street
+        want = fit(series, last)
+        assert (row.backtest_forecast is None) if want is None else math.isclose(row.backtest_forecast, want, rel_tol=1e-6, abs_tol=1e-6), street
 
 
 def test_store_classifier_labels_and_holdout(spark, odd):
