@@ -263,7 +263,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "host")), *made], ["page_id", "url", "host", "text", "content", *lists])
 
     schema = f"{page_id}, url string, host string, text string, content long, subtrees array<long>, firsts array<int>, lasts array<int>, sizes array<int>"
-    parsed = materialize(rows.mapInArrow(parse, schema), f"{folder}/parsed")
+    parsed = rows.mapInArrow(parse, schema)  # parsed twice, as that takes less than to write all texts
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
