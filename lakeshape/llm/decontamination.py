@@ -7,8 +7,8 @@ value that near to each of their parts, so an equality join finds all pairs with
 the radius. The pairs are then held to the exact similarity of their weighted
 shingles, each shingle weighing as often as it occurs.
 
-A window without any shingle of an item can't be similar to one and gets no fingerprint. Only
-DataFrame functions are used.
+A window in which too few places hold a shingle of an item can't be similar to one and gets no
+fingerprint. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -61,6 +61,30 @@ def _indexed(items: DataFrame) -> DataFrame:
     return entries
 
 
+def _starts(hits: DataFrame) -> DataFrame:
+    """Windows that may be similar to an item, from the places that hold an item's shingle and the
+    ``start`` of the window lined up with it.
+
+    Similarity 0.8 takes shared shingles at 4/9 of the window's and the item's together. The best window
+    begins between the lowest and the highest lined-up start of the places in it: beyond them its outer
+    shingle is no item's, and moving on loses nothing.
+    """
+    keys = ["doc_id", "text_id", "size", "whole"]
+    places = hits.groupBy(*keys, "place").agg(F.min("start").alias("low"), F.max("start").alias("high"))
+    least = F.expr("int((4 * (least(whole, size) + size) + 8) div 9)")
+    by_text = places.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", "low", "high"))).alias("h")).withColumn("least", least)
+    by_text = by_text.filter(F.size("h") >= F.col("least")).select(*keys, "least", "h.place", "h.low", "h.high")
+
+    def between(i: Column) -> Column:
+        """Starts of the windows that hold the places from the i-th on, as many as it takes."""
+        low = F.greatest(F.get("place", i + F.col("least") - 1) - F.col("size") + 1, F.array_min(F.slice("low", i + 1, F.col("least"))))
+        high = F.least(F.get("place", i), F.array_max(F.slice("high", i + 1, F.col("least"))))
+        return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+    starts = F.flatten(F.transform(F.sequence(F.lit(0), F.size("place") - F.col("least")), between))
+    return by_text.select("doc_id", "text_id", "size", F.explode(F.array_distinct(starts)).alias("start"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Passages of ``docs`` that hold an item of ``items`` whole or nearly so.
 
@@ -76,7 +100,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = materialize(items.dropDuplicates(["item_id", "size", "at", "shingle"]), f"{folder}/items")
     texts = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
 
-    # windows that share a shingle with an item, lined up with it
+    # windows that share enough shingles with items
     places = items.select("size", "at", "shingle").distinct()
     parts = places.count() // BROADCAST_ROWS + 1
     cut = _with_shingles(texts, "text").select("doc_id", "text_id", F.size("shingles").alias("whole"), F.posexplode_outer("shingles").alias("place", "shingle"))
@@ -84,9 +108,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     for part in range(parts):
         some = places.filter(F.expr(f"pmod(shingle, {parts})") == part) if parts > 1 else places
         start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.col("whole") - F.col("size"))).alias("start")
-        hits = cut.join(F.broadcast(some), "shingle").select("doc_id", "text_id", "size", start)  # BROADCAST_ROWS at most
+        hits = cut.join(F.broadcast(some), "shingle").select("doc_id", "text_id", "size", "whole", "place", start)  # BROADCAST_ROWS at most
         found = hits if found is None else found.unionByName(hits)
-    windows = materialize(found.distinct(), f"{folder}/windows")
+    windows = materialize(_starts(found), f"{folder}/windows")
 
     # fingerprints of the windows and the items
     by_text = windows.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("start", "size")).alias("windows"))

@@ -104,6 +104,15 @@ def test_leaks_are_found_with_a_word_changed(spark):
     assert found[2, 7].similarity == pytest.approx(51 / 61)
 
 
+def test_leaks_are_found_between_lined_up_windows(spark):
+    item = prose(33, 58)
+    copy = ["first", *item[1:29], "two", "more", *item[29:-1], "last"]
+    moved = [*item[29:], *item[:29]]
+    rows = [(1, " ".join([*prose(44, 30), *copy, *prose(45, 30)]), ""), (2, " ".join([*prose(46, 30), *moved, *prose(47, 30)]), "")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: (r.first_word, r.similarity) for r in found.collect()} == {1: (31, 0.8), 2: (30, pytest.approx(50 / 58))}
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "CELL", 60)
     monkeypatch.setattr(vector_join, "LEAF", 8)
