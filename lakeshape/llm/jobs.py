@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.llm import curve_shards, decontamination, line_dedup, line_quality, ngram_join, page_text, state_model, subword, toxicity, vector_join
+from lakeshape.llm import (
+    curve_shards,
+    decontamination,
+    line_dedup,
+    line_quality,
+    ngram_join,
+    packing,
+    page_text,
+    periodic_runs,
+    ranked_search,
+    state_model,
+    subword,
+    toxicity,
+    vector_join,
+)
 from lakeshape.llm.labelled import bucket
 from lakeshape.sources.tables import read_table
 
@@ -77,3 +91,28 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, base: str) -> DataFrame:
     """Links and group of every embedding among those with its label."""
     return vector_join.near_vectors(read_table(spark, base, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every document's pieces in sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, base, "documents"), keep_ids=False)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the one with the most periods, and digests of
+    the list of runs and of the text without their repetitions."""
+    found = periodic_runs.collapse_runs(docs).withColumn("most", periodic_runs.most_repeated("runs"))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

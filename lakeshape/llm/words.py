@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,13 @@ def texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(found: list[bytes], size: int) -> Iterator[tuple[int, int]]:
+    """First and last of the texts to handle together: about ``size`` bytes, or one longer text."""
+    steps = np.cumsum([len(text) for text in found]) // size
+    edges = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(found)]
+    return ((start, end) for start, end in pairwise(edges) if end > start)
+
+
 def words(text: bytes) -> list[bytes]:
     """Runs of anything but space, tab and line breaks, with A-Z in lower case."""
     return text.lower().split()
