@@ -52,7 +52,7 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def subword_digests(spark: SparkSession, base: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
-    return subword.encode_documents(read_table(spark, base, "documents"), keep_ids=False)
+    return subword.encode_documents(read_table(spark, base, "documents"), keep=())
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:

@@ -26,15 +26,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshape.llm.words import Numbered, texts, words
+from lakeshape.llm.words import Numbered, map_texts, texts, words
 from lakeshape.operators.graph import connected_components
 from lakeshape.session import materialize, run_dir
 
 WORDS = 5
 PERCENT = 80
 BLOCK = 400  # sets that one side of a task holds
-CHUNK = 1_000_000  # words turned into n-grams at once
-FLUSH = 4_000_000  # n-grams counted together before they travel
+CHUNK = 250_000  # words turned into n-grams at once
+FLUSH = 2_500_000  # n-grams counted together before they travel
 SLICES, SLOTS = 256, 2**16  # the table of magnitudes has SLICES * SLOTS bytes
 
 
@@ -118,7 +118,7 @@ def _magnitudes(docs: DataFrame) -> np.ndarray:
             np.maximum.at(levels, keys[first] >> np.uint32(16), np.ceil(np.log2(total)).astype(np.uint8))
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([levels.tobytes()], pa.binary())], ["slice", "levels"])
 
-    counted = docs.select("text").mapInArrow(count, "slice int, keys binary, counts binary")
+    counted = map_texts(docs.select("text"), count, "slice int, keys binary, counts binary")
     table = np.zeros((SLICES, SLOTS), np.uint8)
     for row in counted.repartition("slice").mapInArrow(merge, "slice int, levels binary").toLocalIterator():
         table[row.slice] = np.frombuffer(row.levels, np.uint8)
@@ -235,7 +235,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], ["doc_id", "size", "set_id", "rare", "whole"])
 
     schema = "doc_id long, size long, set_id binary, rare array<long>, whole binary"
-    described = rows.mapInArrow(describe, schema).withColumn("row_id", F.monotonically_increasing_id())
+    described = map_texts(rows, describe, schema).withColumn("row_id", F.monotonically_increasing_id())
     described = materialize(described, f"{folder}/sets")
     tokens = described.filter("rare is not null").select("set_id", F.explode("rare").alias("token")).distinct()
     tokens = materialize(tokens, f"{folder}/tokens")

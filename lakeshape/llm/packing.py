@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeshape.llm.words import slices
+from lakeshape.llm.words import map_texts, slices
 from lakeshape.session import materialize, run_dir
 
 SEQUENCE = 2048
@@ -134,7 +134,7 @@ def cut_documents(docs: DataFrame, path: str, size: int, end_id: int, keep_ids:
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", *numbers, *(["token_ids"] if keep_ids else [])])
 
     schema = f"doc_id {id_type}, " + ", ".join(f"{name} {kind}" for name, (_, kind) in numbers.items()) + (", token_ids array<int>" if keep_ids else "")
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(cut, schema)
+    return map_texts(docs.select("doc_id", F.col("text").cast("string").alias("text")), cut, schema)
 
 
 class _Stock:

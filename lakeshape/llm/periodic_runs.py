@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshape.llm.words import Numbered, slices, texts
+from lakeshape.llm.words import Numbered, map_texts, slices, texts
 
 MIN_WORDS = 24
 MIN_PERIODS = 3
@@ -134,7 +134,7 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[start:end], lists, pa.array(collapsed, pa.string())], ["doc_id", "runs", "collapsed"])
 
     schema = f"doc_id {id_type}, runs array<struct<start: long, length: long, period: long>>, collapsed string"
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(search, schema)
+    return map_texts(docs.select("doc_id", F.col("text").cast("string").alias("text")), search, schema)
 
 
 def most_repeated(runs: Column | str) -> Column:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshape.llm.words import slices, texts
+from lakeshape.llm.words import map_texts, slices, texts
 from lakeshape.session import materialize, run_dir
 
 BLOCK_ITEMS = 256
@@ -173,7 +173,7 @@ def _count_terms(docs: DataFrame, numbers: dict[bytes, int]) -> dict[int, int]:
         term = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(np.where(term < len(numbers), term, term - len(held))), pa.array(held[term])], ["term", "documents"])
 
-    counts = docs.select("text").mapInArrow(count, "term long, documents long")
+    counts = map_texts(docs.select("text"), count, "term long, documents long")
     return dict(counts.groupBy("term").agg(F.sum("documents")).collect())  # no more rows than the block has terms
 
 
@@ -225,7 +225,7 @@ def _rank_block(docs: DataFrame, items: pa.Table, best: int, folder: str) -> Dat
     schema = f"item long, item_id {id_type}, doc_id long, score long"
 
     def ranked(part: DataFrame, floors: np.ndarray) -> DataFrame:
-        return part.mapInArrow(search(floors), schema).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
+        return map_texts(part, search(floors), schema).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best)
 
     floors = np.zeros(len(split), np.int64)
     first = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_PART)) == 0)

@@ -10,7 +10,7 @@ are all compatible is the one that merging the whole text would give.
 
 No piece of a usable vocabulary holds a space after another character, so text is
 encoded in runs that start at spaces or line breaks, and the result of a run is
-remembered: memory is bounded by ``CACHE_RUNS`` and the longest text.
+remembered if it is short: memory is bounded by ``CACHE_BYTES``, ``CACHE_PAIRS`` and the longest text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import ahocorasick
@@ -27,10 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
+from lakeshape.llm.words import map_texts, slices, texts
+
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-CACHE_RUNS = 900_000
-CACHE_PAIRS = 1_000_000
+CACHE_BYTES = 48 << 20  # remembered runs in each Python process
+CACHE_PAIRS = 100_000
+LONGEST_REMEMBERED = 40
+GROUP_BYTES = 2 << 20  # texts that are sent on together
 # Latin letters. Where no piece joins one of them to another kind of character, a run can end there.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 MIXED = re.compile(f"[{LETTERS}][^{LETTERS}{SPACE}]|[^{LETTERS}{SPACE}][{LETTERS}]")
@@ -90,15 +94,16 @@ class SubwordModel:
         self.automaton.make_automaton()
         self.longest_piece = max(map(len, self.ids))
         self.compatible = _Remembered(lambda pair: self._merge(pair[0] + pair[1]) == list(pair))
-        self.run_digits = _Remembered(self._write_run)
+        self.run_digits: dict[str, str] = {}
+        self.held = 0
         self.rewritten: dict[str, str] = {}
 
-    def _write_run(self, run: str) -> str:
+    def _write_run(self, run: str, rewritten: dict[str, str]) -> str:
         """The ids of ``run`` as decimals. A run that decodes to other characters goes to ``rewritten``."""
         ids = self._encode_run(run)
         text = self._surface(ids)
         if text != run.replace(SPACE, " "):
-            self.rewritten[run] = text
+            rewritten[run] = text
         return " ".join(map(str, ids))
 
     def _merge(self, text: str) -> list[str]:
@@ -197,15 +202,24 @@ class SubwordModel:
 
         Same as ``encode`` and ``decode(encode)``, put together from remembered runs.
         """
-        if len(self.run_digits) > CACHE_RUNS:
+        if self.held > CACHE_BYTES:
             self.run_digits.clear()
             self.rewritten.clear()
-        if len(self.compatible) > CACHE_PAIRS:
-            self.compatible.clear()
+            self.held = 0
         runs = self._cut(text or "")
-        digits = " ".join([*map(self.run_digits.__getitem__, runs), str(self.end_id)])
-        if self.rewritten:
-            runs = [self.rewritten.get(run, run) for run in runs]
+        known, long, rewritten = self.run_digits, {}, {}
+        for run in {run for run in runs if run not in known}:
+            if len(self.compatible) > CACHE_PAIRS:
+                self.compatible.clear()
+            if len(run) > LONGEST_REMEMBERED:
+                long[run] = self._write_run(run, rewritten)
+            else:
+                known[run] = self._write_run(run, self.rewritten)
+                self.held += 200 + 8 * len(run)
+        digits = " ".join([*([long.get(run) or known[run] for run in runs] if long else map(known.__getitem__, runs)), str(self.end_id)])
+        if self.rewritten or rewritten:
+            rewritten |= self.rewritten
+            runs = [rewritten.get(run, run) for run in runs]
         back = "".join(runs).replace(SPACE, " ")
         return digits, back[1:] if self.prefix and back.startswith(" ") else back
 
@@ -241,9 +255,9 @@ def default_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_documents(docs: DataFrame, model_path: str | None = None, keep_ids: bool = True) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and, with
-    ``keep_ids``, the ids themselves and the text decoded from them (``token_ids``, ``decoded``).
+def encode_documents(docs: DataFrame, model_path: str | None = None, keep: Sequence[str] = ("token_ids", "decoded")) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and, as far as ``keep``
+    names them, the ids themselves and the text decoded from them (``token_ids``, ``decoded``).
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are left out. A null text counts as empty and
     has the end id alone. Repeated rows give repeated results. Each document is encoded
@@ -252,26 +266,29 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, keep_ids: b
     """
     path = model_path or default_model_path()
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    if keep_ids:
-        schema += ", token_ids array<int>, decoded string"
+    schema += "".join(f", {name} {kind}" for name, kind in (("token_ids", "array<int>"), ("decoded", "string")) if name in keep)
     names = [column.split()[0] for column in schema.split(", ")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(path)
         for batch in batches:
-            rows, ids, decoded = [], [], []
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                digits, back = model.write(None if text is None else text.decode("utf-8", "replace"))
-                hashes = [hashlib.sha256(x.encode("utf-8", "replace")).hexdigest() for x in (digits, back)]
-                rows.append((digits.count(" ") + 1, *hashes))
-                if keep_ids:
-                    ids.append(np.fromstring(digits, np.int32, sep=" "))
-                    decoded.append(back)
-            kinds = (pa.int64(), pa.string(), pa.string())
-            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-            if keep_ids:
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                columns += [pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids])), pa.array(decoded, pa.string())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
-
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(encode, schema)
+            read = texts(batch.column("text"))
+            for start, end in slices(read, GROUP_BYTES):
+                rows, ids, decoded = [], [], []
+                for text in read[start:end]:
+                    digits, back = model.write(text.decode("utf-8", "replace"))
+                    hashes = [hashlib.sha256(x.encode("utf-8", "replace")).hexdigest() for x in (digits, back)]
+                    rows.append((digits.count(" ") + 1, *hashes))
+                    if "token_ids" in keep:
+                        ids.append(np.fromstring(digits, np.int32, sep=" "))
+                    if "decoded" in keep:
+                        decoded.append(back)
+                kinds = (pa.int64(), pa.string(), pa.string())
+                columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+                if "token_ids" in keep:
+                    columns.append(pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids)))
+                if "decoded" in keep:
+                    columns.append(pa.array(decoded, pa.string()))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[start:end], *columns], names)
+
+    return map_texts(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"), encode, schema)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshape.llm.labelled import best_cut, sample_documents
-from lakeshape.llm.words import Numbered, texts, words
+from lakeshape.llm.words import Numbered, bound_batches, texts, words
 
 BUCKETS, SIZE = 2**15, 12
 WIDTHS, FILTERS = (1, 2, 3), 8
@@ -30,7 +30,7 @@ EPOCHS, STEPS = 12, 2_500  # over the sample as often as the first says, and lon
 DECAY = 2e-4  # vectors that nothing pushes shrink by this share a step
 FALSE_WEIGHT = 5.0  # losing a clean text costs this much more than keeping a toxic one
 MIN_TEXTS = 3  # hashed vectors learn from words that occur in this many texts of the sample
-CHUNK = 400_000  # tokens convolved at once
+CHUNK = 100_000  # tokens convolved at once
 
 # Common function words, by which a text's language is guessed.
 FUNCTION_WORDS = {
@@ -184,6 +184,7 @@ def score_toxicity(docs: DataFrame, model: ConvolutionalClassifier) -> DataFrame
     the score. Null and empty texts get the score of a text without any signal. Other
     columns and repeated rows pass through; a column named ``toxicity`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20), "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 
 
 def texts(column: pa.Array) -> list[bytes]:
@@ -35,3 +38,22 @@ class Numbered:
 
     def __call__(self, found: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.ids.__getitem__, found), np.int64, len(found))
+
+
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows with texts. Batches are bounded by bytes, so that long texts need no more
+    memory than short ones, and a worker that is done gives back what its batches took."""
+    bound_batches(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send Python workers a few megabytes at a time, unless the session has settings of its own."""
+    for name, value in BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -31,6 +31,17 @@ def test_subwords_match_the_library():
         assert model.write(text) == (" ".join(map(str, ids)), library.decode(ids))
 
 
+def test_remembered_subwords_stay_within_their_bound(monkeypatch):
+    monkeypatch.setattr(subword, "CACHE_BYTES", 5000)
+    path = subword.default_model_path()
+    model, library = subword.SubwordModel(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    for i in range(60):
+        text = f"{' '.join(prose(i, 20))} {''.join(prose(i, 60))}"  # the last run is a long one
+        ids = library.encode(text, add_eos=True)
+        assert model.write(text) == (" ".join(map(str, ids)), library.decode(ids))
+        assert model.held < 12_000 and max(map(len, model.run_digits)) <= subword.LONGEST_REMEMBERED
+
+
 def test_subwords_of_odd_rows(spark):
     rows = [(1, "two words", "x"), (1, "two words", "x"), (None, None, None), (2, "", None)]
     found = subword.encode_documents(spark.createDataFrame(rows, DOCS)).collect()
