@@ -1,7 +1,7 @@
 """Ordered scans per key that stay parallel when one key holds most of the rows.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
-task. Both scans here split each key's sequence into ordered buckets instead:
+task. The scans here split each key's sequence into ordered buckets instead:
 the scan runs inside ``(key, bucket)`` partitions, a tiny per-bucket summary
 (one row per key and bucket) is scanned per key, and its carry is joined back.
 The bucket must be non-decreasing along the sort order (an hour of the event
@@ -51,3 +51,33 @@ def prefix_max_before(
         .withColumn(name, F.greatest("_in", "_carry"))
         .drop("_bucket", "_in", "_carry")
     )
+
+
+def nearest_values(
+    df: DataFrame, keys: Sequence[str], order: str, values: dict[str, Column], bucket: Column, later: bool = False
+) -> DataFrame:
+    """Add, for each name in ``values``, its nearest non-NULL value on an earlier row of the
+    same key by ``order`` (on a later row with ``later``). Rows that tie count as earlier in any order."""
+    b = df.withColumns({"_bucket": bucket, **{f"_own_{n}": v for n, v in values.items()}})
+    direction = F.desc if later else F.asc
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumns({f"_in_{n}": F.last(f"_own_{n}", ignorenulls=True).over(inner) for n in values})
+    end = F.min if later else F.max
+    ends = [end(F.when(F.col(f"_own_{n}").isNotNull(), F.struct(order, f"_own_{n}")))[f"_own_{n}"].alias(f"_end_{n}") for n in values]
+    across = Window.partitionBy(*keys).orderBy(direction("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = b.groupBy(*keys, "_bucket").agg(*ends)
+    carry = carry.select(*keys, "_bucket", *[F.last(f"_end_{n}", ignorenulls=True).over(across).alias(f"_carry_{n}") for n in values])
+    joined = b.join(carry, [*keys, "_bucket"], "left")
+    return joined.select(*df.columns, *[F.coalesce(f"_in_{n}", f"_carry_{n}").alias(n) for n in values])
+
+
+def running_totals(df: DataFrame, order: str, values: Sequence[str], bucket: Column) -> DataFrame:
+    """Replace ``values`` by their totals over all rows up to each row by ``order``, which must be unique."""
+    b = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy("_bucket").orderBy(order)
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = b.groupBy("_bucket").agg(*[F.sum(v).alias(v) for v in values])
+    carry = carry.select("_bucket", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_carry_{v}") for v in values])
+    totals = {v: F.coalesce(F.sum(v).over(within), F.lit(0)) for v in values}
+    summed = b.withColumns(totals).join(carry, "_bucket")
+    return summed.withColumns({v: F.col(v) + F.col(f"_carry_{v}") for v in values}).select(*df.columns)

@@ -1,13 +1,30 @@
 """The orders table and its change feed, driven by the log of statements run
-against it (create, enable the feed, insert, update, delete)."""
+against it (create, enable the feed, insert, update, delete).
+
+The log is worked through once. What it gives is recorded in tables: the states of every row, the
+changes by version, the current table, and a snapshot every ``SNAPSHOT_EVERY`` versions. The
+reports read these tables, and of them only the versions they need.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshape.operators.changefeed import CHANGE_COLUMNS, ChangeLog, TableSpec
+from lakeshape.operators.changefeed import (
+    CHANGE_COLUMNS,
+    STATE_COLUMNS,
+    ChangeLog,
+    TableSpec,
+    changes_of,
+    net_rows,
+    replay_report,
+    rows_at,
+)
 from lakeshape.plans.common import job_lakehouse
+from lakeshape.session import run_dir
 from lakeshape.sources.lakehouse import Lakehouse
 from lakeshape.sources.tables import read_table
 
@@ -28,6 +45,10 @@ CHANGE_FEED_PROPERTIES = {"delta.enableChangeDataFeed": "true"}
 
 ORDERS_TABLE = "orders"
 CHANGES_TABLE = "orders_changes"
+STATES_TABLE = "orders_states"
+SNAPSHOTS_TABLE = "orders_snapshots"
+SNAPSHOT_EVERY = 5_000  # versions
+RECORDED = "lakeshape.recorded"  # table property: all tables are complete
 
 
 def statements(spark: SparkSession, base: str) -> DataFrame:
@@ -39,7 +60,8 @@ def change_log(spark: SparkSession, base: str) -> ChangeLog:
 
 
 def change_feed(spark: SparkSession, base: str) -> DataFrame:
-    return change_log(spark, base).changes().select(*FEED_COLUMNS)
+    """The recorded change rows of all versions."""
+    return read_recorded_feed(recorded_orders(spark, base))
 
 
 def middle_version(spark: SparkSession, base: str) -> int:
@@ -74,48 +96,103 @@ def order_table_properties(spark: SparkSession, base: str, lakehouse: Lakehouse
 def capture_changes(spark: SparkSession, base: str, lh: Lakehouse) -> None:
     """Apply the statement log: create the orders table if absent, enable its
     change feed, append the change rows of versions not yet recorded to the
-    append-only change table (partitioned by commit version) and write the
-    final table. Running it again records nothing twice."""
+    append-only change table (partitioned by commit version), and write the row states, the
+    snapshots and the final table. Running it again records nothing twice."""
     create_orders_table(lh)
-    log = change_log(spark, base)
-    changes = log.changes().select(*FEED_COLUMNS)
+    lh.replace(change_log(spark, base).states(), STATES_TABLE)
+    states = lh.read(STATES_TABLE)
+    changes = changes_of(states, ORDERS.columns).select(*STORED_FEED_COLUMNS)
     lh.create_if_absent(CHANGES_TABLE, FEED_DDL, partitioned_by="_commit_version")
     recorded = lh.read(CHANGES_TABLE).agg(F.max("_commit_version")).first()[0]
     if recorded is not None:
         changes = changes.filter(F.col("_commit_version") > recorded)
     # REBALANCE lets AQE write each version's rows as few, evenly sized files and
     # still split a version that is very large.
-    changes.select(*STORED_FEED_COLUMNS).hint("rebalance", "_commit_version").write.insertInto(lh.name(CHANGES_TABLE))
-    log.table_at().hint("rebalance").write.insertInto(lh.name(ORDERS_TABLE), overwrite=True)
+    changes.hint("rebalance", "_commit_version").write.insertInto(lh.name(CHANGES_TABLE))
+    _write_snapshots(states, last_version(spark, base), lh)
+    rows_at(states).select(*ORDERS.columns).hint("rebalance").write.insertInto(lh.name(ORDERS_TABLE), overwrite=True)
+
+
+def _write_snapshots(states: DataFrame, last: int, lh: Lakehouse) -> None:
+    """The rows of every ``SNAPSHOT_EVERY``-th version, by version (``as_of``)."""
+    first = F.ceil(F.col("valid_from_version") / SNAPSHOT_EVERY) * SNAPSHOT_EVERY
+    final = F.floor((F.coalesce("valid_to_version", F.lit(last + 1)) - 1) / SNAPSHOT_EVERY) * SNAPSHOT_EVERY
+    held = states.select(*ORDERS.columns, first.alias("first"), final.alias("final")).filter("first <= final")
+    held = held.select(*ORDERS.columns, F.explode(F.sequence("first", "final", F.lit(SNAPSHOT_EVERY).cast("long"))).alias("as_of"))
+    lh.create_if_absent(SNAPSHOTS_TABLE, f"{ORDERS_DDL}, as_of BIGINT", partitioned_by="as_of")
+    held.hint("rebalance", "as_of").write.insertInto(lh.name(SNAPSHOTS_TABLE), overwrite=True)
+
+
+def recorded_orders(spark: SparkSession, base: str) -> Lakehouse:
+    """The tables recorded for the statement log below ``base``.
+
+    They are written when the first job asks for them, and found by a checksum of the log: a log
+    that has changed is recorded anew.
+    """
+    log = statements(spark, base)
+    rows, checksum = log.agg(F.count("*"), F.sum(F.xxhash64(*log.columns).cast("decimal(38,0)"))).first()
+    schema = f"orders_{hashlib.sha256(f'{rows} {checksum}'.encode()).hexdigest()[:16]}"
+    if spark.catalog.databaseExists(schema):
+        lh = Lakehouse(spark, spark.catalog.getDatabase(schema).locationUri, schema)
+        if lh.exists(ORDERS_TABLE) and not lh.properties(ORDERS_TABLE).filter(F.col("key") == RECORDED).isEmpty():
+            return lh
+    else:
+        lh = Lakehouse(spark, run_dir(spark, "orders"), schema)
+    capture_changes(spark, base, lh)
+    lh.set_properties(ORDERS_TABLE, {RECORDED: "true"})
+    return lh
 
 
-def read_recorded_feed(lh: Lakehouse, start: int = 0) -> DataFrame:
-    """Change rows recorded in the change table from version ``start`` on; the
+def read_recorded_feed(lh: Lakehouse, start: int = 0, end: int | None = None) -> DataFrame:
+    """Change rows recorded in the change table from version ``start`` on, up to ``end``; the
     version filter prunes the table's version partitions."""
-    return lh.read(CHANGES_TABLE).filter(F.col("_commit_version") >= start).select(*FEED_COLUMNS)
+    feed = lh.read(CHANGES_TABLE).filter(F.col("_commit_version") >= start)
+    return (feed if end is None else feed.filter(F.col("_commit_version") <= end)).select(*FEED_COLUMNS)
+
+
+def read_recorded_table(lh: Lakehouse, version: int) -> DataFrame:
+    """The orders table as of ``version``: the last snapshot up to it, and the changes since."""
+    as_of = version // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    snapshot = lh.read(SNAPSHOTS_TABLE).filter(F.col("as_of") == as_of).select(*ORDERS.columns, F.lit("insert").alias("_change_type"))
+    since = read_recorded_feed(lh, as_of + 1, version).select(*ORDERS.columns, "_change_type")
+    return net_rows(snapshot.unionByName(since), ORDERS.columns)
 
 
 def order_change_capture(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """The change feed of the orders table, as recorded in its change table."""
-    lh = lakehouse or job_lakehouse(spark, "order_change_capture")
-    capture_changes(spark, base, lh)
-    return lh.read(CHANGES_TABLE).select(*FEED_COLUMNS)
+    if lakehouse is None:
+        return change_feed(spark, base)
+    capture_changes(spark, base, lakehouse)
+    return lakehouse.read(CHANGES_TABLE).select(*FEED_COLUMNS)
 
 
 def order_table_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The orders table after every statement, as a bag."""
-    return change_log(spark, base).table_at().select(*ORDERS.columns)
+    return recorded_orders(spark, base).read(ORDERS_TABLE)
 
 
 def order_table_at_version(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
     """The orders table as of ``version`` (default: the middle version)."""
     v = middle_version(spark, base) if version is None else version
-    return change_log(spark, base).table_at(v).select(*ORDERS.columns)
+    return read_recorded_table(recorded_orders(spark, base), v)
+
+
+def order_row_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every state of every order with the versions and times between which it held. An order inserted twice has two
+    histories, and current states have no end."""
+    return recorded_orders(spark, base).read(STATES_TABLE).select(*ORDERS.columns, *STATE_COLUMNS)
+
+
+def order_change_replay_check(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Whether the recorded changes reproduce the orders table at each version of the log."""
+    lh = lakehouse or recorded_orders(spark, base)
+    versions = statements(spark, base).select(F.col("version").cast("long").alias("version")).distinct()
+    return replay_report(lh.read(STATES_TABLE), lh.read(CHANGES_TABLE), versions, ORDERS.columns)
 
 
 def order_feed_since_version(spark: SparkSession, base: str, start: int = 1) -> DataFrame:
     """Change rows from commit version ``start`` on, inclusive."""
-    return change_feed(spark, base).filter(F.col("_commit_version") >= start)
+    return read_recorded_feed(recorded_orders(spark, base), start)
 
 
 def order_change_audit(spark: SparkSession, base: str, start: int = 1) -> DataFrame:
@@ -127,7 +204,7 @@ def order_change_audit(spark: SparkSession, base: str, start: int = 1) -> DataFr
 
 def order_table_history(spark: SparkSession, base: str) -> DataFrame:
     """One row per commit version, newest first, with its change counts."""
-    return change_log(spark, base).history()
+    return change_log(spark, base).history(change_feed(spark, base))
 
 
 def order_net_changes(spark: SparkSession, base: str, after: int | None = None, upto: int | None = None) -> DataFrame:
@@ -135,15 +212,15 @@ def order_net_changes(spark: SparkSession, base: str, after: int | None = None,
     and the number of change rows (default range: middle version to the last)."""
     a = middle_version(spark, base) if after is None else after
     b = last_version(spark, base) if upto is None else upto
-    log = change_log(spark, base)
+    lh = recorded_orders(spark, base)
     changed = (
-        log.changes()
-        .filter((F.col("_commit_version") > a) & (F.col("_commit_version") <= b) & F.col("order_id").isNotNull())
+        read_recorded_feed(lh, a + 1, b)
+        .filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
-    before = log.table_at(a).groupBy("order_id").agg(F.count(F.lit(1)).alias("rows_before"))
-    after_ = log.table_at(b).groupBy("order_id").agg(F.count(F.lit(1)).alias("rows_after"))
+    before = read_recorded_table(lh, a).groupBy("order_id").agg(F.count(F.lit(1)).alias("rows_before"))
+    after_ = read_recorded_table(lh, b).groupBy("order_id").agg(F.count(F.lit(1)).alias("rows_after"))
     zero = F.lit(0).cast("bigint")
     return (
         changed.join(before, "order_id", "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeshape.plans.bikes.jobs import READING_COLUMNS
 from lakeshape.plans.common import job_lakehouse
 from lakeshape.plans.orders import jobs as orders
+from lakeshape.session import run_dir
 from lakeshape.sources.lakehouse import Lakehouse
 from lakeshape.sources.tables import stream_table
 from lakeshape.streaming import bikes
@@ -73,23 +74,17 @@ def event_relay(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_change_events(spark: SparkSession, base: str) -> DataFrame:
-    """Capture the order changes, then stream the change table into JSON events."""
-    lh = job_lakehouse(spark, "order_change_events")
-    orders.capture_changes(spark, base, lh)
-    sink = lh.path("order_events")
-    await_all([order_streams.start_change_events(spark, lh, sink, f"{lh.root}/_checkpoints/order_events")])
-    return order_streams.read_events(spark, sink)
+    """Stream the recorded order changes into JSON events."""
+    sink = run_dir(spark, "order_change_events")
+    await_all([order_streams.start_change_events(spark, orders.recorded_orders(spark, base), f"{sink}/events", f"{sink}/checkpoint")])
+    return order_streams.read_events(spark, f"{sink}/events")
 
 
 def order_change_stream_late_start(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
     """A change stream started after ``version`` (default: the middle version):
     the table at that version as inserts, then every later change."""
-    lh = job_lakehouse(spark, "order_change_stream_late_start")
-    orders.capture_changes(spark, base, lh)
     v = orders.middle_version(spark, base) if version is None else version
     when = orders.statements(spark, base).filter(F.col("version") == v).agg(F.max("committed_at")).first()[0]
-    sink = lh.path("late_stream")
-    await_all(
-        [order_streams.start_late_change_stream(spark, lh, v, when, sink, f"{lh.root}/_checkpoints/late_stream")]
-    )
-    return spark.read.parquet(sink).select(*orders.FEED_COLUMNS)
+    sink, lh = run_dir(spark, "order_change_stream_late_start"), orders.recorded_orders(spark, base)
+    await_all([order_streams.start_late_change_stream(spark, lh, v, when, f"{sink}/rows", f"{sink}/checkpoint")])
+    return spark.read.parquet(f"{sink}/rows").select(*orders.FEED_COLUMNS)

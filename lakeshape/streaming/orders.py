@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from lakeshape.plans.orders.jobs import CHANGES_TABLE, FEED_COLUMNS, ORDERS
+from lakeshape.plans.orders.jobs import CHANGES_TABLE, FEED_COLUMNS, ORDERS, read_recorded_table
 from lakeshape.sources.lakehouse import Lakehouse
 from lakeshape.streaming.sinks import with_trigger
 
@@ -72,24 +72,6 @@ def read_events(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.text(sink_path).select(F.col("value").alias("payload"))
 
 
-def snapshot_from_changes(changes: DataFrame, version: int) -> DataFrame:
-    """The table as of ``version`` rebuilt from its change rows: per distinct row,
-    inserts and post-images count +1, deletes and pre-images -1; a row with net
-    count n appears n times."""
-    sign = (
-        F.when(F.col("_change_type").isin("insert", "update_postimage"), F.lit(1))
-        .when(F.col("_change_type").isin("delete", "update_preimage"), F.lit(-1))
-        .otherwise(F.lit(0))
-    )
-    net = (
-        changes.filter(F.col("_commit_version") <= version)
-        .groupBy(*ORDERS.columns)
-        .agg(F.sum(sign).alias("_n"))
-        .filter(F.col("_n") > 0)
-    )
-    return net.select(*ORDERS.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")).drop("_copy")
-
-
 def start_late_change_stream(
     spark: SparkSession,
     lh: Lakehouse,
@@ -110,8 +92,7 @@ def start_late_change_stream(
     try:
         spark.read.parquet(snapshot_path).limit(0).collect()
     except AnalysisException:
-        feed = spark.read.schema(FEED_SCHEMA).parquet(lh.path(CHANGES_TABLE))
-        initial = snapshot_from_changes(feed, version).select(
+        initial = read_recorded_table(lh, version).select(
             *ORDERS.columns,
             F.lit("insert").alias("_change_type"),
             F.lit(version_time).cast("timestamp").alias("_commit_timestamp"),

@@ -9,10 +9,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshape.operators.changefeed import ChangeLog, net_rows, replay_report
 from lakeshape.plans.common import job_lakehouse
 from lakeshape.plans.orders import jobs as orders
 from lakeshape.streaming import jobs as streams
-from lakeshape.streaming.orders import change_payloads, snapshot_from_changes
+from lakeshape.streaming.orders import change_payloads
 from tests.replay import bag, replay, table_at
 
 
@@ -49,7 +50,8 @@ def test_feed_since_version_and_audit(spark, case):
     assert orders.order_feed_since_version(spark, base, max(tables) + 1).count() == 0
     audit = orders.order_change_audit(spark, base)
     assert audit.columns == ["_change_type", "_commit_version", "_commit_timestamp", "order_id", "amount"]
-    assert audit.count() == sum(1 for c in changes if c[5] >= 1)
+    want = bag((c[4], c[5], c[6], c[0], c[2]) for c in map(_norm, changes) if c[5] >= 1)
+    assert bag(_norm(r) for r in audit.collect()) == want
 
 
 def test_history_counts(spark, case):
@@ -81,15 +83,19 @@ def test_status_summary(spark, case):
     base, _, tables = case
     final = table_at(tables, 10**12)
     got = {r.status: (r.rows, r.total_amount) for r in orders.order_status_summary(spark, base).collect()}
-    assert {k: v[0] for k, v in got.items()} == {s: sum(1 for r in final if r[3] == s) for s in {r[3] for r in final}}
+    want = {s: [r[2] for r in final if r[3] == s] for s in {r[3] for r in final}}
+    assert {k: v[0] for k, v in got.items()} == {s: len(amounts) for s, amounts in want.items()}
+    for status, amounts in want.items():
+        known = [a for a in amounts if a is not None]
+        assert got[status][1] == (pytest.approx(sum(known)) if known else None)
 
 
-def test_snapshot_from_changes_law(spark, case):
+def test_changes_rebuild_every_version(spark, case):
     """Inserts and post-images minus deletes and pre-images rebuild each version."""
     base, _, tables = case
     feed = orders.change_feed(spark, base)
     for v in sorted(tables)[::7]:
-        assert bag(snapshot_from_changes(feed, v).collect()) == bag(table_at(tables, v))
+        assert bag(net_rows(feed.filter(F.col('_commit_version') <= v), orders.ORDERS.columns).collect()) == bag(table_at(tables, v))
 
 
 def test_capture_writes_tables_and_reruns_idempotently(spark, sf0001):
@@ -115,11 +121,11 @@ def test_table_properties_job_is_repeatable(spark, sf0001):
 SCRIPT = [
     (1, 0, "CREATE", None, None, None, None),
     (2, 1, "SET_PROPERTIES", None, None, None, None),
-    (3, 2, "INSERT", 1, "Frankie", 100.0, "Open"),
-    (4, 2, "INSERT", 2, "Mary", 200.0, "Open"),
-    (5, 3, "UPDATE", 1, None, 992.0, None),
-    (6, 4, "DELETE", 2, None, None, None),
-    (7, 5, "INSERT", 3, "Candy", 500.0, "Open"),
+    (3, 2, "INSERT", 71, "Quill Books", 12.25, "Draft"),
+    (4, 2, "INSERT", 72, "Harbour Cafe", 48.5, "Draft"),
+    (5, 3, "UPDATE", 71, None, 14.75, None),
+    (6, 4, "DELETE", 72, None, None, None),
+    (7, 5, "INSERT", 73, "Tin Works", 310.0, "Paid"),
 ]
 
 
@@ -132,23 +138,21 @@ def _script_frame(spark):
 
 
 def test_small_script_feed_and_payload(spark):
-    from lakeshape.operators.changefeed import ChangeLog
-
     log = ChangeLog(_script_frame(spark), orders.ORDERS)
     feed = log.changes().select(*orders.FEED_COLUMNS)
     kinds = sorted((r.order_id, r._change_type, r._commit_version, r.amount) for r in feed.collect())
     assert kinds == [
-        (1, "insert", 2, 100.0),
-        (1, "update_postimage", 3, 992.0),
-        (1, "update_preimage", 3, 100.0),
-        (2, "delete", 4, 200.0),
-        (2, "insert", 2, 200.0),
-        (3, "insert", 5, 500.0),
+        (71, "insert", 2, 12.25),
+        (71, "update_postimage", 3, 14.75),
+        (71, "update_preimage", 3, 12.25),
+        (72, "delete", 4, 48.5),
+        (72, "insert", 2, 48.5),
+        (73, "insert", 5, 310.0),
     ]
-    assert sorted(tuple(r) for r in log.table_at().collect()) == [(1, "Frankie", 992.0, "Open"), (3, "Candy", 500.0, "Open")]
+    assert sorted(tuple(r) for r in log.table_at().collect()) == [(71, "Quill Books", 14.75, "Draft"), (73, "Tin Works", 310.0, "Paid")]
     payloads = [r.payload for r in change_payloads(feed, "UTC").filter("payload like '%update_postimage%'").collect()]
     assert payloads == [
-        '{"operation":"update_postimage","order_id":1,"customer":"Frankie","amount":992.0,"status":"Open","eventTime":"2024-01-01T00:03:00.000Z"}'
+        '{"operation":"update_postimage","order_id":71,"customer":"Quill Books","amount":14.75,"status":"Draft","eventTime":"2024-01-01T00:03:00.000Z"}'
     ]
     assert change_payloads(feed, "UTC").count() == 5
 
@@ -216,3 +220,53 @@ def test_event_stream_restart_emits_only_new_changes(spark, sf0001):
     assert len(events) == first + 2
     new = sorted(e["operation"] for e in events if e["order_id"] == 424242)
     assert new == ["delete", "insert"]
+
+
+def test_row_history_gives_the_table_of_every_version(spark, case):
+    base, _, tables = case
+    states = [tuple(r) for r in orders.order_row_history(spark, base).collect()]
+    for v in [*sorted(tables)[::3], max(tables)]:
+        assert bag(r[:4] for r in states if r[4] <= v and (r[5] is None or r[5] > v)) == bag(table_at(tables, v))
+    assert all(r[5] is None or (r[5] > r[4] and r[7] >= r[6]) for r in states)
+
+
+def test_replay_check_finds_a_lost_and_a_doubled_change(spark, case):
+    base, _, tables = case
+    lh = job_lakehouse(spark, "test_replay_check")
+    orders.capture_changes(spark, base, lh)
+    report = {r.version: r for r in orders.order_change_replay_check(spark, base, lh).collect()}
+    assert {v: r.table_rows for v, r in report.items()} == {v: len(rows) for v, rows in tables.items()}
+    assert all(r.reproduces and r.missing_rows == r.extra_rows == 0 for r in report.values())
+    states, changes = lh.read(orders.STATES_TABLE), lh.read(orders.CHANGES_TABLE).cache()
+    versions = orders.statements(spark, base).select("version").distinct()
+    one = changes.filter("_change_type = 'insert' and amount is not null").orderBy(F.desc("_commit_version")).limit(1).cache()
+    cut = one.first()._commit_version
+    for wrong, side in ((changes.exceptAll(one), "missing_rows"), (changes.unionByName(one), "extra_rows")):
+        for r in replay_report(states, wrong, versions, orders.ORDERS.columns).collect():
+            assert r.reproduces == (r.version < cut)
+            assert (r.missing_rows, r.extra_rows) == ((0, 0) if r.version < cut else (1, 0) if side == "missing_rows" else (0, 1))
+
+
+def test_time_travel_reads_one_snapshot_and_the_changes_since(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(orders, "SNAPSHOT_EVERY", 300)
+    lh = job_lakehouse(spark, "test_snapshots")
+    orders.capture_changes(spark, sf0001, lh)
+    _, tables = replay([r.asDict() for r in orders.statements(spark, sf0001).collect()])
+    for v in (-1, 0, 299, 300, 750, 10**6):
+        known = orders.read_recorded_table(lh, min(v, max(tables)))
+        assert bag(known.collect()) == bag(table_at(tables, v))
+    files = orders.read_recorded_table(lh, 750).inputFiles()
+    read = {part.split("=")[1] for file in files for part in file.split("/") if "=" in part}
+    assert len(files) == len({f for f in files if "as_of=600" in f or "_commit_version=" in f}) and "600" in read
+
+
+def test_one_order_changed_ten_thousand_times(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for v in range(30_000):  # insert, update, delete, and again
+        kind = ("INSERT", "UPDATE", "DELETE")[v % 3]
+        rows.append((v, v, t0, kind, 5, "Ann" if kind == "INSERT" else None, float(v) if kind != "DELETE" else None, "Open" if kind == "INSERT" else None))
+    log = ChangeLog(spark.createDataFrame(rows, "stmt_id long, version long, committed_at timestamp, kind string, order_id int, customer string, amount double, status string"), orders.ORDERS)
+    states = log.states().collect()
+    assert len(states) == 20_000
+    assert all(r.valid_to_version == r.valid_from_version + 1 and r.amount == r.valid_from_version for r in states)
