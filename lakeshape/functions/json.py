@@ -20,13 +20,16 @@ def parse_json_object(body: Column | str) -> Column:
     field name is invalid, as its value would be ambiguous).
 
     The parser stops at the end of the first value, so the text is parsed as the
-    first element of an array whose second element must be the one put there."""
+    first element of an array whose second and last element must be the one put there."""
     body = F.col(body) if isinstance(body, str) else body
     pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_AFTER}"]')))
     # as a lambda's variable the pair is parsed once, though it is looked into twice
     alone = F.transform(
         F.array(pair),
-        lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _AFTER, F.try_variant_get(v, "$[0]", "variant")),
+        lambda v: F.when(
+            (F.try_variant_get(v, "$[1]", "string") == _AFTER) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+            F.try_variant_get(v, "$[0]", "variant"),
+        ),
     )
     return F.when(body.rlike(r"^\s*\{"), F.get(alone, 0))
 
@@ -54,8 +57,3 @@ def json_field(v: Column, name: str, kind: str) -> Column:
         is_number = t.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
         return F.when(is_number, F.try_variant_get(v, path, "double"))
     raise ValueError(f"unknown JSON kind {kind!r}")
-
-
-def json_kind_is(v: Column, name: str, kind: str) -> Column:
-    """True when field ``name`` is present, not null and of ``kind``."""
-    return json_field(v, name, kind).isNotNull()

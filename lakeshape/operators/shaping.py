@@ -6,16 +6,12 @@ of a chain collapse into a single Project node.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(f"`{n}`") for n in names])
-
-
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*names)
 
@@ -39,11 +35,6 @@ def strip_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*new)
 
 
-def transform_columns(df: DataFrame, names: Sequence[str], fn: Callable[[Column], Column]) -> DataFrame:
-    """Apply ``fn`` in place to each listed column."""
-    return df.withColumns({n: fn(F.col(f"`{n}`")) for n in names})
-
-
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Lenient casts: a value that does not convert becomes NULL."""
     return df.withColumns({n: F.col(f"`{n}`").try_cast(t) for n, t in types.items()})

@@ -1,6 +1,6 @@
 """A warehouse schema of Parquet tables in a shared folder.
 
-Jobs that must create, replace, append to or merge into a named table do it
+Jobs that must create, replace or merge into a named table do it
 through this class, which only names tables and issues standard Spark SQL and
 DataFrame writes; Spark's catalog keeps the table definitions.
 """
@@ -8,6 +8,7 @@ DataFrame writes; Spark's catalog keeps the table definitions.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,17 @@ class Lakehouse:
         they are all written: a write that fails leaves the table as it was. Earlier
         folders stay for readers still at work on them; remove them on a schedule.
         """
-        folder = f"{self.path(table)}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(folder)
+        self.replace_all({table: df})
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables together: none is touched before the rows of all are written."""
+        folders = {table: f"{self.path(table)}/{uuid.uuid4().hex}" for table in tables}
+        for table, df in tables.items():
+            df.write.mode("errorifexists").parquet(folders[table])
+        for table, folder in folders.items():
+            self._point(table, folder)
+
+    def _point(self, table: str, folder: str) -> None:
         if self.exists(table):
             if self.read(table).schema == self.spark.read.parquet(folder).schema:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
@@ -62,11 +72,9 @@ class Lakehouse:
             self.spark.sql(f"DROP TABLE {self.name(table)}")  # an external table: its files stay
         self.spark.catalog.createTable(f"{self.schema}.{table}", path=folder, source="parquet")
 
-    def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append").format("parquet").option("path", self.path(table))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
+    def publish(self, table: str) -> None:
+        """Let ``table`` be found by its name alone, as a view in the current schema that later sessions have too."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM {self.name(table)}")
 
     def set_properties(self, table: str, properties: dict[str, str]) -> None:
         pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())

@@ -16,53 +16,59 @@ from lakeshape.plans.orders import jobs as orders
 from lakeshape.session import run_dir
 from lakeshape.sources.lakehouse import Lakehouse
 from lakeshape.sources.tables import stream_table
-from lakeshape.streaming import bikes
+from lakeshape.streaming import bikes, events
 from lakeshape.streaming import orders as order_streams
 from lakeshape.streaming.relay import read_relayed, start_relay
-from lakeshape.streaming.sinks import await_all
+from lakeshape.streaming.sinks import BATCH_COLUMN, await_all
 
 
 def _bike_messages(spark: SparkSession, base: str) -> DataFrame:
     return stream_table(spark, base, "bike_feed")
 
 
-def _run_fanout(spark: SparkSession, base: str, job: str, *results: Callable[[Lakehouse], bikes.Result]) -> list[DataFrame]:
-    """Run the bike stream until caught up: the raw readings, then each of ``results``."""
-    lh = job_lakehouse(spark, job)
+def _run_fanout(
+    spark: SparkSession, base: str, job: str, lakehouse: Lakehouse | None, *results: Callable[[Lakehouse], bikes.Result]
+) -> list[DataFrame]:
+    """Run the bike stream until caught up: the raw readings, then each of ``results``.
+
+    The tables can be queried by their names alone. With a ``lakehouse`` of an earlier run, the stream goes on where that one stopped."""
+    lh = lakehouse or job_lakehouse(spark, job)
     kept = [result(lh) for result in results]
     settings = bikes.StreamSettings(checkpoints=f"{lh.root}/_checkpoints")
     await_all([bikes.start_bike_fanout(_bike_messages(spark, base), lh, settings, kept)])
+    for table in (bikes.RAW_TABLE, *(k.table.name for k in kept)):
+        lh.publish(table)
     return [lh.read(bikes.RAW_TABLE).select(*READING_COLUMNS), *(k.table.read() for k in kept)]
 
 
-def bike_raw_ingest(spark: SparkSession, base: str) -> DataFrame:
+def bike_raw_ingest(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Typed readings appended to table ``bikes`` by the stream, with the street windows beside them."""
-    return _run_fanout(spark, base, "bike_raw_ingest", bikes.street_windows)[0]
+    return _run_fanout(spark, base, "bike_raw_ingest", lakehouse, bikes.street_windows)[0]
 
 
-def bike_street_window_sums(spark: SparkSession, base: str) -> DataFrame:
+def bike_street_window_sums(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Per-street 5-second window sums: ``bikes_by_street``, the fan-out's second branch."""
-    return _run_fanout(spark, base, "bike_street_window_sums", bikes.street_windows)[1]
+    return _run_fanout(spark, base, "bike_street_window_sums", lakehouse, bikes.street_windows)[1]
 
 
-def bike_neighbourhood_window_sums(spark: SparkSession, base: str) -> DataFrame:
+def bike_neighbourhood_window_sums(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Bikes, empty docks and readings per neighbourhood in 5-second windows, from the stream."""
-    return _run_fanout(spark, base, "bike_neighbourhood_window_sums", bikes.neighbourhood_windows)[1]
+    return _run_fanout(spark, base, "bike_neighbourhood_window_sums", lakehouse, bikes.neighbourhood_windows)[1]
 
 
-def bike_street_hourly_offset(spark: SparkSession, base: str) -> DataFrame:
+def bike_street_hourly_offset(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Bikes per street in one-hour windows starting a quarter past, from the stream."""
-    return _run_fanout(spark, base, "bike_street_hourly_offset", bikes.street_hours)[1]
+    return _run_fanout(spark, base, "bike_street_hourly_offset", lakehouse, bikes.street_hours)[1]
 
 
-def bike_street_sliding_sums(spark: SparkSession, base: str) -> DataFrame:
+def bike_street_sliding_sums(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Bikes per street in one-minute windows sliding every five seconds, from the stream."""
-    return bikes.sliding_minutes(_run_fanout(spark, base, "bike_street_sliding_sums", bikes.street_windows)[1])
+    return bikes.sliding_minutes(_run_fanout(spark, base, "bike_street_sliding_sums", lakehouse, bikes.street_windows)[1])
 
 
-def bike_dock_latest(spark: SparkSession, base: str) -> DataFrame:
+def bike_dock_latest(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Latest reading per dock, from the dock-state table the stream keeps current."""
-    return _run_fanout(spark, base, "bike_dock_latest", bikes.dock_state)[1]
+    return _run_fanout(spark, base, "bike_dock_latest", lakehouse, bikes.dock_state)[1]
 
 
 def event_relay(spark: SparkSession, base: str) -> DataFrame:
@@ -73,6 +79,19 @@ def event_relay(spark: SparkSession, base: str) -> DataFrame:
     return read_relayed(spark, sink)
 
 
+def order_event_store(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Order changes sent as JSON messages and received into the typed table ``order_events``.
+
+    With a ``lakehouse`` of an earlier run, only what is new since is sent and stored."""
+    lh = lakehouse or job_lakehouse(spark, "order_event_store")
+    sent, checkpoints = lh.path("order_messages"), f"{lh.root}/_checkpoints"
+    await_all([order_streams.start_change_events(spark, orders.recorded_orders(spark, base), sent, f"{checkpoints}/messages")])
+    messages = events.read_messages(spark, "text", {"path": sent})
+    await_all([events.start_event_store(messages, lh, f"{checkpoints}/order_events")])
+    lh.publish(events.ORDER_EVENTS_TABLE)
+    return lh.read(events.ORDER_EVENTS_TABLE).drop(BATCH_COLUMN)
+
+
 def order_change_events(spark: SparkSession, base: str) -> DataFrame:
     """Stream the recorded order changes into JSON events."""
     sink = run_dir(spark, "order_change_events")

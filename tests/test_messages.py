@@ -17,6 +17,7 @@ from lakeshape.streaming.relay import read_relayed, start_relay
         ('{"a":1} junk', False),
         ('{"a":1},{"b":2}', False),
         ('{"a":1}]', False),
+        ('{"a":1},"end of body"', False),
         ('{"a":1', False),
         ("[1]", False),
         ("", False),
