@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -23,12 +24,13 @@ from lakeshape.session import materialize, run_dir
 MIN_PAGES = 5  # a template is on this many different pages of its host at least
 OWN_SHARE = 0.2  # a page with less text of its own than this is a copy of others
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|<[a-zA-Z/][^>]*\Z""", re.S)
+# A quote means something after an equals sign only, so a stray one doesn't swallow the text that follows.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>|<[!?][^>]*>|<[a-zA-Z/][^>]*\Z""", re.S)
 NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style title textarea noscript template iframe xmp".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
-DROPPED = set("head nav footer aside form button select menu dialog svg canvas object audio video map datalist".split()) | RAW
+DROPPED = set("head nav footer aside button select label legend menu dialog svg canvas object audio video map datalist".split()) | RAW
 # A class, id or role that is one of these marks what is not the article. Names with a second meaning, such as
 # "menu" or "related", aren't among them: there the other pages of the host decide.
 MARKS = set(
@@ -42,6 +44,8 @@ WHOLE = {"html", "body", "main", "article"}  # never a template
 # Single items and short paragraphs recur by chance, as "1 cup of sugar" does in recipes. They need this many
 # words to be a template of their own; the list, table or section around them needs none.
 LEAST_WORDS = dict.fromkeys("li dt dd td th tr caption".split() + sorted(HEADINGS), 8) | dict.fromkeys("p blockquote pre figcaption".split(), 4)
+ARTICLE_WORDS = 8  # any other block inside an article needs as many: "Step one" recurs in articles as well
+NOTICES = {"ad", "ads", "advert", "advertisement", "advertisements", "anzeige", "annonce", "publicidad", "publicité", "sponsored", "werbung"}
 # An open element of the second set ends when one of the first begins.
 BLOCKS = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -75,10 +79,11 @@ def _unwanted(tag: str, attributes: str, inside: bool) -> bool:
 class _Block:
     """An open element that is no inline one."""
 
-    __slots__ = ("astray", "barred", "content", "first", "size", "words")
+    __slots__ = ("astray", "barred", "content", "first", "size", "within", "words")
 
-    def __init__(self, first: int, barred: bool, astray: bool) -> None:
+    def __init__(self, first: int, barred: bool, astray: bool, within: bool) -> None:
         self.first, self.barred, self.astray = first, barred, astray
+        self.within = within  # an article or main
         self.content: list[str] = []  # runs of text and hashes of inner blocks
         self.size = self.words = 0
 
@@ -93,14 +98,15 @@ def _read(page: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     mains: list[tuple[int, int, bool]] = []
     stack: list[tuple[str, bool, bool]] = []  # tag, muted, inside an article
     # Barred text is in an unwanted element. An article or main in there is astray: it is taken if there is no other.
-    blocks = [_Block(0, False, False)]
+    blocks = [_Block(0, False, False, False)]
+    forms: list[tuple[int, int]] = []
 
     def flush() -> None:
         if buffer:
             text = " ".join("".join(buffer).split())
             buffer.clear()
             block = blocks[-1]
-            if text and not block.barred:
+            if text and not block.barred and text.lower() not in NOTICES:
                 runs.append((text, block.astray))
                 block.content.append(text)
                 block.size += len(text) + 1
@@ -115,11 +121,13 @@ def _read(page: str) -> tuple[str, list[tuple[int, int, int, int]]]:
             block = blocks.pop()
             if (tag == "article" and not inside) or tag == "main":
                 (articles if tag == "article" else mains).append((block.first, len(runs), block.astray))
+            elif tag == "form":
+                forms.append((block.first, len(runs)))
             outer = blocks[-1]
             if not block.content or block.barred:
                 continue
             digest = xxhash.xxh64_intdigest(f"{tag} {' '.join(block.content)}") - 2**63
-            if tag not in WHOLE and block.words >= LEAST_WORDS.get(tag, 1):
+            if tag not in WHOLE and block.words >= LEAST_WORDS.get(tag, ARTICLE_WORDS if block.within else 1):
                 found.append((digest, block.first, len(runs), block.size))
                 block.size = 0
             if not outer.barred:
@@ -176,7 +184,7 @@ def _read(page: str) -> tuple[str, list[tuple[int, int, int, int]]]:
         barred, astray = outer.barred or muted or unwanted, outer.astray
         if barred and not inside and tag in ("article", "main"):
             barred, astray = False, True
-        blocks.append(_Block(len(runs), barred, astray))
+        blocks.append(_Block(len(runs), barred, astray, outer.within or tag in ("article", "main")))
         stack.append((tag, False, inside))
     close(0)
     flush()
@@ -191,6 +199,11 @@ def _read(page: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     for first, last, astray in spans:
         for i in range(first, last):
             taken[i] |= runs[i][1] == astray
+    # Some sites put whole pages into a form. Any other form goes with all it says.
+    sizes = [0, *accumulate(len(text) * wanted for (text, _), wanted in zip(runs, taken, strict=True))]
+    for first, last in forms:
+        if 2 * (sizes[last] - sizes[first]) <= sizes[-1]:
+            taken[first:last] = bytes(last - first)
     starts = [0]
     for (text, _), wanted in zip(runs, taken, strict=True):
         starts.append(starts[-1] + (len(text) + 1 if wanted else 0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -187,6 +188,28 @@ def test_names_of_elements_do_not_cost_the_article(spark):
     assert texts_of(spark, bodies) == ["Related work On search", "Main text", "Comments Text", "Main text"]
 
 
+def test_forms_and_stray_quotes_cost_no_text(spark):
+    bodies = [
+        "<form action='x'><div><p>A page inside a form, as old sites have it.</p><label>Name</label><input><button>Send</button></div></form>",
+        "<p>Long enough to be the text of this page.</p><form>Search this site <input></form>",
+        """<p class="a"">Hello</p><p>Mid</p><p class="b" id="c"">World</p>""",
+        "<p title='a > b'>1 < 2 <b>and</b></p><p>Advertisement</p><a href=x title=\"it's\">it's</a>",
+    ]
+    assert texts_of(spark, bodies) == ["A page inside a form, as old sites have it.", "Long enough to be the text of this page.", "Hello Mid World", "1 < 2 and it's"]
+
+
+def test_short_steps_stay_in_articles(spark):
+    own = [" ".join(prose(400 + i, 30)) for i in range(8)]
+    assert texts_of(spark, [f"<article><div>Step one</div><p>{text}</p></article>" for text in own]) == [f"Step one {text}" for text in own]
+
+
+@pytest.mark.parametrize("page", ["<" + "a" * 1_000_000, "<a " * 300_000, "<p>word " * 120_000, '<p a="' * 160_000, "x < y " * 160_000, "<form><div>" * 90_000])
+def test_a_million_characters_take_a_moment(page):
+    started = time.process_time()
+    page_text._read(page)
+    assert time.process_time() - started < 5
+
+
 def test_template_blocks_go_as_a_whole(spark):
     own = [" ".join(prose(300 + i, 30)) for i in range(8)]
     site = "<div>Site of the year <ul><li>A</li></ul></div>"
