@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from lakeshape.functions.json import json_field, parse_json_object
 from lakeshape.functions.sketches import approx_distinct
-from lakeshape.operators.sequence import prefix_max_before, previous_value
+from lakeshape.operators.nearest import nearest_target, valid_place
+from lakeshape.operators.ranges import least_covering
+from lakeshape.operators.sequence import nearest_values, prefix_max_before, previous_value
+from lakeshape.operators.shaping import latest_per_key
 from lakeshape.plans.common import job_lakehouse
+from lakeshape.session import materialize, run_dir
 from lakeshape.sources.lakehouse import Lakehouse
 from lakeshape.sources.tables import read_table, spread_scan
 
@@ -230,3 +234,59 @@ def neighbourhood_sums(readings_df: DataFrame, duration: str = WINDOW) -> DataFr
 def bike_readings(spark: SparkSession, base: str) -> DataFrame:
     """The raw bike table computed in batch (same rows as the streaming ingest)."""
     return readings(spark, base).select(*READING_COLUMNS)
+
+
+def bike_nearest_stocked_dock(spark: SparkSession, base: str) -> DataFrame:
+    """For every dock that is empty now, the nearest dock with bikes, by great-circle distance.
+
+    Docks without a valid position are left out on both sides; if no dock has bikes, the rest is NULL."""
+    docks = readings(spark, base).filter(F.col("BikepointID").isNotNull())
+    docks = latest_per_key(docks.select("BikepointID", "arrival_time", "seq", "Street", "Latitude", "Longitude", "No_Bikes"), ["BikepointID"], ["arrival_time", "seq"])
+    docks = materialize(docks.filter(valid_place("Latitude", "Longitude")), f"{run_dir(spark, 'nearest_dock')}/docks")
+    places = docks.select("BikepointID", "No_Bikes", F.col("Latitude").alias("latitude"), F.col("Longitude").alias("longitude"))
+    empty, stocked = (places.filter(which).drop("No_Bikes") for which in ("No_Bikes = 0", "No_Bikes > 0"))
+    found = nearest_target(empty, stocked, "BikepointID")
+    there = docks.select(F.col("BikepointID").alias("nearest"), F.col("Street").alias("nearest_street"), F.col("No_Bikes").alias("nearest_bikes"))
+    return empty.select("BikepointID").join(found, "BikepointID", "left").join(there, "nearest", "left").select(
+        "BikepointID", F.col("nearest").alias("nearest_dock"), F.col("distance").alias("distance_m"), "nearest_street", "nearest_bikes"
+    )
+
+
+def bike_stream_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per broker partition and minute of arrival: messages, how many are not processed yet, and the mean, 99th percentile
+    and longest delay in seconds until the first batch that read them was done."""
+    messages = read_table(spark, base, "bike_feed").select("seq", "arrival_time").dropDuplicates(["seq"])
+    batches = read_table(spark, base, "bike_progress").select(F.col("first_seq").alias("first"), F.col("last_seq").alias("last"), "processed_at")
+    done = least_covering(messages, "seq", batches, "processed_at", "done_at")
+    delay = (F.unix_micros("done_at") - F.unix_micros("arrival_time")) / 1_000_000
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds("arrival_time") / 60) * 60)
+    lags = done.select(F.floor(F.col("seq") / PARTITION_SPAN).alias("broker_partition"), minute.alias("minute_start"), delay.alias("delay"))
+    return lags.groupBy("broker_partition", "minute_start").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("delay").isNull()).alias("unprocessed"),
+        F.avg("delay").alias("mean_delay"),
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay)").alias("p99_delay"),
+        F.max("delay").alias("max_delay"),
+    )
+
+
+def empty_spells(readings_df: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Every longest run of a dock's readings without bikes. A dock's readings are searched in spans of time side by side;
+    runs that reach over the edge of a span come out whole."""
+    r = readings_df.filter(F.col("BikepointID").isNotNull() & F.col("No_Bikes").isNotNull())
+    r = r.select("BikepointID", F.struct("arrival_time", "seq").alias("at"), "No_Bikes")
+    span, dock = F.date_trunc(bucket, "at.arrival_time"), ["BikepointID"]
+    r = nearest_values(r, dock, "at", {"previous": F.col("No_Bikes")}, span)
+    r = r.withColumn("begins", F.when((F.col("No_Bikes") == 0) & (F.coalesce("previous", F.lit(1)) != 0), F.col("at")))
+    r = nearest_values(r, dock, "at", {"begun": F.col("begins")}, span)
+    stocked = F.when(F.col("No_Bikes") != 0, F.col("at.arrival_time"))
+    r = nearest_values(r, dock, "at", {"spell_end": stocked}, span, later=True).filter("No_Bikes = 0")
+    spells = r.groupBy("BikepointID", F.coalesce("begins", "begun").alias("start")).agg(F.count(F.lit(1)).alias("readings"), F.min("spell_end").alias("spell_end"))
+    seconds = (F.unix_micros("spell_end") - F.unix_micros("start.arrival_time")) / 1_000_000
+    start = [F.col("start.seq").alias("first_seq"), F.col("start.arrival_time").alias("spell_start")]
+    return spells.select("BikepointID", *start, "spell_end", "readings", seconds.alias("empty_seconds"))
+
+
+def bike_dock_empty_spells(spark: SparkSession, base: str) -> DataFrame:
+    """Every spell during which a dock stood empty, with its start, end and length."""
+    return empty_spells(readings(spark, base))

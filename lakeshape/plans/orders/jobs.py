@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshape.operators.changefeed import (
@@ -36,9 +36,9 @@ ORDERS = TableSpec(
 )
 ORDERS_DDL = "order_id INT, customer STRING, amount DOUBLE, status STRING"
 FEED_COLUMNS = [*ORDERS.columns, *CHANGE_COLUMNS]
-FEED_DDL = ORDERS_DDL + ", _change_type STRING, _commit_timestamp TIMESTAMP, _commit_version BIGINT"
-# Column order of the change table: the partition column comes last.
-STORED_FEED_COLUMNS = [*ORDERS.columns, "_change_type", "_commit_timestamp", "_commit_version"]
+# The change table is partitioned by ranges of versions, named by their first one.
+VERSION_RANGE, VERSIONS_PER_RANGE = "_from_version", 1_000
+FEED_DDL = f"{ORDERS_DDL}, _change_type STRING, _commit_version BIGINT, _commit_timestamp TIMESTAMP, {VERSION_RANGE} BIGINT"
 
 # The property the SET_PROPERTIES statement sets: it turns the change feed on.
 CHANGE_FEED_PROPERTIES = {"delta.enableChangeDataFeed": "true"}
@@ -96,23 +96,30 @@ def order_table_properties(spark: SparkSession, base: str, lakehouse: Lakehouse
 def capture_changes(spark: SparkSession, base: str, lh: Lakehouse) -> None:
     """Apply the statement log: create the orders table if absent, enable its
     change feed, append the change rows of versions not yet recorded to the
-    append-only change table (partitioned by commit version), and write the row states, the
+    append-only change table, and write the row states, the
     snapshots and the final table. Running it again records nothing twice."""
     create_orders_table(lh)
     lh.replace(change_log(spark, base).states(), STATES_TABLE)
     states = lh.read(STATES_TABLE)
-    changes = changes_of(states, ORDERS.columns).select(*STORED_FEED_COLUMNS)
-    lh.create_if_absent(CHANGES_TABLE, FEED_DDL, partitioned_by="_commit_version")
+    changes = changes_of(states, ORDERS.columns).select(*FEED_COLUMNS, version_range(F.col("_commit_version")).alias(VERSION_RANGE))
+    lh.create_if_absent(CHANGES_TABLE, FEED_DDL, partitioned_by=VERSION_RANGE)
     recorded = lh.read(CHANGES_TABLE).agg(F.max("_commit_version")).first()[0]
     if recorded is not None:
         changes = changes.filter(F.col("_commit_version") > recorded)
-    # REBALANCE lets AQE write each version's rows as few, evenly sized files and
-    # still split a version that is very large.
-    changes.hint("rebalance", "_commit_version").write.insertInto(lh.name(CHANGES_TABLE))
+    # REBALANCE lets AQE write each range's rows as few, evenly sized files and
+    # still split a range that is very large.
+    changes.hint("rebalance", VERSION_RANGE).write.insertInto(lh.name(CHANGES_TABLE))
     _write_snapshots(states, last_version(spark, base), lh)
     rows_at(states).select(*ORDERS.columns).hint("rebalance").write.insertInto(lh.name(ORDERS_TABLE), overwrite=True)
 
 
+def version_range(version: Column | int) -> Column | int:
+    """The first version of the range that ``version`` is in."""
+    if isinstance(version, int):
+        return version // VERSIONS_PER_RANGE * VERSIONS_PER_RANGE
+    return F.floor(version / VERSIONS_PER_RANGE) * VERSIONS_PER_RANGE
+
+
 def _write_snapshots(states: DataFrame, last: int, lh: Lakehouse) -> None:
     """The rows of every ``SNAPSHOT_EVERY``-th version, by version (``as_of``)."""
     first = F.ceil(F.col("valid_from_version") / SNAPSHOT_EVERY) * SNAPSHOT_EVERY
@@ -145,9 +152,11 @@ def recorded_orders(spark: SparkSession, base: str) -> Lakehouse:
 
 def read_recorded_feed(lh: Lakehouse, start: int = 0, end: int | None = None) -> DataFrame:
     """Change rows recorded in the change table from version ``start`` on, up to ``end``; the
-    version filter prunes the table's version partitions."""
-    feed = lh.read(CHANGES_TABLE).filter(F.col("_commit_version") >= start)
-    return (feed if end is None else feed.filter(F.col("_commit_version") <= end)).select(*FEED_COLUMNS)
+    filter on version ranges prunes the table's partitions."""
+    feed = lh.read(CHANGES_TABLE).filter((F.col(VERSION_RANGE) >= version_range(start)) & (F.col("_commit_version") >= start))
+    if end is not None:
+        feed = feed.filter((F.col(VERSION_RANGE) <= end) & (F.col("_commit_version") <= end))
+    return feed.select(*FEED_COLUMNS)
 
 
 def read_recorded_table(lh: Lakehouse, version: int) -> DataFrame:
@@ -239,3 +248,19 @@ def order_status_summary(spark: SparkSession, base: str) -> DataFrame:
     return order_table_snapshot(spark, base).groupBy("status").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("total_amount")
     )
+
+
+def order_status_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Per status and minute: orders that enter it, orders that leave it, and how many are in it then.
+
+    An update of an order gives all its rows the same status or none a new one, so of the images before and after it,
+    those that cancel out have not moved.
+    """
+    feed = change_feed(spark, base)
+    step = F.when(F.col("_change_type").isin("insert", "update_postimage"), 1).otherwise(-1)
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds("_commit_timestamp") / 60) * 60).alias("minute_start")
+    moves = feed.groupBy("status", "order_id", "_commit_version", minute).agg(F.sum(step).alias("step")).filter("step != 0")
+    moved = [F.sum(F.greatest(side * F.col("step"), F.lit(0))).alias(n) for side, n in ((1, "orders_in"), (-1, "orders_out"))]
+    flow = moves.groupBy("status", "minute_start").agg(*moved)
+    upto = Window.partitionBy("status").orderBy("minute_start")  # one row per minute
+    return flow.withColumn("orders_held", F.sum(F.col("orders_in") - F.col("orders_out")).over(upto))

@@ -36,6 +36,7 @@ PROJECTION_LABELS = {
 # Areas that are aggregates of countries, and the code of a sex total.
 AGGREGATE_AREAS = ["EA20", "EU27_2020"]
 SEX_TOTAL = "T"
+AGE_TOTAL = "TOTAL"
 
 # The years the headline report sums.
 HEADLINE_YEARS = ["2022", "2023", "2025", "2030", "2035", "2040", "2045", "2050"]
@@ -216,3 +217,14 @@ def population_cell_flags(spark: SparkSession, base: str) -> DataFrame:
     )
     other = F.col("rows") - F.col("plain") - F.col("missing") - F.col("flagged")
     return counts.select("year", "plain", "missing", "flagged", other.alias("other"))
+
+
+def population_age_structure(spark: SparkSession, base: str) -> DataFrame:
+    """Population per age, sex, area, scenario and year. Age totals are left out, so that sums over ages count
+    everyone once; repeated rows of the file count once too."""
+    df = shaping.split_to_columns(raw_projection(spark, base).distinct(), "series_key", KEY_PARTS)
+    df = df.filter(F.col("geo").isNotNull() & (F.col("age") != AGE_TOTAL) & (F.col("sex") != SEX_TOTAL) & ~F.col("geo").isin(AGGREGATE_AREAS))
+    df = df.withColumn("projection", shaping.recode_values(F.col("projection"), PROJECTION_LABELS))
+    df = shaping.rename_columns(df, {c: _year_of(c) for c in df.columns if _year_of(c) and _year_of(c) != c})
+    years, keys = shaping.year_columns(df), ["projection", "sex", "geo", "age"]
+    return _long(_sum_years(shaping.cast_year_columns(df, "int"), keys, years), keys, years, "population", "bigint")

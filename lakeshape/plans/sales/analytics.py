@@ -111,3 +111,29 @@ def customer_value_segments(spark: SparkSession, base: str, relative_error: floa
     return scored.withColumn("segment", segment.otherwise(F.lit("Other"))).join(regions, "CustomerKey", "left").select(
         "CustomerKey", "SalesRegion", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score", "segment"
     )
+
+
+MONTHS_PER_WORD = 60
+
+
+def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in each later month, and which share.
+
+    A customer's active months are bits that tasks merge on the way, so a customer with very many lines is one
+    small row per task, and the sales are never joined with themselves. Sales without a real date are left out.
+    """
+    date = F.try_to_timestamp(F.col("SalesOrderDateKey").cast("string"), F.lit("yyyyMMdd"))
+    date = F.when(F.col("SalesOrderDateKey").between(1_01_01, 9999_12_31), date)
+    sales = read_table(spark, base, "fact_sales_order").select("CustomerKey", (F.year(date) * 12 + F.month(date) - 1).alias("month")).filter("month is not null")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("month") % MONTHS_PER_WORD)
+    words = sales.groupBy("CustomerKey", F.floor(F.col("month") / MONTHS_PER_WORD).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    months = F.filter(F.sequence(F.lit(0), F.lit(MONTHS_PER_WORD - 1)), lambda m: F.getbit("bits", m) == 1)
+    words = words.select("CustomerKey", F.transform(months, lambda m: F.col("word") * MONTHS_PER_WORD + m).alias("months"))
+    customers = words.groupBy("CustomerKey").agg(F.flatten(F.collect_list("months")).alias("months"))
+    active = customers.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = active.groupBy("first", "month").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.filter("first = month").select("first", F.col("customers").alias("size"))
+    cohort = F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1))
+    return counts.join(sizes, "first").select(
+        cohort.alias("cohort_month"), (F.col("month") - F.col("first")).alias("months_later"), "customers", (F.col("customers") / F.col("size")).alias("retained")
+    )

@@ -192,7 +192,7 @@ def test_recorded_feed_read_prunes_versions(spark, sf0001):
     df = orders.read_recorded_feed(lh, v)
     mode = df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     text = df._jdf.queryExecution().explainString(mode)
-    assert "PartitionFilters: [isnotnull(_commit_version" in text and f">= {v})" in text
+    assert "PartitionFilters: [isnotnull(_from_version" in text and f">= {orders.version_range(v)})" in text
     want = orders.change_feed(spark, sf0001).filter(F.col("_commit_version") >= v)
     assert bag(_norm(r) for r in df.collect()) == bag(_norm(r) for r in want.collect())
 
@@ -210,8 +210,8 @@ def test_event_stream_restart_emits_only_new_changes(spark, sf0001):
     last = orders.last_version(spark, sf0001)
     t = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
     extra = spark.createDataFrame(
-        [(424242, "Test Customer", 12.5, "Open", "insert", t, last + 1), (424242, "Test Customer", 12.5, "Open", "delete", t, last + 2)],
-        "order_id int, customer string, amount double, status string, _change_type string, _commit_timestamp timestamp, _commit_version long",
+        [(424242, "Test Customer", 12.5, "Open", "insert", last + 1, t, 0), (424242, "Test Customer", 12.5, "Open", "delete", last + 2, t, 0)],
+        "order_id int, customer string, amount double, status string, _change_type string, _commit_version long, _commit_timestamp timestamp, _from_version long",
     )
     extra.write.insertInto(lh.name(orders.CHANGES_TABLE))
     await_all([start_change_events(spark, lh, sink, ck)])
@@ -255,9 +255,15 @@ def test_time_travel_reads_one_snapshot_and_the_changes_since(spark, sf0001, mon
     for v in (-1, 0, 299, 300, 750, 10**6):
         known = orders.read_recorded_table(lh, min(v, max(tables)))
         assert bag(known.collect()) == bag(table_at(tables, v))
-    files = orders.read_recorded_table(lh, 750).inputFiles()
-    read = {part.split("=")[1] for file in files for part in file.split("/") if "=" in part}
-    assert len(files) == len({f for f in files if "as_of=600" in f or "_commit_version=" in f}) and "600" in read
+    monkeypatch.setattr(orders, "VERSIONS_PER_RANGE", 200)
+    lh = job_lakehouse(spark, "test_version_ranges")
+    orders.capture_changes(spark, sf0001, lh)
+    table = orders.read_recorded_table(lh, 750)
+    assert bag(table.collect()) == bag(table_at(tables, 750))
+    text = table._jdf.queryExecution().toString()
+    assert "as_of" in text and "600" in text
+    read = [line for line in text.splitlines() if "FileScan" in line]
+    assert read and all("PartitionFilters: [isnotnull(" in line for line in read)
 
 
 def test_one_order_changed_ten_thousand_times(spark):
@@ -270,3 +276,20 @@ def test_one_order_changed_ten_thousand_times(spark):
     states = log.states().collect()
     assert len(states) == 20_000
     assert all(r.valid_to_version == r.valid_from_version + 1 and r.amount == r.valid_from_version for r in states)
+
+
+def test_status_flow_follows_every_row(spark, case):
+    base, changes, tables = case
+    want: dict[tuple, list[int]] = {}
+    moves = [(c[3], "out" if c[4] == "delete" else "in", c[6]) for c in changes if c[4] in ("insert", "delete")]
+    images = [c for c in changes if c[4].startswith("update")]
+    for before, after in zip(images[::2], images[1::2], strict=True):  # the replay lists them in pairs
+        if before[3] != after[3]:
+            moves += [(before[3], "out", before[6]), (after[3], "in", after[6])]
+    for status, side, when in moves:
+        want.setdefault((status, when.replace(second=0, microsecond=0, tzinfo=None)), [0, 0])[side == "out"] += 1
+    found = orders.order_status_flow(spark, base).collect()
+    assert {(r.status, r.minute_start): [r.orders_in, r.orders_out] for r in found} == want
+    last = {r.status: r.orders_held for r in sorted(found, key=lambda r: r.minute_start)}
+    final = bag((r[3],) for r in table_at(tables, 10**12))
+    assert {(s,): n for s, n in last.items() if n} == dict(final)
