@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshape.llm.labelled import best_cut, sample_documents
-from lakeshape.llm.words import Numbered, bound_batches, texts, words
+from lakeshape.llm.words import Numbered, bound_batches, release_memory, texts, words
 
 BUCKETS, SIZE = 2**15, 12
 WIDTHS, FILTERS = (1, 2, 3), 8
@@ -174,6 +174,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, per_class: int = PER_CL
     if len(set(marks.tolist())) == 2:
         model.fit([d for d, k in zip(documents, kept_back, strict=True) if not k], marks[~kept_back])
         model.calibrate([d for d, k in zip(documents, kept_back, strict=True) if k], marks[kept_back])
+    del rows, documents
+    release_memory()
     return model
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count, pairwise
@@ -47,7 +49,7 @@ def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -57,3 +59,12 @@ def bound_batches(spark: SparkSession) -> None:
     for name, value in BATCHES.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def release_memory() -> None:
+    """Give back to the system what this process no longer uses. Freed memory otherwise stays with a driver or worker
+    that has held much at once, and is missing in the jobs that follow."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # in GNU's C library
+        trim(0)
