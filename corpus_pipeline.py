@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshape.llm import decontamination, line_dedup, ngram_join, subword, toxicity
+from lakeshape.llm.words import release_memory
 from lakeshape.session import materialize, run_dir
 from lakeshape.sources.tables import read_table
 
@@ -62,6 +63,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    release_memory()  # of the tables that the search for near duplicates needed
     rows = _keyed(docs)
     leaks = decontamination.find_leaks(rows.select(F.col("key").alias("doc_id"), "row.text"), read_table(spark, base, "benchmark"))
     leaks = materialize(leaks.select(F.col("doc_id").alias("key")).distinct(), f"{run_dir(spark, 'pipeline')}/leaks")
