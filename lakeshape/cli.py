@@ -21,6 +21,7 @@ from lakeshape.plans.sales import analytics, star
 from lakeshape.plans.stores import jobs as stores
 from lakeshape.plans.stores import models as store_models
 from lakeshape.plans.warehouse import jobs as warehouse
+from lakeshape.plans.warehouse import publish
 from lakeshape.session import apply_recommended_conf
 from lakeshape.streaming import jobs as streams
 
@@ -45,6 +46,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "customer_identity_groups": analytics.customer_identity_groups,
     "customer_value_segments": analytics.customer_value_segments,
     "product_pair_counts": analytics.product_pair_counts,
+    "customer_cohort_retention": analytics.customer_cohort_retention,
     "star_rule_violations": warehouse.star_rule_violations,
     "dim_customer_conform": warehouse.dim_customer_conform,
     "dim_product_conform": warehouse.dim_product_conform,
@@ -59,6 +61,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "dim_customer_default_summary": warehouse.dim_customer_default_summary,
     "dim_product_default_summary": warehouse.dim_product_default_summary,
     "agent_selected_views": warehouse.agent_selected_views,
+    "sales_warehouse_publish": publish.sales_warehouse_publish,
     "population_clean_load": population.population_clean_load,
     "population_baseline_trend": population.population_baseline_trend,
     "population_long": population.population_long,
@@ -68,6 +71,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "population_linear_trend": population.population_linear_trend,
     "population_cell_flags": population.population_cell_flags,
     "population_year_sums": population.population_year_sums,
+    "population_age_structure": population.population_age_structure,
     "store_line_rejects": stores.store_line_rejects,
     "store_survey_upsert": stores.store_survey_upsert,
     "store_size_distribution": stores.store_size_distribution,
@@ -82,6 +86,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order_net_changes": orders.order_net_changes,
     "order_status_summary": orders.order_status_summary,
     "order_table_properties": orders.order_table_properties,
+    "order_row_history": orders.order_row_history,
+    "order_change_replay_check": orders.order_change_replay_check,
+    "order_status_flow": orders.order_status_flow,
+    "order_event_store": streams.order_event_store,
     "order_change_events": streams.order_change_events,
     "order_change_stream_late_start": streams.order_change_stream_late_start,
     "bike_raw_ingest": streams.bike_raw_ingest,
@@ -100,6 +108,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "bike_heavy_streets_approx": bikes.bike_heavy_streets_approx,
     "bike_late_readings": bikes.bike_late_readings,
     "bike_dock_changes": bikes.bike_dock_changes,
+    "bike_nearest_stocked_dock": bikes.bike_nearest_stocked_dock,
+    "bike_stream_lag": bikes.bike_stream_lag,
+    "bike_dock_empty_spells": bikes.bike_dock_empty_spells,
     "bike_dock_location_clusters": bike_models.bike_dock_location_clusters,
     "bike_demand_forecast": bike_models.bike_demand_forecast,
 }
