@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +33,12 @@ HEAD = 120_000
 OWN = 6_000
 SHARED = 2_000
 STATES = 8
-SEGMENT = 256  # training cuts texts into pieces of this many tokens; scoring does not
-START_SEGMENTS = 4_000
+SEGMENT = 256  # tokens of a text that training counts at once; scoring takes texts whole
+CONTEXT = 48  # tokens before and after them that tell the state at the edges
+START_TEXTS = 1_000  # texts that the first guess is fitted to, with up to START_TOKENS each
+START_TOKENS = 1_024
 FLUSH = 300_000
+BRANCHES = 64  # groups of tasks whose counts are added up first
 
 
 def word_key(word: bytes) -> int:
@@ -97,10 +101,11 @@ class _Model:
         move = np.full((STATES, STATES), 0.02 / STATES) + 0.98 * np.eye(STATES)
         return _Model(np.full(STATES, 1 / STATES), move, emit / emit.sum(0))
 
-    def expect(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected counts of starts, moves and emissions over padded ``segments`` (-1: no token)."""
+    def expect(self, segments: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected counts of starts, moves and emissions over padded ``segments`` (-1: no token), at the ``counted`` tokens."""
         steps = segments.T
         live = steps >= 0
+        counted = counted.T
         seen = np.where(live[..., None], self.emit[steps], 1.0).astype(np.float32)
         move = self.move.astype(np.float32)
         ahead = np.empty(seen.shape, np.float32)
@@ -118,15 +123,15 @@ class _Model:
             if t:
                 behind = seen[t] * back
                 pair = ahead[t - 1] @ move
-                norm = live[t] / np.maximum((pair * behind).sum(1), 1e-30)
+                norm = counted[t] / np.maximum((pair * behind).sum(1), 1e-30)
                 moves += (ahead[t - 1] * norm[:, None]).T @ behind
                 back = behind @ move.T
                 back /= back.sum(1, keepdims=True)
             ahead[t] = both / scale
-        used = steps[live]
-        weights = ahead[live]
+        used = steps[counted]
+        weights = ahead[counted]
         emits = np.stack([np.bincount(used, weights[:, s], len(self.emit)) for s in range(STATES)], 1)
-        return ahead[0].sum(0).astype(float), moves * self.move, emits
+        return ahead[0][counted[0]].sum(0).astype(float), moves * self.move, emits
 
     @staticmethod
     def fit(starts: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> _Model:
@@ -154,25 +159,38 @@ class _Model:
         return out
 
 
-def _segments(column: pa.Array) -> np.ndarray:
-    """The class sequences of a batch, cut and padded to rows of ``SEGMENT``."""
-    parts = []
-    for data in column.to_pylist():
-        classes = np.frombuffer(data, np.uint16).astype(np.int64)
-        rows = -(-len(classes) // SEGMENT)
-        parts.append(np.pad(classes, (0, rows * SEGMENT - len(classes)), constant_values=-1).reshape(rows, SEGMENT))
-    return np.concatenate(parts) if parts else np.empty((0, SEGMENT), np.int64)
+def _segments(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Class sequences cut into padded rows (-1: no token), and which tokens of a row count.
+
+    Every token counts in one row. The others are context, so only a text's first token is a start, and
+    no move between neighbours is lost at a cut.
+    """
+    width = SEGMENT + 2 * CONTEXT
+    rows, counted = [np.empty((0, width), np.int64)], [np.empty((0, width), bool)]
+    for classes in sequences:
+        begins = np.arange(0, len(classes), SEGMENT)[:, None]
+        at = np.maximum(begins - CONTEXT, 0) + np.arange(width)
+        inside = at < len(classes)
+        rows.append(np.where(inside, classes[np.minimum(at, len(classes) - 1)].astype(np.int64), -1))
+        counted.append(inside & (at >= begins) & (at < begins + SEGMENT))
+    return np.concatenate(rows), np.concatenate(counted)
+
+
+def _sequences(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(data, np.uint16) for data in column.to_pylist()]
 
 
 def _train(encoded: DataFrame, rounds: int) -> _Model:
     """Baum-Welch over all training rows, from a start fitted to a bounded sample of them."""
-    heads = encoded.filter("training").select("row_id", F.substring("classes", 1, SEGMENT * 2 * 4).alias("classes"))
-    picked = heads.orderBy(F.xxhash64("row_id")).limit(START_SEGMENTS // 4).toArrow()
-    sample = _segments(picked.column("classes"))
+    place = F.expr(f"cast(pmod(xxhash64(row_id, 1), (n_tokens - 1) div {START_TOKENS} + 1) as int)")  # anywhere in the text
+    pieces = encoded.filter("training").select("row_id", F.substring("classes", place * 2 * START_TOKENS + 1, F.lit(2 * START_TOKENS)).alias("classes"))
+    picked = pieces.orderBy(F.xxhash64("row_id")).limit(START_TEXTS).toArrow()
+    sample, counted = _segments(_sequences(picked.column("classes")))
     model = _Model.guess(sample)
     for _ in range(25 if len(sample) else 0):
-        model = _Model.fit(*model.expect(sample))
+        model = _Model.fit(*model.expect(sample, counted))
     context = encoded.sparkSession.sparkContext
+    names = ["branch", "part", "sums"]
     for _ in range(rounds if len(sample) else 0):
         shared = context.broadcast(pickle.dumps((model.start, model.move, model.emit)))
 
@@ -180,13 +198,14 @@ def _train(encoded: DataFrame, rounds: int) -> _Model:
             here = _Model(*pickle.loads(shared.value))
             totals = [np.zeros_like(here.start), np.zeros_like(here.move), np.zeros_like(here.emit)]
             for batch in batches:
-                rows = _segments(batch.column("classes"))
+                rows, counted = _segments(_sequences(batch.column("classes")))
                 for i in range(0, len(rows), 1024):
-                    for total, more in zip(totals, here.expect(rows[i : i + 1024]), strict=True):
+                    for total, more in zip(totals, here.expect(rows[i : i + 1024], counted[i : i + 1024]), strict=True):
                         total += more
             flat = np.concatenate([t.ravel() for t in totals])
-            parts = np.array_split(flat, 8)
-            yield pa.RecordBatch.from_arrays([pa.array(range(8), pa.int32()), pa.array([p.tolist() for p in parts], pa.list_(pa.float64()))], ["part", "sums"])
+            branch = TaskContext.get().partitionId() % BRANCHES
+            sums = [p.tolist() for p in np.array_split(flat, 8)]
+            yield pa.RecordBatch.from_arrays([pa.array([branch] * 8, pa.int32()), pa.array(range(8), pa.int32()), pa.array(sums, pa.list_(pa.float64()))], names)
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: dict[int, np.ndarray] = {}
@@ -194,10 +213,12 @@ def _train(encoded: DataFrame, rounds: int) -> _Model:
                 for part, more in zip(batch.column("part").to_pylist(), batch.column("sums"), strict=True):
                     more = more.values.to_numpy()
                     sums[part] = sums[part] + more if part in sums else more
-            yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()), pa.array([s.tolist() for s in sums.values()], pa.list_(pa.float64()))], ["part", "sums"])
+            rows = [pa.array([0] * len(sums), pa.int32()), pa.array(sums.keys(), pa.int32()), pa.array([s.tolist() for s in sums.values()], pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(rows, names)
 
-        schema = "part int, sums array<double>"
-        found = encoded.filter("training").select("classes").mapInArrow(expect, schema).repartition(8, "part").mapInArrow(add, schema).collect()
+        schema = "branch int, part int, sums array<double>"
+        partial = encoded.filter("training").select("classes").mapInArrow(expect, schema)
+        found = partial.repartition("part", "branch").mapInArrow(add, schema).repartition(8, "part").mapInArrow(add, schema).collect()
         flat = np.concatenate([np.asarray(row.sums) for row in sorted(found, key=lambda row: row.part)])
         a, b = STATES, STATES + STATES * STATES
         model = _Model.fit(flat[:a], flat[a:b].reshape(STATES, STATES), flat[b:].reshape(-1, STATES))
@@ -273,7 +294,7 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = 3) -> DataF
     def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here = _Model(*shared.value)
         for batch in batches:
-            sequences = [np.frombuffer(c, np.uint16) for c in batch.column("classes").to_pylist()]
+            sequences = _sequences(batch.column("classes"))
             logs = here.log10(sequences) if sequences else []
             kept = batch.drop_columns(["classes"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(logs, pa.float64())], [*kept.schema.names, "latent"])
