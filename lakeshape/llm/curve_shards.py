@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -43,38 +43,41 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _code(df: DataFrame, name: str) -> Column:
-    """A number that keeps the order of the column: strings count by their first six bytes, null comes first."""
-    column = df[name]
-    if isinstance(df.schema[name].dataType, StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0")
-        column = F.conv(head, 16, 10)
-    return F.coalesce(column.cast("double"), F.lit(-1.0))
+def _cuts(df: DataFrame, name: str, cells: int) -> np.ndarray:
+    """Values at which column ``name`` is cut into up to ``cells`` cells: numbers by rows, strings by distinct values."""
+    if not isinstance(df.schema[name].dataType, StringType):
+        steps = [i / cells for i in range(1, cells)]
+        found = df.select(F.percentile_approx(df[name].cast("double"), steps, 10_000)).first()[0]
+        return np.unique(np.asarray(found if found is not None else [], dtype=float))
+    values = df.select(df[name].alias("value")).filter("value is not null").distinct().repartitionByRange(cells, "value")
+    found = values.groupBy(F.spark_partition_id().alias("cell")).agg(F.min("value").alias("value")).collect()
+    return np.array(sorted(row.value for row in found)[1:], dtype=object)
 
 
 def shard_by_curve(df: DataFrame, dims: list[str], shards: int, ties: list[str], bits: int = 6) -> DataFrame:
     """``df`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (the place in the shard, from 0).
 
-    Each column of ``dims`` (numbers or strings, null first) is cut at its quantiles over all
-    rows into ``2 ** bits`` cells. Rows are sorted by the curve through the cells, then by
+    Each column of ``dims`` (numbers or strings, null and NaN first) is cut over all rows into up to
+    ``2 ** bits`` cells of about as many rows (numbers) or distinct values (strings, compared whole). Rows are sorted by the curve through the cells, then by
     ``ties``, and the sorted run is cut into shards whose row counts differ by one at most.
     Rows equal in all of these may change places with each other; repeated rows are kept.
     An empty table gives an empty result. Columns of ``df`` named ``shard`` or ``slot`` are replaced.
 
-    One shuffle moves the given columns; the only data on the driver are the quantiles and
+    One shuffle moves the given columns; the only data on the driver are the cuts and
     one row count per sorted partition.
     """
     df = df.drop("shard", "slot")
-    steps = [i / 2**bits for i in range(1, 2**bits)]
-    codes = [_code(df, name) for name in dims]
-    found = df.select(*[F.percentile_approx(c, steps, 10_000).alias(f"q{i}") for i, c in enumerate(codes)]).first()
-    cuts = [np.unique(np.asarray(q if q is not None else [], dtype=float)) for q in found]
+    cuts = [_cuts(df, name, 2**bits - 1) for name in dims]
 
     @F.pandas_udf("long")
     def place(*columns: pd.Series) -> pd.Series:
-        cells = np.stack([np.searchsorted(c, s.to_numpy(), side="right") for c, s in zip(cuts, columns, strict=True)], 1)
+        cells = np.zeros((len(columns[0]), len(columns)), np.int64)  # null and NaN stay in cell 0
+        for d, (cut, column) in enumerate(zip(cuts, columns, strict=True)):
+            known = column.notna().to_numpy()
+            cells[known, d] = 1 + np.searchsorted(cut, column.to_numpy()[known], side="right")
         return pd.Series(hilbert_index(cells, bits))
 
+    codes = [df[name] if isinstance(df.schema[name].dataType, StringType) else df[name].cast("double") for name in dims]
     rows = df.select(F.struct("*").alias("row"), place(*codes).alias("curve"))
     keys = ["curve", *[f"row.`{name}`" for name in ties]]
     run = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("at", F.monotonically_increasing_id())
