@@ -2,9 +2,10 @@
 
 A cover tree nests balls: the members of a ball lie in smaller balls of half its radius. Two
 balls whose centres are further apart than both radii and the threshold together hold no
-pair, so their members are never compared. Labels with many vectors are cut into cells
-around pivots; a vector also visits the other cells whose radius reaches it, and every pair of
-cells is a task of its own. Equal vectors are one point with a weight.
+pair, so their members are never compared. Spark builds the upper levels: a group of many vectors is
+cut into cells around a few pivots, a vector also visits the other cells that may hold a partner, and
+every pair of cells is a group of its own, cut again until it fits a task. Equal vectors are one
+point with a weight.
 """
 
 from __future__ import annotations
@@ -19,14 +20,21 @@ from lakeshape.session import materialize, run_dir
 
 COSINE = 0.98
 CELL = 4_000  # vectors around one pivot, on average
+PIVOTS = 64  # cells that a group is cut into at once, at most about
 LEAF = 128
 SLACK = 1e-7  # for rounding in distances; similarities are compared exactly
+GROUP = ["label", "dims", "path"]  # path: the pairs of cells passed on the way down
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def _units(vectors: pd.Series) -> np.ndarray:
+    units = np.stack(vectors.to_list()).astype(float)
+    return units / np.linalg.norm(units, axis=1, keepdims=True)
+
+
 class Ball:
     """A node of the cover tree over the rows ``members`` of ``points``, which have unit length."""
 
@@ -75,6 +83,54 @@ def close_pairs(left: np.ndarray, right: np.ndarray | None, cosine: float = COSI
         stack += [(first[i], second[j]) for i, j in np.argwhere(near)]
 
 
+def _cut_groups(rows: DataFrame, sizes: DataFrame, level: int, folder: str) -> DataFrame:
+    """The groups of ``rows`` named in ``sizes``, cut into pairs of cells that may hold close pairs."""
+    reach = float(np.sqrt(2 - 2 * COSINE)) + SLACK
+    chunks = F.ceil(F.col("size") / CELL)
+    label = rows.schema["label"].dataType.simpleString()
+    rows = rows.join(sizes, GROUP).withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(-1)), chunks))
+    wanted = F.least(chunks + 4, F.lit(PIVOTS)) / F.col("size")
+    picked = rows.filter(F.pmod(F.xxhash64("id", F.lit(level)), F.lit(1_000_000_007)) < wanted * 1_000_000_007)
+    pivots = materialize(picked.select(*GROUP, "id", F.col("embedding").alias("pivot"), chunks.alias("chunks")), f"{folder}/pivots-{level}")
+    pivots = pivots.select(*GROUP, "id", "pivot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
+    columns = [*GROUP, "mixed", "side", "id", "copies", "embedding"]
+
+    def place(vectors: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        """The nearest pivot of each vector, and the cells across whose border a partner may lie."""
+        if not len(vectors):
+            return vectors[columns].assign(home=0, away=0.0, cells=None)
+        units = _units(vectors["embedding"])
+        centres = _units(pivots.sort_values("id")["pivot"]) if len(pivots) else units[:0]
+        if not len(centres):  # none was picked: the next level tries again
+            return vectors[columns].assign(home=0, away=2.0, cells=[[(0, 2.0)]] * len(vectors))
+        away = _distance(units @ centres.T)
+        ties = away <= away.min(1, keepdims=True) + SLACK  # many vectors of one direction spread over equal pivots
+        turn = np.arange(len(away)) % ties.sum(1)
+        home = (np.cumsum(ties, 1) > turn[:, None]).argmax(1)
+        own = away[np.arange(len(away)), home]
+        border = 2 * reach * _distance(centres @ centres.T)[home] + 10 * SLACK
+        near = away**2 - own[:, None] ** 2 <= border
+        cells = [[(int(c), float(d[c])) for c in np.flatnonzero(n)] for n, d in zip(near, away, strict=True)]
+        return vectors[columns].assign(home=home, away=own, cells=cells)
+
+    keys = [*GROUP, "chunk"]
+    schema = f"label {label}, dims int, path string, mixed boolean, side int, id long, copies long, embedding array<double>"
+    schema += ", home int, away double, cells array<struct<cell int, away double>>"
+    placed = rows.select(*columns, "chunk").groupBy(*keys).cogroup(pivots.groupBy(*keys)).applyInPandas(place, schema)
+    placed = materialize(placed, f"{folder}/placed-{level}")
+    balls = placed.groupBy(*GROUP, "side", F.col("home").alias("cell")).agg(F.max("away").alias("radius"))
+    balls = balls.groupBy(*GROUP).agg(F.collect_list(F.struct("side", "cell", "radius")).alias("balls"))  # two for each pivot at most
+    other = F.when(F.col("mixed"), 1 - F.col("side")).otherwise(F.col("side"))
+    met = F.filter("cells", lambda c: F.exists("balls", lambda b: (b["side"] == other) & (b["cell"] == c["cell"]) & (c["away"] <= b["radius"] + reach)))
+    sent = placed.join(balls, GROUP).select(*columns, "home", F.explode(F.transform(met, lambda c: c["cell"])).alias("cell"))
+    swapped = F.when(F.col("mixed"), F.col("side") == 1).otherwise(F.col("home") > F.col("cell"))
+    pair = F.when(swapped, F.concat_ws("-", "cell", "home")).otherwise(F.concat_ws("-", "home", "cell"))
+    return sent.select(
+        "label", "dims", F.concat_ws("/", "path", pair).alias("path"), (F.col("mixed") | (F.col("home") != F.col("cell"))).alias("mixed"),
+        swapped.cast("int").alias("side"), "id", "copies", "embedding",
+    )
+
+
 def near_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every row of ``vectors``.
 
@@ -94,52 +150,27 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     points = marked.filter("point is not null").groupBy("point", "label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     points = materialize(points.withColumn("dims", F.size("embedding")), f"{folder}/points")
 
-    # pivots: a few vectors of each large label, chosen by hash; all vectors go to the nearest
-    sizes = points.groupBy("label", "dims").agg(F.count("*").alias("size"))
-    large = materialize(sizes.withColumn("cells", F.ceil(F.col("size") / CELL)), f"{folder}/sizes")
-
-    cells = large.filter("cells > 1")
-    share = F.col("cells") / F.col("size")
-    picked = points.join(cells, ["label", "dims"]).filter(F.pmod(F.xxhash64("point", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000 + 1)
-    pivots = picked.groupBy("label", "dims").agg(F.sort_array(F.collect_list(F.struct("point", "embedding"))).alias("pivots"))
-    placed = points.join(materialize(pivots, f"{folder}/pivots"), ["label", "dims"], "left")
-
-    def place(batches):
-        for rows in batches:
-            homes, aways = [], []
-            for vector, pivots in zip(rows["embedding"], rows["pivots"], strict=True):
-                if pivots is None or not len(pivots):
-                    homes.append(0)
-                    aways.append(np.zeros(1))
-                    continue
-                centres = np.stack([np.asarray(p["embedding"], float) for p in pivots])
-                cosine = centres @ vector / np.linalg.norm(centres, axis=1) / np.linalg.norm(vector)
-                away = _distance(cosine)
-                homes.append(int(away.argmin()))
-                aways.append(away)
-            yield rows.drop(columns="pivots").assign(home=homes, away=aways)
-
-    schema = "point long, label int, embedding array<double>, id long, copies long, dims int, home int, away array<double>"
-    schema = schema.replace("label int", f"label {rows.schema['label'].dataType.simpleString()}")
-    placed = placed.select("point", "label", "embedding", "id", "copies", "dims", "pivots").mapInPandas(place, schema)
-    placed = materialize(placed, f"{folder}/placed")
-    radii = placed.groupBy("label", "dims", "home").agg(F.max(F.get("away", F.col("home"))).alias("radius"))
-    radii = radii.groupBy("label", "dims").agg(F.collect_list(F.struct("home", "radius")).alias("balls"))
-    reach = float(np.sqrt(2 - 2 * COSINE)) + SLACK
-    visited = F.filter("balls", lambda b: (b["home"] == F.col("home")) | (F.get("away", b["home"]) <= b["radius"] + reach))
-    sent = placed.join(radii, ["label", "dims"]).select("id", "copies", "label", "dims", "embedding", "home", F.explode(visited).alias("ball"))
-    other = F.col("ball.home")
-    sent = sent.select("id", "copies", "label", "dims", "embedding", "home", F.least("home", other).alias("low"), F.greatest("home", other).alias("high"))
+    rows = points.select("label", "dims", F.lit("").alias("path"), F.lit(False).alias("mixed"), F.lit(0).alias("side"), "id", "copies", "embedding")
+    fitting, level = [], 0
+    while True:
+        sizes = materialize(rows.groupBy(*GROUP).agg(F.count("*").alias("size")), f"{folder}/sizes-{level}")
+        large = sizes.filter(F.col("size") > 2 * CELL)
+        if large.isEmpty():
+            break
+        fitting.append(rows.join(large, GROUP, "left_anti"))
+        rows = materialize(_cut_groups(rows, large, level, folder), f"{folder}/level-{level}")
+        level += 1
+    for more in fitting:
+        rows = rows.unionByName(more)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-        units = np.stack(rows["embedding"].to_list()).astype(float)
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-        first = np.flatnonzero(rows["home"].to_numpy() == low)
-        second = np.flatnonzero(rows["home"].to_numpy() == high)
+        units, side = _units(rows["embedding"]), rows["side"].to_numpy()
+        mixed = rows["mixed"].iloc[0]
+        first = np.flatnonzero(side == 0)
+        second = np.flatnonzero(side == 1) if mixed else first
         links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for i, j in close_pairs(units[first], None if low == high else units[second]):
+        for i, j in close_pairs(units[first], units[second] if mixed else None):
             i, j = first[i], second[j]
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
@@ -153,7 +184,7 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         linked = links > 0
         return pd.DataFrame({"src": ids[root[linked]], "dst": ids[linked], "links": links[linked]})
 
-    found = sent.groupBy("label", "dims", "low", "high").applyInPandas(compare, "src long, dst long, links long")
+    found = rows.repartition(*GROUP).groupBy(*GROUP).applyInPandas(compare, "src long, dst long, links long")
     found = materialize(found, f"{folder}/links")
     ends = found.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = connected_components(ends, found).withColumnRenamed("node", "id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import time
 
@@ -10,7 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from lakeshape.llm import curve_shards, decontamination, line_dedup, ngram_join, page_text, state_model, subword, toxicity, vector_join
+from lakeshape.llm import curve_shards, decontamination, line_dedup, line_quality, ngram_join, page_text, state_model, subword, toxicity, vector_join
 
 DOCS = "doc_id long, text string, gone string"
 
@@ -126,7 +127,8 @@ def test_leaks_are_found_between_lined_up_windows(spark):
 
 
 def test_vectors_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vector_join, "CELL", 60)
+    monkeypatch.setattr(vector_join, "CELL", 12)  # several levels of cells
+    monkeypatch.setattr(vector_join, "PIVOTS", 5)
     monkeypatch.setattr(vector_join, "LEAF", 8)
     made = np.random.default_rng(6)
     centres = made.normal(size=(30, 8))
@@ -229,6 +231,58 @@ def test_curve_visits_neighbours_and_cuts_even_shards(spark):
     assert all(sorted(part.slot) == list(range(len(part))) for _, part in found.groupby("shard"))
 
 
+def test_strings_with_a_common_beginning_get_cells_of_their_own(spark, tmp_path):
+    rows = spark.range(400).select("id", F.format_string("https://site.example/%03d", F.expr("id * 37 % 400")).alias("url"))
+    rows = rows.unionByName(spark.createDataFrame([(400, None)], "id long, url string"))
+    sharded = curve_shards.shard_by_curve(rows, ["url"], 8, ["id"])
+    ranges = sharded.groupBy("shard").agg(F.min("url").alias("low"), F.max("url").alias("high")).orderBy("shard").collect()
+    overlaps = [a.high[-3:] > b.low[-3:] and int(a.high[-3:]) - int(b.low[-3:]) > 20 for a, b in zip(ranges, ranges[1:], strict=False)]
+    assert len(ranges) == 8 and not any(overlaps)
+    curve_shards.write_shards(sharded, f"{tmp_path}/shards")
+    found = spark.read.parquet(f"{tmp_path}/shards")
+    assert sorted(map(tuple, found.select("id", "url", "shard", "slot").collect())) == sorted(map(tuple, sharded.select("id", "url", "shard", "slot").collect()))
+    assert len(list((tmp_path / "shards").glob("shard=*/*.parquet"))) == 8
+
+
+def test_training_counts_every_token_and_move_once():
+    random_ = np.random.default_rng(3)
+    texts = [random_.integers(0, 5, n).astype(np.uint16) for n in (1, 255, 256, 257, 1500)]
+    rows, counted = state_model._segments(texts)
+    assert sorted(rows[counted].tolist()) == sorted(np.concatenate(texts).tolist())
+    emit, move = random_.dirichlet(np.ones(5), 8).T, random_.dirichlet(np.ones(8), 8)
+    model = state_model._Model(np.full(8, 1 / 8), move, emit)
+    found = model.expect(rows, counted)
+    whole = [model.expect(t[None].astype(np.int64), np.ones((1, len(t)), bool)) for t in texts]
+    for part, exact in zip(found, map(sum, zip(*whole, strict=True)), strict=True):
+        assert part == pytest.approx(exact, rel=1e-3)
+
+
+def test_lines_of_boilerplate_are_judged_bad(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    field = line_quality.train_field(docs, labels.filter(~held_out))
+    scored = line_quality.score_quality(docs, field).join(labels.filter(held_out), "doc_id").select("line_quality", "quality").toPandas()
+    good = scored.line_quality >= line_quality.CUT
+    assert (good[scored.quality == 1].mean() + 1 - good[scored.quality == 0].mean()) / 2 > 0.7
+    odd = line_quality.score_quality(spark.createDataFrame([(1, None, "x"), (1, "", None), (None, "\n \n", "x")], DOCS), field).collect()
+    assert len({r.line_quality for r in odd}) == 1 and [r.gone for r in odd] == ["x", None, "x"]
+    assert line_quality.score_quality(spark.createDataFrame([], DOCS), line_quality.LineField()).count() == 0
+
+
+def test_line_marginals_sum_over_all_labellings():
+    random_ = np.random.default_rng(5)
+    field = line_quality.LineField()
+    field.weights, field.moves = random_.normal(size=len(field.weights)), random_.normal(size=(2, 2))
+    features = random_.normal(size=(5, len(field.weights)))
+    good, total = np.zeros(5), 0.0
+    for labels in itertools.product((0, 1), repeat=5):
+        odds = sum((label - 0.5) * value for label, value in zip(labels, features @ field.weights, strict=True))
+        weight = np.exp(odds + sum(field.moves[a, b] for a, b in itertools.pairwise(labels)))
+        total += weight
+        good += weight * np.array(labels)
+    assert field.marginals(features, np.zeros(5, int))[0] == pytest.approx(good / total)
+
+
 def test_hidden_states_beat_word_shares(spark):
     made = random.Random(8)
     halves = prose(50, 40), prose(51, 40)
