@@ -45,10 +45,16 @@ class Ball:
         self.radius = float(away.max())
         self.inner: list[Ball] = []
         if len(members) > LEAF and self.radius > 1e-6:
-            while len(members):
-                near = _distance(points[members] @ points[members[0]]) <= self.radius / 2
-                self.inner.append(Ball(points, members[near]))
-                members = members[~near]
+            block, free = points[members], np.ones(len(members), bool)
+            for start in range(0, len(members), 256):
+                heads = start + np.flatnonzero(free[start : start + 256])
+                near = block[heads] @ block.T >= 1 - self.radius**2 / 8  # half the radius, as a cosine
+                for head, close in zip(heads, near, strict=True):
+                    if free[head]:
+                        close &= free
+                        close[head] = True
+                        free ^= close
+                        self.inner.append(Ball(points, members[close]))
             self.centres = np.stack([b.centre for b in self.inner])
             self.radii = np.array([b.radius for b in self.inner])
 
@@ -80,6 +86,8 @@ def close_pairs(left: np.ndarray, right: np.ndarray | None, cosine: float = COSI
         near = _distance(centres[0] @ centres[1].T) <= radii[0][:, None] + radii[1] + reach
         if a is b:
             near = np.triu(near)
+            alone = [i for i, ball in enumerate(first) if len(ball.members) == 1]
+            near[alone, alone] = False
         stack += [(first[i], second[j]) for i, j in np.argwhere(near)]
 
 
