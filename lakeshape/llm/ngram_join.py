@@ -10,7 +10,9 @@ Two sets this similar must share one of their rarest n-grams, so the join goes f
 3. Inside a group, the sets stand in a prefix tree in one common order. Each set walks the tree:
    overlaps are counted once for a shared beginning, and a branch is left when its remaining
    length can't reach the threshold, or when all its sets are already linked to the walker.
-   Large groups are cut into blocks, and each pair of blocks is a task of its own.
+   Large groups are cut into blocks. First every block is compared with itself and a few leaders of
+   the group, which ties a group of near copies together in one pass. Only sets outside a group's
+   largest cluster then meet the other blocks, and each pair of blocks is a task of its own.
 
 Sets that are equal are one node throughout, so exact copies never meet in pairs.
 """
@@ -33,6 +35,7 @@ from lakeshape.session import materialize, run_dir
 WORDS = 5
 PERCENT = 80
 BLOCK = 400  # sets that one side of a task holds
+LEADERS = 16  # sets of a large group that all others are compared with first, about
 CHUNK = 250_000  # words turned into n-grams at once
 FLUSH = 2_500_000  # n-grams counted together before they travel
 SLICES, SLOTS = 256, 2**16  # the table of magnitudes has SLICES * SLOTS bytes
@@ -125,10 +128,12 @@ def _magnitudes(docs: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def tree_links(sets: list[np.ndarray], sides: np.ndarray | None = None, percent: int = PERCENT) -> list[tuple[int, int]]:
+def tree_links(
+    sets: list[np.ndarray], sides: np.ndarray | None = None, clusters: np.ndarray | None = None, percent: int = PERCENT
+) -> list[tuple[int, int]]:
     """Links between ``sets`` of at least ``percent`` Jaccard similarity, as few as connect what is linked.
 
-    With ``sides``, only sets of different sides are compared.
+    With ``sides``, only sets of different sides are compared; with ``clusters``, only sets of different clusters.
     """
     count = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -158,7 +163,7 @@ def tree_links(sets: list[np.ndarray], sides: np.ndarray | None = None, percent:
             tree[low, high] = depth, list(zip(cuts, cuts[1:], strict=False)) if len(inner) else []
         return tree[low, high]
 
-    linked = np.arange(count)  # smallest set each set is linked to
+    linked = np.arange(count) if clusters is None else np.asarray(clusters)[order]  # the cluster of each set
     links = []
     held = np.zeros(len(uses), bool)
     for q in range(count):
@@ -261,28 +266,54 @@ def _ends(edges: DataFrame) -> DataFrame:
 
 
 def _exact_links(described: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
-    """Links of at least the threshold between sets of the same coarse group."""
+    """Links of at least the threshold between sets of the same coarse group, enough to connect what is linked."""
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    groups = materialize(groups.join(sizes, "component"), f"{folder}/groups").withColumnRenamed("node", "set_id")
+    groups = groups.join(sizes, "component").withColumnRenamed("node", "set_id")
     one_each = described.filter("rare is not null").groupBy("set_id").agg(F.min("row_id").alias("row_id"))
-    groups = groups.join(one_each, "set_id")
-    bundles = groups.filter(F.col("members") <= BLOCK).count() // (2 * BLOCK) + 1
-    blocks = F.ceil(F.col("members") / BLOCK)
-    placed = groups.withColumn("blocks", blocks).withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))
-    partner = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("partner")
-    placed = placed.select("row_id", "component", "blocks", "block", partner)
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    bundle = F.when(F.col("blocks") == 1, F.expr(f"pmod(xxhash64(component), {bundles})")).otherwise(F.xxhash64("component", low, high))
-    placed = placed.select("row_id", "component", "block", (F.col("blocks") > 1).alias("cut"), bundle.alias("number"), (low != high).alias("mixed"))
+    groups = materialize(groups.join(one_each, "set_id"), f"{folder}/groups")
+    small, large = groups.filter(F.col("members") <= BLOCK), groups.filter(F.col("members") > BLOCK)
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, group in rows.groupby("component", sort=False):
             sets = [np.frombuffer(whole, np.uint64) for whole in group["whole"]]
             sides = group["block"].to_numpy() if group["mixed"].iloc[0] else None
-            ids = group["set_id"].to_numpy()
-            out += [(ids[a], ids[b]) for a, b in tree_links(sets, sides)]
-        return pd.DataFrame(out, columns=["src", "dst"])
-
-    wanted = placed.join(described.select("row_id", "set_id", "whole"), "row_id")
-    return materialize(wanted.groupBy("cut", "number").applyInPandas(link, "src binary, dst binary"), f"{folder}/links")
+            clusters = pd.factorize(group["cluster"])[0] if group["cluster"].iloc[0] is not None else None
+            ids, cut = group["set_id"].to_numpy(), bool(group["cut"].iloc[0])
+            out += [(ids[a], ids[b], cut) for a, b in tree_links(sets, sides, clusters)]
+        return pd.DataFrame(out, columns=["src", "dst", "cut"])
+
+    def compare(placed: DataFrame, name: str) -> DataFrame:
+        wanted = placed.join(described.select("row_id", "set_id", "whole"), "row_id")
+        return materialize(wanted.groupBy("cut", "number").applyInPandas(link, "src binary, dst binary, cut boolean"), f"{folder}/{name}")
+
+    bundles = small.count() // (2 * BLOCK) + 1
+    none, alone = F.lit(None).cast("binary").alias("cluster"), F.lit(False).alias("mixed")
+    whole = small.select(
+        "row_id", "component", F.lit(0).cast("long").alias("block"), F.expr(f"pmod(xxhash64(component), {bundles})").alias("number"), F.lit(False).alias("cut"), alone, none
+    )
+    blocks = F.ceil(F.col("members") / BLOCK)
+    leads = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("members")) < LEADERS
+    places = F.when(leads, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_id"), blocks)))
+    spread = large.select("row_id", "component", F.explode(places).alias("block"))
+    spread = spread.select("*", F.xxhash64("component", "block").alias("number"), F.lit(True).alias("cut"), alone, none)
+    links = compare(whole.unionByName(spread), "links")
+    if large.isEmpty():
+        return links.drop("cut")
+
+    # what the leaders left apart: all but the largest cluster of a group meets every other block
+    tied = links.filter("cut")
+    clusters = connected_components(_ends(tied), tied).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    held = large.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+    held = materialize(held, f"{folder}/clusters")
+    main = held.groupBy("component", "cluster").agg(F.count("*").alias("most")).groupBy("component")
+    main = main.agg(F.max(F.struct("most", "cluster")).alias("main"))
+    apart = held.join(main, "component").filter("members > main.most")
+    others, rest = F.ceil((F.col("members") - F.col("main.most")) / BLOCK), F.ceil(F.col("main.most") / BLOCK)
+    inside = F.col("cluster") == F.col("main.cluster")
+    block = F.when(inside, others + F.pmod(F.xxhash64("set_id"), rest)).otherwise(F.pmod(F.xxhash64("set_id"), others))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(inside, others).otherwise(others + rest) - 1)
+    apart = apart.select("row_id", "component", "cluster", block.alias("block"), F.explode(partners).alias("partner"))
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    apart = apart.select("row_id", "component", "cluster", "block", F.xxhash64("component", low, high).alias("number"), F.lit(True).alias("cut"), (low != high).alias("mixed"))
+    return links.unionByName(compare(apart, "more_links")).drop("cut")

@@ -68,6 +68,7 @@ def brute_force_groups(rows: list[tuple]) -> dict[int, int]:
 
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 7)  # so that one group is cut into blocks
+    monkeypatch.setattr(ngram_join, "LEADERS", 1)  # and some of its sets are left apart at first
     made, rows = random.Random(4), [(0, None, None), (1, "", None), (2, " \n", None), (3, "Three short words", None), (4, "three SHORT words", None)]
     for family in range(6):
         base = prose(family, 120)
