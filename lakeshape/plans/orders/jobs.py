@@ -2,7 +2,7 @@
 against it (create, enable the feed, insert, update, delete).
 
 The log is worked through once. What it gives is recorded in tables: the states of every row, the
-changes by version, the current table, and a snapshot every ``SNAPSHOT_EVERY`` versions. The
+changes by version, the current table, and snapshots of some earlier versions. The
 reports read these tables, and of them only the versions they need.
 """
 
@@ -23,8 +23,9 @@ from lakeshape.operators.changefeed import (
     replay_report,
     rows_at,
 )
+from lakeshape.operators.sequence import running_totals
 from lakeshape.plans.common import job_lakehouse
-from lakeshape.session import run_dir
+from lakeshape.session import materialize, run_dir
 from lakeshape.sources.lakehouse import Lakehouse
 from lakeshape.sources.tables import read_table
 
@@ -47,7 +48,7 @@ ORDERS_TABLE = "orders"
 CHANGES_TABLE = "orders_changes"
 STATES_TABLE = "orders_states"
 SNAPSHOTS_TABLE = "orders_snapshots"
-SNAPSHOT_EVERY = 5_000  # versions
+SNAPSHOT_EVERY = 5_000  # versions, at least
 RECORDED = "lakeshape.recorded"  # table property: all tables are complete
 
 
@@ -121,15 +122,45 @@ def version_range(version: Column | int) -> Column | int:
 
 
 def _write_snapshots(states: DataFrame, last: int, lh: Lakehouse) -> None:
-    """The rows of every ``SNAPSHOT_EVERY``-th version, by version (``as_of``)."""
-    first = F.ceil(F.col("valid_from_version") / SNAPSHOT_EVERY) * SNAPSHOT_EVERY
-    final = F.floor((F.coalesce("valid_to_version", F.lit(last + 1)) - 1) / SNAPSHOT_EVERY) * SNAPSHOT_EVERY
-    held = states.select(*ORDERS.columns, first.alias("first"), final.alias("final")).filter("first <= final")
-    held = held.select(*ORDERS.columns, F.explode(F.sequence("first", "final", F.lit(SNAPSHOT_EVERY).cast("long"))).alias("as_of"))
+    """The rows of the versions that ``_snapshot_versions`` picks, by version (``as_of``)."""
+    picked = materialize(_snapshot_versions(states, last), lh.scratch("snapshot-versions"))
+    number = picked.select("as_of", "number").filter("picked = 1")
+    begun = picked.select(F.col("as_of").alias("first"), (F.col("number") - F.col("picked") + 1).alias("from"))
+    ended = picked.select(F.col("as_of").alias("end"), (F.col("number") - F.col("picked")).alias("upto"))
+    held = states.select(*ORDERS.columns, _next_step("valid_from_version").alias("first"), _next_step("valid_to_version").alias("end"))
+    held = held.join(begun, "first").join(ended, "end", "left").withColumn("upto", F.coalesce("upto", F.lit(number.count())))
+    held = held.filter(F.col("from") <= F.col("upto")).select(*ORDERS.columns, F.explode(F.sequence("from", "upto")).alias("number"))
     lh.create_if_absent(SNAPSHOTS_TABLE, f"{ORDERS_DDL}, as_of BIGINT", partitioned_by="as_of")
+    held = held.join(number, "number").select(*ORDERS.columns, "as_of")
     held.hint("rebalance", "as_of").write.insertInto(lh.name(SNAPSHOTS_TABLE), overwrite=True)
 
 
+def _next_step(version: str) -> Column:
+    """The first multiple of ``SNAPSHOT_EVERY`` from ``version`` on."""
+    return F.ceil(F.col(version) / SNAPSHOT_EVERY) * SNAPSHOT_EVERY
+
+
+def _snapshot_versions(states: DataFrame, last: int) -> DataFrame:
+    """Every ``SNAPSHOT_EVERY``-th version (``as_of``) with changes since the one before, whether it gets a snapshot (``picked``,
+    1 or 0), and how many have one up to it (``number``).
+
+    A snapshot is due when the changes since the last one come to half the rows of the table. So all snapshots
+    together grow with the number of changes, not with versions times rows.
+    """
+    steps = states.select(F.explode(F.array(
+        F.struct(_next_step("valid_from_version").alias("as_of"), F.lit(1).alias("step")),
+        F.struct(_next_step("valid_to_version").alias("as_of"), F.lit(-1).alias("step")),
+    )).alias("change")).select("change.*").filter("as_of is not null")
+    steps = steps.groupBy("as_of").agg(F.count("*").alias("changes"), F.sum("step").alias("rows"))
+    block = F.floor(F.col("as_of") / (SNAPSHOT_EVERY * VERSIONS_PER_RANGE))
+    steps = running_totals(steps, "as_of", ["rows"], block)
+    due = F.floor(2000 * F.col("changes") / F.greatest("rows", F.lit(1)))  # in thousandths of a snapshot
+    steps = running_totals(steps.select("as_of", due.alias("due"), due.alias("total")), "as_of", ["total"], block)
+    picked = (F.floor(F.col("total") / 1000) > F.floor((F.col("total") - F.col("due")) / 1000)) & (F.col("as_of") <= last)
+    steps = steps.select("as_of", picked.cast("long").alias("picked"), picked.cast("long").alias("number"))
+    return running_totals(steps, "as_of", ["number"], block)
+
+
 def recorded_orders(spark: SparkSession, base: str) -> Lakehouse:
     """The tables recorded for the statement log below ``base``.
 
@@ -150,10 +181,12 @@ def recorded_orders(spark: SparkSession, base: str) -> Lakehouse:
     return lh
 
 
-def read_recorded_feed(lh: Lakehouse, start: int = 0, end: int | None = None) -> DataFrame:
-    """Change rows recorded in the change table from version ``start`` on, up to ``end``; the
+def read_recorded_feed(lh: Lakehouse, start: int | None = 0, end: int | None = None) -> DataFrame:
+    """Change rows recorded in the change table from version ``start`` on (None: the first), up to ``end``; the
     filter on version ranges prunes the table's partitions."""
-    feed = lh.read(CHANGES_TABLE).filter((F.col(VERSION_RANGE) >= version_range(start)) & (F.col("_commit_version") >= start))
+    feed = lh.read(CHANGES_TABLE)
+    if start is not None:
+        feed = feed.filter((F.col(VERSION_RANGE) >= version_range(start)) & (F.col("_commit_version") >= start))
     if end is not None:
         feed = feed.filter((F.col(VERSION_RANGE) <= end) & (F.col("_commit_version") <= end))
     return feed.select(*FEED_COLUMNS)
@@ -161,10 +194,13 @@ def read_recorded_feed(lh: Lakehouse, start: int = 0, end: int | None = None) ->
 
 def read_recorded_table(lh: Lakehouse, version: int) -> DataFrame:
     """The orders table as of ``version``: the last snapshot up to it, and the changes since."""
-    as_of = version // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-    snapshot = lh.read(SNAPSHOTS_TABLE).filter(F.col("as_of") == as_of).select(*ORDERS.columns, F.lit("insert").alias("_change_type"))
-    since = read_recorded_feed(lh, as_of + 1, version).select(*ORDERS.columns, "_change_type")
-    return net_rows(snapshot.unionByName(since), ORDERS.columns)
+    snapshots = lh.read(SNAPSHOTS_TABLE)
+    as_of = snapshots.filter(F.col("as_of") <= version).agg(F.max("as_of")).first()[0]
+    rows = read_recorded_feed(lh, None if as_of is None else as_of + 1, version).select(*ORDERS.columns, "_change_type")
+    if as_of is not None:
+        snapshot = snapshots.filter(F.col("as_of") == as_of).select(*ORDERS.columns, F.lit("insert").alias("_change_type"))
+        rows = snapshot.unionByName(rows)
+    return net_rows(rows, ORDERS.columns)
 
 
 def order_change_capture(spark: SparkSession, base: str, lakehouse: Lakehouse | None = None) -> DataFrame:

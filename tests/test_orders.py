@@ -266,6 +266,21 @@ def test_time_travel_reads_one_snapshot_and_the_changes_since(spark, sf0001, mon
     assert read and all("PartitionFilters: [isnotnull(" in line for line in read)
 
 
+def test_snapshots_grow_with_the_changes_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(orders, "SNAPSHOT_EVERY", 2)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(v, v, t0, "INSERT", v, "Ann", 1.0, "Open") for v in range(400)]
+    rows += [(v, v, t0, "DELETE" if v % 3 else "UPDATE", v - 400, None, 2.0, None) for v in range(400, 790)]
+    schema = "stmt_id long, version long, committed_at timestamp, kind string, order_id int, customer string, amount double, status string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/order_statements.parquet")
+    lh = job_lakehouse(spark, "test_snapshot_growth")
+    orders.capture_changes(spark, str(tmp_path), lh)
+    assert 400 < lh.read(orders.SNAPSHOTS_TABLE).count() < 4 * lh.read(orders.CHANGES_TABLE).count()
+    log = orders.change_log(spark, str(tmp_path))
+    for v in (0, 1, 7, 399, 500, 789):
+        assert bag(orders.read_recorded_table(lh, v).collect()) == bag(log.table_at(v).collect())
+
+
 def test_one_order_changed_ten_thousand_times(spark):
     t0 = dt.datetime(2024, 1, 1)
     rows = []
