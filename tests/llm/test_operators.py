@@ -7,6 +7,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -82,6 +83,22 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert ngram_join.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_counts_of_ngrams_are_added_up_one_slice_at_a_time():
+    read = []
+
+    def sliced():
+        for part in (0, 0, 3, 9):
+            read.append(part)
+            keys, counts = np.array([5, 1 << 16], np.uint32), np.array([1, 3], np.uint32)
+            yield pa.RecordBatch.from_pylist([{"slice": part, "keys": keys.tobytes(), "counts": counts.tobytes()}], ngram_join.COUNTED)
+
+    found = ngram_join.slot_levels(sliced())
+    first = next(found).to_pylist()[0]
+    assert read == [0, 0, 3]  # the next slice's first row ends a slice
+    assert (first["slice"], list(first["levels"][:3])) == (0, [1, 3, 0])
+    assert [batch.to_pylist()[0]["slice"] for batch in found] == [3, 9]
+
+
 def test_repeated_runs_lose_their_later_copies(spark):
     lines = [" ".join(prose(10 + i, 30)) for i in range(6)]
     rows = [
