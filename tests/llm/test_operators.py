@@ -70,6 +70,7 @@ def brute_force_groups(rows: list[tuple]) -> dict[int, int]:
 def test_near_duplicates_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 7)  # so that one group is cut into blocks
     monkeypatch.setattr(ngram_join, "LEADERS", 1)  # and some of its sets are left apart at first
+    monkeypatch.setattr(ngram_join, "BUNDLE", 5_000)  # and texts look up their n-grams in several bundles
     made, rows = random.Random(4), [(0, None, None), (1, "", None), (2, " \n", None), (3, "Three short words", None), (4, "three SHORT words", None)]
     for family in range(6):
         base = prose(family, 120)
@@ -90,13 +91,27 @@ def test_counts_of_ngrams_are_added_up_one_slice_at_a_time():
         for part in (0, 0, 3, 9):
             read.append(part)
             keys, counts = np.array([5, 1 << 16], np.uint32), np.array([1, 3], np.uint32)
-            yield pa.RecordBatch.from_pylist([{"slice": part, "keys": keys.tobytes(), "counts": counts.tobytes()}], ngram_join.COUNTED)
+            bundles = np.array([7, 8], np.uint16)
+            row = {"slice": part, "keys": keys.tobytes(), "bundles": bundles.tobytes(), "counts": counts.tobytes()}
+            yield pa.RecordBatch.from_pylist([row], ngram_join.COUNTED)
 
-    found = ngram_join.slot_levels(sliced())
-    first = next(found).to_pylist()[0]
+    def ngrams(batch):
+        """Bundle, slice, key and magnitude."""
+        rows = [(row["bundle"], int(v)) for row in batch.to_pylist() for v in np.frombuffer(row["ngrams"], np.uint64)]
+        return [(bundle, v >> 36, v >> 8 & 2**28 - 1, v & 255) for bundle, v in rows]
+
+    found = ngram_join.repeated_ngrams(sliced())
+    first = ngrams(next(found))
     assert read == [0, 0, 3]  # the next slice's first row ends a slice
-    assert (first["slice"], list(first["levels"][:3])) == (0, [1, 3, 0])
-    assert [batch.to_pylist()[0]["slice"] for batch in found] == [3, 9]
+    assert first == [(7, 0, 5, 1), (8, 0, 1 << 16, 3)]
+    assert [ngrams(batch) for batch in found] == [[(8, 3, 1 << 16, 2)], [(8, 9, 1 << 16, 2)]]  # what occurs once is left out
+
+
+def test_an_ngram_of_one_text_is_told_from_repeated_ones_close_to_it():
+    repeated = np.array([(77 << 16 | 5) << 8 | 3], np.uint64)
+    found = np.array([4, 5, 6], np.uint64) + np.uint64(77 << 16) << np.uint64(24)
+    assert ngram_join.magnitudes(found, repeated).tolist() == [0, 3, 0]
+    assert ngram_join.magnitudes(found, repeated[:0]).tolist() == [0, 0, 0]
 
 
 def test_repeated_runs_lose_their_later_copies(spark):
