@@ -45,6 +45,29 @@ def test_remembered_subwords_stay_within_their_bound(monkeypatch):
         assert model.held < 12_000 and max(map(len, model.run_digits)) <= subword.LONGEST_REMEMBERED
 
 
+def test_frequent_subwords_are_worked_out_once(monkeypatch):
+    monkeypatch.setattr(subword, "CACHE_BYTES", 20_000)
+    model, worked_out = subword.SubwordModel(subword.default_model_path()), []
+    encode = model._encode_run
+    monkeypatch.setattr(model, "_encode_run", lambda run: worked_out.append(run) or encode(run))
+    for i in range(60):
+        model.write(f"some frequent words {' '.join(prose(i, 20))}")
+    assert len(worked_out) > 800  # several times what is remembered at once
+    assert [worked_out.count(run) for run in (" some", " frequent", " words")] == [1, 1, 1]
+
+
+def test_pieces_stay_apart_as_in_plain_merging():
+    model = subword.load_model(subword.default_model_path())
+    made = random.Random(4)
+    pieces = sorted(model.ids)
+    short = [piece for piece in pieces if len(piece) <= 3 and piece.strip(" ").isascii()]
+    pairs = [(made.choice(some), made.choice(some)) for some in (pieces, short) for _ in range(5000)]
+    pairs += itertools.product([" " * n for n in range(1, 17) if " " * n in model.ids], repeat=2)
+    found = [model._stay_apart(pair) for pair in pairs]
+    assert found == [model._merge("".join(pair)) == list(pair) for pair in pairs]
+    assert 500 < sum(found) < len(pairs) - 500  # both answers are common
+
+
 def test_subwords_of_odd_rows(spark):
     rows = [(1, "two words", "x"), (1, "two words", "x"), (None, None, None), (2, "", None)]
     found = subword.encode_documents(spark.createDataFrame(rows, DOCS)).collect()
