bike_dock_empty_spells: find each empty spell in one search of the readings

Symptom: bike_dock_empty_spells shuffled many times its input: 290 MB written and 464 MB read for 2 million messages in 0.04 GB of Parquet.
Evidence: Three searches ran one after another (previous count, start of the spell, its end). Each shuffled all readings again, and each repeated the work of the ones before it for its summary per hour.
Fix: All empty readings of a spell share the next reading with bikes, so one search for that reading names the spell and gives its end. The readings are shuffled by dock and hour as narrow rows, before the search adds its columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1008 -> 569 s, shuffle 3.16 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 505 -> 306 MB; at 6 GB of input CPU 5004 -> 2558 s, shuffle 21.95 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 60 -> 59 s, peak JVM execution memory of a task 671 -> 411 MB; with hot keys, at 1 GB of input CPU 1087 -> 666 s, shuffle 3.16 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 505 -> 306 MB.

@@ -272,16 +272,21 @@ def bike_stream_lag(spark: SparkSession, base: str) -> DataFrame:
 
 def empty_spells(readings_df: DataFrame, bucket: str = "hour") -> DataFrame:
     """Every longest run of a dock's readings without bikes. A dock's readings are searched in spans of time side by side;
-    runs that reach over the edge of a span come out whole."""
+    runs that reach over the edge of a span come out whole.
+
+    All readings of a run share the next reading with bikes, so that reading names the run; a run without one is still open."""
     r = readings_df.filter(F.col("BikepointID").isNotNull() & F.col("No_Bikes").isNotNull())
-    r = r.select("BikepointID", F.struct("arrival_time", "seq").alias("at"), "No_Bikes")
-    span, dock = F.date_trunc(bucket, "at.arrival_time"), ["BikepointID"]
-    r = nearest_values(r, dock, "at", {"previous": F.col("No_Bikes")}, span)
-    r = r.withColumn("begins", F.when((F.col("No_Bikes") == 0) & (F.coalesce("previous", F.lit(1)) != 0), F.col("at")))
-    r = nearest_values(r, dock, "at", {"begun": F.col("begins")}, span)
-    stocked = F.when(F.col("No_Bikes") != 0, F.col("at.arrival_time"))
-    r = nearest_values(r, dock, "at", {"spell_end": stocked}, span, later=True).filter("No_Bikes = 0")
-    spells = r.groupBy("BikepointID", F.coalesce("begins", "begun").alias("start")).agg(F.count(F.lit(1)).alias("readings"), F.min("spell_end").alias("spell_end"))
+    # readings without a time come first in their dock's order, so their span does too
+    span = F.coalesce(F.date_trunc(bucket, "arrival_time"), F.lit("0001-01-01").cast("timestamp"))
+    r = r.select("BikepointID", F.struct("arrival_time", "seq").alias("at"), "No_Bikes", span.alias("span"))
+    # shuffled here as narrow rows: the search keeps this partitioning and adds its wider columns after it
+    r = r.repartition("BikepointID", "span")
+    stocked = F.col("No_Bikes") != 0
+    following = {"stocked_seq": F.when(stocked, F.col("at.seq")), "stocked_time": F.when(stocked, F.col("at.arrival_time"))}
+    r = nearest_values(r, ["BikepointID"], "at", following, F.col("span"), later=True).filter("No_Bikes = 0")
+    # a run of which no reading has a time has no end either
+    spell_end = F.min(F.when(F.col("at.arrival_time").isNotNull(), F.col("stocked_time"))).alias("spell_end")
+    spells = r.groupBy("BikepointID", "stocked_seq").agg(F.min("at").alias("start"), spell_end, F.count(F.lit(1)).alias("readings"))
     seconds = (F.unix_micros("spell_end") - F.unix_micros("start.arrival_time")) / 1_000_000
     start = [F.col("start.seq").alias("first_seq"), F.col("start.arrival_time").alias("spell_start")]
     return spells.select("BikepointID", *start, "spell_end", "readings", seconds.alias("empty_seconds"))

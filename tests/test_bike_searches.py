@@ -104,6 +104,22 @@ def test_spells_reach_over_many_hours(spark):
     assert max(r[5] or 0 for r in found) > 3 * 3600
 
 
+def test_spells_of_readings_without_a_time(spark):
+    at = [T0 + dt.timedelta(minutes=m) for m in range(0, 300, 50)]
+    rows = [(5, None, "a", 0), (6, None, "a", 0), (1, at[0], "a", 0), (2, at[3], "a", 4), (3, at[4], "a", 0)]
+    rows += [(7, None, "b", 0), (8, at[1], "b", 2), (9, None, "c", 0), (10, None, "c", 3), (11, at[1], "c", 0), (12, at[2], "c", 1)]
+    found = bikes.empty_spells(spark.createDataFrame(rows, "seq long, arrival_time timestamp, BikepointID string, No_Bikes long")).collect()
+    want = {("a", 5, None, at[3], 3, None), ("a", 3, at[4], None, 1, None), ("b", 7, None, None, 1, None)}
+    want |= {("c", 9, None, None, 1, None), ("c", 11, at[1], at[2], 1, 3000.0)}
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, want))
+
+
+def test_spells_order_the_readings_once(spark):
+    readings = spark.createDataFrame([], "seq long, arrival_time timestamp, BikepointID string, No_Bikes long")
+    plan = bikes.empty_spells(readings)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 2  # the readings within their spans, then what the spans hand on
+
+
 def test_empty_docks_find_a_stocked_one(spark, tmp_path):
     def reading(seq: int, dock: str, place: tuple, count: int) -> tuple:
         body = {"BikepointID": dock, "Street": f"{dock} Street", "Latitude": place[0], "Longitude": place[1], "No_Bikes": count}
