bike_stream_lag: send fewer bytes to the range join and the percentile

Symptom: bike_stream_lag shuffled more than its input: 66 MB written and read for 2 million messages in 0.04 GB of Parquet.
Evidence: Three shuffles of 20 to 23 MB each carry all messages: one drops repeated messages, one joins them to the batches, one brings together the delays for the exact 99th percentile. The join sent the block number along, which follows from the message's number; the percentile sent delays as fractions of seconds, which compress badly.
Fix: The join works out the block from the number on either side. The percentile orders whole microseconds and is turned into seconds afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 302 -> 295 s, shuffle 0.71 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 918 -> 791 s, shuffle 4.42 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 570 -> 652 MB; with hot keys, at 1 GB of input CPU 296 -> 302 s, shuffle 0.46 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -59,7 +59,8 @@ def least_covering(numbers: DataFrame, number: str, ranges: DataFrame, value: st
     pieces = pieces.groupBy("block", *cut).agg(F.min("value").alias("value")).groupBy("block").agg(F.collect_list(F.struct("low", "high", "value")).alias("pieces"))
 
     known = found.join(pieces, "block", "full")
-    joined = numbers.withColumn("_block", own).join(known.withColumnRenamed("block", "_block"), "_block", "left")
+    # the block is worked out from the number on either side of the shuffle, never sent along
+    joined = numbers.join(known.withColumnRenamed("block", "_block"), own == F.col("_block"), "left")
     held = F.filter("pieces", lambda p: F.col(number).between(p["low"], p["high"]))
     part = F.array_min(F.transform(held, lambda p: p["value"]))
     return joined.select(*numbers.columns, F.least("whole", part).alias(name))

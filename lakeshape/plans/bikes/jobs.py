@@ -258,15 +258,17 @@ def bike_stream_lag(spark: SparkSession, base: str) -> DataFrame:
     messages = read_table(spark, base, "bike_feed").select("seq", "arrival_time").dropDuplicates(["seq"])
     batches = read_table(spark, base, "bike_progress").select(F.col("first_seq").alias("first"), F.col("last_seq").alias("last"), "processed_at")
     done = least_covering(messages, "seq", batches, "processed_at", "done_at")
-    delay = (F.unix_micros("done_at") - F.unix_micros("arrival_time")) / 1_000_000
+    micros = F.unix_micros("done_at") - F.unix_micros("arrival_time")
     minute = F.timestamp_seconds(F.floor(F.unix_seconds("arrival_time") / 60) * 60)
-    lags = done.select(F.floor(F.col("seq") / PARTITION_SPAN).alias("broker_partition"), minute.alias("minute_start"), delay.alias("delay"))
+    lags = done.select(F.floor(F.col("seq") / PARTITION_SPAN).alias("broker_partition"), minute.alias("minute_start"), micros.alias("micros"))
+    delay = F.col("micros") / 1_000_000
     return lags.groupBy("broker_partition", "minute_start").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("delay").isNull()).alias("unprocessed"),
-        F.avg("delay").alias("mean_delay"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay)").alias("p99_delay"),
-        F.max("delay").alias("max_delay"),
+        F.count_if(delay.isNull()).alias("unprocessed"),
+        F.avg(delay).alias("mean_delay"),
+        # every delay of a group is shuffled for this, and whole numbers take less room
+        (F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY micros)") / 1_000_000).alias("p99_delay"),
+        F.max(delay).alias("max_delay"),
     )
 
 

@@ -62,6 +62,18 @@ def test_least_covering_range_matches_brute_force(spark):
         assert sorted((r.number, -1 if r.least is None else r.least) for r in result.collect()) == want
 
 
+def test_numbers_are_shuffled_without_their_block(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        ranges = spark.createDataFrame([(0, 9, 1)], "first long, last long, value long")
+        result = least_covering(spark.range(10).toDF("number"), "number", ranges, "value", "least")
+        plan = result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "LeftOuter" in plan and "Exchange hashpartitioning(FLOOR(" in plan
+
+
 def land(spark, folder, feed: list[tuple], progress: list[tuple] = ()) -> str:
     spark.createDataFrame(feed, "seq long, arrival_time timestamp, body string").write.parquet(f"{folder}/bike_feed.parquet")
     spark.createDataFrame(list(progress), "batch_id long, first_seq long, last_seq long, processed_at timestamp").write.parquet(f"{folder}/bike_progress.parquet")
